@@ -395,3 +395,120 @@ def source_freshness_job(spark: SparkSession, tables_dir: str, as_of: dt.datetim
         ("web_leads.created_on", t.web_leads, F.col("created_on")),
     ]
     return quality.source_freshness(sources, as_of)
+
+
+# ------------------------------------------------------------- streaming
+
+def mobile_events_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from funnelkit.streaming.feeds import mobile_events_stream
+    return mobile_events_stream(spark, Tables(spark, tables_dir).path("af_events"),
+                                work_dir or new_run_dir(spark, "mobile_events_stream"))
+
+
+def install_counts_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from funnelkit.streaming.feeds import install_counts_stream
+    return install_counts_stream(spark, Tables(spark, tables_dir).path("af_events"),
+                                 work_dir or new_run_dir(spark, "install_counts_stream"))
+
+
+def ad_restatement_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from funnelkit.streaming.feeds import ad_restatement_stream
+    return ad_restatement_stream(spark, Tables(spark, tables_dir).path("ad_raw"),
+                                 work_dir or new_run_dir(spark, "ad_restatement_stream"))
+
+
+def lead_stream_landing_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from funnelkit.streaming.feeds import lead_stream_landing
+    return lead_stream_landing(spark, Tables(spark, tables_dir).path("lead_raw"),
+                               work_dir or new_run_dir(spark, "lead_stream_landing"))
+
+
+# ------------------------------------------------------------- analytics
+
+def device_user_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelkit.plans.analytics import device_user_components
+    return device_user_components(mobile_event_rows(spark, tables_dir), Tables(spark, tables_dir).app_logins)
+
+
+def stage_duration_quantiles_approx_job(spark: SparkSession, tables_dir: str,
+                                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from funnelkit.plans.analytics import stage_duration_quantiles_approx
+    a = crm.clean_applications(Tables(spark, tables_dir).applications, as_of)
+    durations = a.select("apl_bod01_channel",
+                         crm.minutes_between("apl_bod01_bod02_dtm", "apl_bod02_dtm").alias("bod01_bod02_minutes"))
+    return stage_duration_quantiles_approx(durations)
+
+
+def install_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelkit.plans.analytics import install_fraud_scores
+    return install_fraud_scores(mobile_event_rows(spark, tables_dir))
+
+
+# ------------------------------------------------------------- gate, runs
+
+GATE_OBJECT = "scoring_package"
+
+
+def derived_change_log(t: Tables) -> DataFrame:
+    """A change log of the CRM sources built from their own update times: one
+    row per table with its latest change (used when no catalog change log is given)."""
+    parts = [(n, c) for n, c in (("scorings", "dtime_updated"), ("applications", "dtime_updated"),
+                                 ("offers", "dtime_updated"), ("offer_links", "dtime_updated"),
+                                 ("credit_limits", "dtime_modified"))]
+    frames = [getattr(t, n).agg(F.max(c).alias("last_ddl_time")).select(
+        F.lit("crm").alias("owner"), F.lit(n).alias("object_name"), F.lit("TABLE").alias("object_type"),
+        F.lit("VALID").alias("status"), "last_ddl_time") for n, c in parts]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def change_gate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    change_log_path: str | None = None, object_name: str = "scorings") -> DataFrame:
+    """``exit_code`` 1 when the watched upstream object changed in the last five days."""
+    t = Tables(spark, tables_dir)
+    log = spark.read.parquet(change_log_path) if change_log_path else derived_change_log(t)
+    return quality.change_gate(log, as_of, days=5, name=object_name)
+
+
+def funnel_build_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         table_path: str | None = None, change_log_path: str | None = None,
+                         gate_object: str = GATE_OBJECT) -> DataFrame:
+    """The five-hourly funnel job: check the change gate, then build the cleaned
+    inputs and merge the acquisition funnel.  A closed gate (exit code 1)
+    stops the run before anything is written."""
+    gate = change_gate_job(spark, tables_dir, as_of, change_log_path, gate_object).first()
+    if gate["exit_code"] != 0:
+        raise RuntimeError(f"change gate closed: {gate['n_changed']} upstream change(s) in the last 5 days")
+    return acquisition_funnel_job(spark, tables_dir, as_of, table_path)
+
+
+def audience_export_job(spark: SparkSession, tables_dir: str, sql_path: str | None = None,
+                        target_path: str | None = None) -> DataFrame:
+    """Run a stored audience query over the source tables and save its rows as Parquet."""
+    import os
+    from funnelkit.sources.export import export_query
+    from funnelkit.sources.tables import SOURCE_TABLES
+    t = Tables(spark, tables_dir)
+    for name in SOURCE_TABLES:
+        getattr(t, name).createOrReplaceTempView(name)
+    sql_path = sql_path or os.path.join(os.path.dirname(os.path.dirname(__file__)), "audiences",
+                                        "app_users_without_contract.sql")
+    target = VersionedTable(spark, target_path or new_run_dir(spark, "audience_export"))
+    return export_query(spark, sql_path, target)
+
+
+def raw_feed_db_export_job(spark: SparkSession, tables_dir: str, url: str | None = None,
+                           table: str = "RAW_AF_INSTALLS", as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Load the landed installs documents into an external database table in
+    batches of 15,000, replacing its content.  Without ``url`` an embedded
+    Derby database private to this process is created in the run folder."""
+    from funnelkit.sources.landing import jdbc_load
+    raw = land_mobile_feed_job(spark, tables_dir, "installs", as_of)
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {}
+    if url is None:
+        url = "jdbc:derby:" + new_run_dir(spark, "raw_feed_db").replace("file:", "") + "/db;create=true"
+    jdbc_load(raw.select(F.col("json_data")), url, table, batch_size=15000, properties=props)
+    back = spark.read.jdbc(url, table, properties=props)
+    return back.select(F.col(back.columns[0]).alias("json_data"))
