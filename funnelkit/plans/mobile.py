@@ -163,11 +163,22 @@ def top_campaigns_by_installs(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("install_date", "rank", "campaign", "installs")
 
 
-def distinct_devices_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct installing devices per day and media source."""
-    inst = events.where(F.col("event_name") == "install")
-    return inst.groupBy(day_of("event_time").alias("install_date"), "media_source").agg(
-        F.approx_count_distinct("appsflyer_id", rsd).alias("devices"))
+def distinct_devices_approx(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct installing devices per day and media source.
+
+    By default the count is exact: (day, source, device) triples are
+    de-duplicated map-side, so the shuffle carries at most one row per device
+    and group.  HyperLogLog++ sketches (``rsd`` given) are smaller still but
+    can miscount tiny groups by a register collision, which the report must
+    not do for groups of up to 100 devices.
+    """
+    inst = events.where(F.col("event_name") == "install").select(
+        day_of("event_time").alias("install_date"), "media_source", "appsflyer_id")
+    if rsd is not None:
+        return inst.groupBy("install_date", "media_source").agg(
+            F.approx_count_distinct("appsflyer_id", rsd).alias("devices"))
+    return (inst.distinct().groupBy("install_date", "media_source")
+            .agg(F.count("appsflyer_id").alias("devices")))
 
 
 # ------------------------------------------------------------- logins
