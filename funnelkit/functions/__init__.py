@@ -16,4 +16,4 @@ from funnelkit.functions.columns import (
     surrogate_key,
     ts_lit,
 )
-from funnelkit.functions.json_fields import json_scalar, json_scalars
+from funnelkit.functions.json_fields import flatten_json, json_scalar, json_scalars

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Path = str | Sequence[str]
@@ -32,11 +32,15 @@ def _variant_path(path: Path) -> str:
     return "$" + "".join('["' + s.replace('"', '\\"') + '"]' for s in _steps(path))
 
 
+def _number_pattern(path: Path) -> str:
+    """Regex whose group 1 is the number stored under the last step of ``path``, as written."""
+    key = re.escape(_steps(path)[-1])
+    return r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
+
+
 def _raw_number(raw: Column, path: Path) -> Column:
     """Text of the number stored under the last step of ``path``, as written."""
-    key = re.escape(_steps(path)[-1])
-    pattern = r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(raw, pattern, 1)
+    return F.regexp_extract(raw, _number_pattern(path), 1)
 
 
 def json_scalar(doc: Column, path: Path, raw: Column | None = None) -> Column:
@@ -57,6 +61,34 @@ def json_scalar(doc: Column, path: Path, raw: Column | None = None) -> Column:
             .otherwise(F.nullif(text, F.lit(""))))
 
 
+def _sql_text(v: str, path: Path) -> str:
+    """SQL of one value's text under the module rules (``v`` names a VARIANT column)."""
+    pattern = _number_pattern(path)
+    kind = f"schema_of_variant({v})"
+    text = f"try_variant_get({v}, '$', 'string')"
+    return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
+            f"WHEN {kind} LIKE 'ARRAY%' OR {kind} LIKE 'OBJECT%' THEN NULL "
+            f"WHEN {kind} LIKE 'DECIMAL%' OR {kind} IN ('DOUBLE', 'FLOAT') "
+            f"THEN nullif(coalesce(nullif(regexp_extract(_raw, r'{pattern}', 1), ''), {text}), '') "
+            f"ELSE nullif({text}, '') END")
+
+
+def flatten_json(df: DataFrame, raw_col: str, fields: dict[str, Path], keep: Sequence[str] = ()) -> DataFrame:
+    """Columns ``{name: path}`` read from the JSON text in ``raw_col``, plus ``keep``.
+
+    Three projections: parse once, look each field up once, then turn each
+    value into text.  Keeping the steps apart stops Catalyst from inlining the
+    shared parse and lookups into every use, and writing them as SQL text
+    builds a wide document's expressions in one call instead of thousands.
+    """
+    names = list(fields)
+    kept = [f"`{k}`" for k in keep]
+    parsed = df.select(F.col(raw_col).alias("_raw"), F.try_parse_json(raw_col).alias("_doc"), *keep)
+    looked = parsed.selectExpr("_raw", *kept, *[
+        f"try_variant_get(_doc, '{_variant_path(fields[n])}', 'variant') AS _v{i}" for i, n in enumerate(names)])
+    return looked.selectExpr(*[f"{_sql_text(f'_v{i}', fields[n])} AS `{n}`" for i, n in enumerate(names)], *kept)
+
+
 def json_scalars(raw_text: Column, fields: dict[str, Path]) -> list[Column]:
     """Columns for ``{output_name: path}`` read from JSON text, parsed once."""
     doc = F.try_parse_json(raw_text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.config import RULES, BusinessRules
 from funnelkit.functions.columns import UNKNOWN_TEXT, day_of, indicator, null_if, null_if_date, parse_timestamp, recode
-from funnelkit.functions.json_fields import json_scalar
+from funnelkit.functions.json_fields import flatten_json
 from funnelkit.operators.ranking import top_per_group
 
 # Top-level keys of an affiliate lead document.
@@ -19,8 +19,7 @@ LEAD_KEYS = ("phone_number", "lead_timestamp", "system_source", "utm_id", "utm_s
 
 def paylater_leads(lead_raw: DataFrame) -> DataFrame:
     """Ten lead columns from each JSON document; the time is local and not shifted."""
-    parsed = lead_raw.select(F.col("json_data").alias("_raw"), F.try_parse_json("json_data").alias("_doc"))
-    fields = parsed.select(*[json_scalar(F.col("_doc"), k, F.col("_raw")).alias(k) for k in LEAD_KEYS])
+    fields = flatten_json(lead_raw, "json_data", {k: k for k in LEAD_KEYS})
     return fields.withColumn("lead_timestamp", parse_timestamp("lead_timestamp")).select(*LEAD_KEYS)
 
 

@@ -349,8 +349,7 @@ def google_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_spend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = Tables(spark, tables_dir).ad_raw
-    return ads.ad_spend_daily(ads.facebook_ad_insights(raw), ads.google_ad_insights(raw), ads.tiktok_ad_insights(raw))
+    return ads.ad_spend_daily(*ads.spend_inputs(Tables(spark, tables_dir).ad_raw))
 
 
 def cost_per_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +357,8 @@ def cost_per_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.campaign_hourly_spend(ads.google_campaign_stats(Tables(spark, tables_dir).ad_raw))
+    raw = Tables(spark, tables_dir).ad_raw
+    return ads.campaign_hourly_spend(ads.google_campaign_stats(raw, ads.HOURLY_COLUMNS))
 
 
 def facebook_refresh_window_job(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 3, 1),
