@@ -11,6 +11,7 @@ from funnelkit.config import RULES, BusinessRules
 from funnelkit.functions.columns import UNKNOWN_TEXT, day_of, indicator, null_if, null_if_date, parse_timestamp, recode
 from funnelkit.functions.json_fields import flatten_json
 from funnelkit.operators.ranking import top_per_group
+from funnelkit.plans.funnel import stitch_full_outer
 
 # Top-level keys of an affiliate lead document.
 LEAD_KEYS = ("phone_number", "lead_timestamp", "system_source", "utm_id", "utm_source", "utm_medium",
@@ -46,16 +47,8 @@ def partner_funnel(scorings: DataFrame, applications: DataFrame, rules: Business
         null_if_date("dtime_apl_bod02").alias("_c_bod02"), null_if_date("dtime_apl_approve").alias("_c_approve"),
         null_if_date("dtime_apl_sign").alias("_c_sign"), F.col("text_contract_status").alias("_c_status"),
         F.col("code_salesroom_onboarding").alias("_c_salesroom"), F.col("id_ca_off_bnpl").alias("_c_offer"))
-    # Scorings that cannot match bypass the join as unmatched rows (keeps NULL
-    # offers and other sources out of the shuffle's hot partitions).
-    can_match = F.col("_s_source").isin(*codes) & F.col("_s_offer").isNotNull()
-    s_in, s_out = s.where(can_match), s.where(~F.coalesce(can_match, F.lit(False)))
-    c_in, c_out = c.where(F.col("_c_offer").isNotNull()), c.where(F.col("_c_offer").isNull())
-    joined = s_in.join(c_in, s_in["_s_offer"] == c_in["_c_offer"], "full")
-    nulls_c = [F.lit(None).cast(f.dataType).alias(f.name) for f in c.schema.fields]
-    nulls_s = [F.lit(None).cast(f.dataType).alias(f.name) for f in s.schema.fields]
-    j = (joined.unionByName(s_out.select(*s.columns, *nulls_c))
-         .unionByName(c_out.select(*nulls_s, *c.columns)))
+    # Only scorings of a partner trigger source can match.
+    j = stitch_full_outer(s, c, ["_s_offer"], ["_c_offer"], left_guard=F.col("_s_source").isin(*codes))
     scoring_date = F.coalesce(F.col("_s_time"), F.col("_c_bod02"), F.col("_c_sign"))
     approved = F.when(F.col("_s_time").isNull() & F.col("_c_bod02").isNotNull(), F.lit(1)).otherwise(F.col("_s_approved"))
     partner = F.coalesce(recode("_c_salesroom", rules.paylater_partners), recode("_s_source", rules.paylater_partners))

@@ -15,25 +15,30 @@ from funnelkit.functions.columns import day_of, indicator, surrogate_key, ts_lit
 FUNNEL_KEY = "funnel_key"
 
 
-def stitch_full_outer(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str]) -> DataFrame:
+def stitch_full_outer(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str],
+                      left_guard: Column | None = None, spread: int = 4096) -> DataFrame:
     """Full outer join on plain equality, keeping unmatched rows of both sides.
 
-    Rows with a NULL key part can never match, so they bypass the join and are
-    appended as unmatched rows; this keeps the (often many) NULL keys from
-    piling into a single shuffle partition.
+    A NULL key part never matches, and neither does a left row failing
+    ``left_guard``.  Such rows get a non-zero salt (a hash of the row, so the
+    plan stays deterministic on retries) that is part of the join key: they
+    spread over ``spread`` partitions instead of piling into the one partition
+    of the NULL key, and the join still runs in one pass.
     """
-    def has_null(df, keys):
-        return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-
-    l_ok, l_null = left.where(~has_null(left, lkeys)), left.where(has_null(left, lkeys))
-    r_ok, r_null = right.where(~has_null(right, rkeys)), right.where(has_null(right, rkeys))
-    cond = reduce(lambda a, b: a & b, [l_ok[a] == r_ok[b] for a, b in zip(lkeys, rkeys)])
-    joined = l_ok.join(r_ok, cond, "full")
-    rcols = [F.lit(None).cast(t.dataType).alias(t.name) for t in right.schema.fields]
-    lcols = [F.lit(None).cast(t.dataType).alias(t.name) for t in left.schema.fields]
-    only_left = l_null.select(*[F.col(c) for c in left.columns], *rcols)
-    only_right = r_null.select(*lcols, *[F.col(c) for c in right.columns])
-    return joined.unionByName(only_left).unionByName(only_right)
+    def any_null(df, keys):
+        return reduce(lambda a, b: a | b, [df[k].isNull() for k in keys])
+
+    l_never = any_null(left, lkeys)
+    if left_guard is not None:
+        l_never = l_never | ~F.coalesce(left_guard, F.lit(False))
+    l_salt = F.when(l_never, F.lit(1) + F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(spread))) \
+        .otherwise(F.lit(0))
+    r_salt = F.when(any_null(right, rkeys), F.lit(-1) - F.pmod(F.xxhash64(*[right[c] for c in right.columns]), F.lit(spread))) \
+        .otherwise(F.lit(0))
+    ls = left.withColumn("_l_salt", l_salt)
+    rs = right.withColumn("_r_salt", r_salt)
+    cond = reduce(lambda a, b: a & b, [ls[a] == rs[b] for a, b in zip(lkeys, rkeys)]) & (ls["_l_salt"] == rs["_r_salt"])
+    return ls.join(rs, cond, "full").drop("_l_salt", "_r_salt")
 
 
 def acquisition_funnel(scored: DataFrame, stages: DataFrame, rules: BusinessRules = RULES) -> DataFrame:

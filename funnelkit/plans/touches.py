@@ -131,10 +131,13 @@ def last_touch_attribution(lower: DataFrame, daily_touches: DataFrame) -> DataFr
     conv = lower.select("funnel_key", feed.alias("_feed"), F.col("cuid").alias("_cuid"),
                         F.when(feed.isNotNull(), lo).alias("_lo"), F.when(feed.isNotNull(), hi).alias("_hi"),
                         fixed.alias("_fixed")).distinct()
-    routed = attribute(conv.where(F.col("_feed").isNotNull()), daily_touches, ["funnel_key"])
-    other = conv.where(F.col("_feed").isNull()).select(
-        "funnel_key", F.col("_fixed").alias("source_system"), F.lit(None).cast("timestamp_ntz").alias("lead_timestamp"),
-        *[_null_str().alias(c) for c in TOUCH_DETAIL[1:]])
-    both = routed.unionByName(other)
+    # Rows without a feed find no touch in the join and keep their fixed label.
+    days = conv.withColumn("_day", F.explode_outer(F.sequence(F.col("_lo"), F.col("_hi"))))
+    t = daily_touches.select(F.col("source_system").alias("_t_feed"), F.col("touch_date").alias("_t_day"),
+                             *[F.col(c).alias("_t_" + c) for c in TOUCH_DETAIL])
+    j = days.join(t, (days["_feed"] == t["_t_feed"]) & (days["_cuid"] == t["_t_cuid"]) & (days["_day"] == t["_t_day"]),
+                  "left")
+    both = j.select("funnel_key", F.coalesce(F.col("_t_feed"), F.col("_fixed")).alias("source_system"),
+                    *[F.col("_t_" + c).alias(c) for c in TOUCH_DETAIL])
     return top_per_group(both, ["funnel_key"], [F.col("source_system").asc_nulls_last(),
                                                 F.col("lead_timestamp").desc_nulls_first()])
