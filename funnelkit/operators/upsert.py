@@ -26,7 +26,14 @@ from funnelkit.operators.storage import VersionedTable
 
 
 def one_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
-    """One row per key (null-safe); the first under ``order_by``, else any one."""
+    """One row per key (null-safe); the first under ``order_by``, else any one.
+
+    Without an order this is a hash aggregation with map-side reduction
+    (``dropDuplicates``); with one, a ranked window that keeps one candidate
+    per key and map task before the shuffle.
+    """
+    if not order_by:
+        return batch.dropDuplicates(list(keys))
     return top_per_group(batch, list(keys), list(order_by))
 
 
@@ -56,8 +63,10 @@ def merge_upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
     Returns the table's new content.  A failed run leaves the previous version
     current.
     """
-    target = table.read_or(batch)
-    merged = merge_rows(target, batch, keys, keep=keep, order_by=order_by)
+    if not table.exists():
+        merged = one_per_key(batch, keys, order_by)
+    else:
+        merged = merge_rows(table.read(), batch, keys, keep=keep, order_by=order_by)
     table.publish(merged, partition_by=partition_by)
     return table.read()
 

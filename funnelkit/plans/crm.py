@@ -213,8 +213,13 @@ def agent_consult(scorings: DataFrame, staff: DataFrame, visits: DataFrame | Non
                          & (F.col("visit_ts") < ts_lit(rules.consult_code_cutover))
                          & F.col("id_cuid").isNotNull() & (F.col("id_cuid") != UNKNOWN_TEXT)) \
             .select("visit_ts", "id_cuid", null_if("code_sa", UNKNOWN_TEXT).alias("code_sa")).distinct()
-    v = v.withColumnRenamed("id_cuid", "_v_cuid")
-    cond = ((s["id_cuid"] == v["_v_cuid"]) & (v["visit_ts"] <= s["apl_bod0_dtm"])
+    # A visit within the 24 hours before a scoring falls on the scoring's day
+    # or the day before: joining on (customer, day) over those two days keeps
+    # a busy customer's visits spread by day instead of in one join key.
+    v = v.withColumnRenamed("id_cuid", "_v_cuid").withColumn("_v_day", F.to_date("visit_ts"))
+    s = s.withColumn("_s_day", F.explode(F.array(F.to_date("apl_bod0_dtm"),
+                                                 F.date_sub(F.to_date("apl_bod0_dtm"), 1))))
+    cond = ((s["id_cuid"] == v["_v_cuid"]) & (s["_s_day"] == v["_v_day"]) & (v["visit_ts"] <= s["apl_bod0_dtm"])
             & (s["apl_bod0_dtm"] <= v["visit_ts"] + F.make_dt_interval(F.lit(1))))
     j = s.join(v, cond, "left")
     early = F.col("apl_bod0_dtm") < ts_lit(rules.consult_code_cutover)

@@ -224,10 +224,14 @@ def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                                table_path: str | None = None) -> DataFrame:
+                                table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
     """First-login sources merged into their keyed table (key plus app user id)."""
     table = VersionedTable(spark, table_path or new_run_dir(spark, "first_login_attribution"))
     rows = first_login_rows(spark, tables_dir, as_of)
+    if table.exists():
+        # Later runs: first logins are ranked over all history above, and only
+        # the recent ones are merged.
+        rows = rows.where(F.col("login_date") >= F.lit((as_of - dt.timedelta(days=lookback_days)).date()))
     return merge_upsert(table, rows, ["first_login_key", "sourceid"])
 
 

@@ -227,7 +227,7 @@ def first_login_attribution(app_logins: DataFrame, events: DataFrame, funnel: Da
     that channel; a customer with both kinds gets two rows.  14 columns; the
     app user id (``sourceid``) makes the key unique.
     """
-    logins = app_logins.where(F.col("sourceid").isNotNull())
+    logins = app_logins.where((F.col("app") == "GMA") & F.col("sourceid").isNotNull())
     first = top_per_group(logins, ["sourceid"], [F.col("login_date").asc_nulls_last()])
     legacy = (app_logins.where((F.col("app") == "CAPP") & (F.col("login_date") >= F.lit(rules.legacy_since)))
               .groupBy(F.col("cuid").cast("string").alias("_l_cuid")).agg(F.max("login_date").alias("_last_capp")))

@@ -139,3 +139,24 @@ def test_quality_checks(spark):
                                 "owner string, object_name string, status string, last_ddl_time timestamp_ntz")
     assert change_gate(log, as_of, name="pkg").first().exit_code == 1
     assert change_gate(log, as_of, name="other").first().exit_code == 0
+
+
+def test_agent_consult_uses_latest_visit_of_previous_24_hours(spark):
+    from funnelkit.plans.crm import agent_consult
+    # Made-up scorings, staff and landing visits for the test.
+    sc = spark.createDataFrame([
+        (1, T(2021, 6, 1, 10), "c1", "WEB", None),        # early: visit code decides
+        (2, T(2021, 6, 1, 10), "c2", "WEB", None),        # early, visit 25 h before: no consult
+        (3, T(2021, 8, 1, 10), "c3", "GMA", "FIC123"),    # late: partner prefix
+        (4, T(2021, 8, 1, 10), "c4", "CAPP", "E77"),      # late: known employee
+        (5, T(2021, 8, 1, 10), "c5", "WEB", "osbuser"),   # late: system code
+        (6, T(2021, 8, 1, 10), "c6", "TLS", "E77"),       # not an online source
+    ], "skf_approval_process_head long, apl_bod0_dtm timestamp_ntz, id_cuid string, apl_bod0_trigger_source string, apl_bod0_sa_code string")
+    staff = spark.createDataFrame([(10, "E77"), (11, "FIC123"), (12, "osbuser")], "skp_employee long, code_employee string")
+    visits = spark.createDataFrame([
+        (T(2021, 5, 31, 12), "c1", "VFS9"), (T(2021, 6, 1, 9), "c1", "S1"),
+        (T(2021, 5, 31, 9), "c2", "S2"),
+    ], "visit_ts timestamp_ntz, id_cuid string, code_sa string")
+    got = {r.skf_approval_process_head: (r.proc_f_onl_sa_consult, r.proc_onl_sa_code)
+           for r in agent_consult(sc, staff, visits).collect()}
+    assert got == {1: ("SA", "S1"), 2: (None, None), 3: ("FIC", "FIC123"), 4: ("SA", "E77"), 5: (None, None)}
