@@ -145,3 +145,47 @@ def test_last_touch_one_row_per_key(spark, sf):
     out = jobs.last_touch_attribution_job(spark, sf)
     lower = jobs.funnel.lower_funnel(jobs.build_funnel(spark, sf))
     assert out.count() == out.select("funnel_key").distinct().count() == lower.select("funnel_key").distinct().count()
+
+
+def test_last_touch_matches_six_branch_form(spark, sf):
+    """The routed single join equals the plain form: six left joins against all
+    touches, unioned, then the first source (NULL last) and newest touch."""
+    from functools import reduce
+    from pyspark.sql import Window
+    from funnelkit.plans import touches as tp
+
+    lower = jobs.funnel.lower_funnel(jobs.build_funnel(spark, sf))
+    t = Tables(spark, sf)
+    allt = tp.touchpoints(jobs.mobile_event_rows(spark, sf), t.app_logins, t.web_leads)
+    got = {(r.funnel_key, r.source_system, r.lead_timestamp)
+           for r in tp.last_touch_attribution(lower, tp.touch_dedup_daily(allt)).collect()}
+
+    def branch(feed, prod, plat, day_cond):
+        tt = allt.where(F.col("source_system") == feed).select(
+            F.col("source_system").alias("s"), F.col("lead_timestamp").alias("ts"), F.col("cuid").alias("tc"))
+        cond = ((lower["cuid"] == tt["tc"]) & day_cond(tt) & (lower["platform_onl_sale"] == plat)
+                & (lower["product_type"] == prod))
+        return lower.join(tt, cond, "left").select("funnel_key", "s", "ts")
+
+    def app_day(tt):
+        return F.to_date(lower["date_gma_first_touchpoint"]) == F.to_date(tt["ts"])
+
+    def web3(tt):
+        return F.to_date(lower["date_bod0"]).between(F.to_date(tt["ts"]), F.date_add(F.to_date(tt["ts"]), 3))
+
+    def web0(tt):
+        return F.to_date(lower["date_bod0"]) == F.to_date(tt["ts"])
+
+    def fixed(label, cond):
+        return lower.where(cond).select("funnel_key", F.lit(label).alias("s"),
+                                        F.lit(None).cast("timestamp_ntz").alias("ts"))
+
+    parts = [branch("appsflyer", "Cashloan", "HAPP", app_day), branch("appsflyer", "Card", "HAPP", app_day),
+             branch("cashloan_ldp", "Cashloan", "Web", web3), branch("cc_ldp", "Card", "Web", web0),
+             fixed("capp", (F.col("platform_onl_sale") == "CAPP") & (F.col("product_type") == "Cashloan")),
+             fixed("others", ~F.col("platform_onl_sale").isin("CAPP", "HAPP", "Web") & (F.col("product_type") == "Cashloan"))]
+    u = reduce(lambda a, b: a.unionByName(b), parts)
+    w = Window.partitionBy("funnel_key").orderBy(F.col("s").asc_nulls_last(), F.col("ts").desc_nulls_first())
+    want = {(r.funnel_key, r.s, r.ts) for r in u.withColumn("rn", F.row_number().over(w)).where("rn = 1").collect()}
+    assert got == want
+    assert any(s is not None for _, s, _ in got)
