@@ -1,11 +1,14 @@
 """Connected components of an undirected edge list, as iterated DataFrame joins.
 
-Min-label propagation: every node starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes; the fixed point labels each node with the smallest node of its
-component.  Each round is one join and one aggregation on the executors; the
-driver only reads the number of changed labels.  Lineage is cut every round
-with ``checkpoint()`` into the shared checkpoint folder.
+Min-label propagation with pointer jumping: every node starts with the
+smallest of itself and its neighbours as label; each round it takes the
+smallest label among its neighbours, then the label of its label.  Labels are
+always nodes of the same component and only decrease, so the fixed point labels
+each node with the smallest node of its component; the jump lets long chains
+converge in about log(diameter) rounds instead of diameter rounds.  Each round
+is two joins and one aggregation on the executors; the driver only reads
+whether any label changed.  Lineage is cut every round with ``checkpoint()``
+into the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,7 +28,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
               .select("node", F.least("node", F.coalesce("nb", "node")).alias("component")).checkpoint())
     while True:
         offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "component")
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))).checkpoint()
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
+        hop = spread.select(F.col("node").alias("_via"), F.col("component").alias("_via_label"))
+        new = (spread.join(hop, spread["component"] == hop["_via"], "left")
+               .select("node", F.least("component", F.coalesce("_via_label", "component")).alias("component"))
+               .checkpoint())
         changed = new.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = new
