@@ -110,11 +110,18 @@ def mobile_events(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFra
 # --------------------------------------------------------------- delivery
 
 def feed_delivery_check(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
-    """Per feed and delivery day: rows, distinct documents and late rows."""
+    """Per feed and delivery day: rows, distinct documents and late rows.
+
+    A document is identified by a SHA-256 digest of its 43 keys (NULL written
+    as JSON null), so the shuffle carries 32 bytes per document instead of the
+    whole row, and rows are pre-counted per digest map-side.
+    """
+    doc = F.sha2(F.to_json(F.struct(*[F.col(k) for k in FEED_KEYS]), {"ignoreNullFields": "false"}), 256)
     local_day = day_of(shift_hours(parse_timestamp("event_time"), rules.feed_utc_offset_hours))
     late = local_day < F.date_sub(F.col("dt"), 1)
-    per_doc = (af_events.groupBy("feed", "dt", *FEED_KEYS)
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum(indicator(late)).alias("_late")))
+    per_doc = (af_events.select("feed", "dt", doc.alias("_doc"), indicator(late).alias("_late"))
+               .groupBy("feed", "dt", "_doc")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("_late").alias("_late")))
     return per_doc.groupBy("feed", "dt").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # Broadcast only sides measured under 32 MB.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Streaming state (seen documents, deduplication, hourly counts) in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Keep local times exactly as stored.
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
 }
