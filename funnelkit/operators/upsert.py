@@ -76,3 +76,53 @@ def full_refresh(table: VersionedTable, df: DataFrame,
     """Rebuild the table from ``df`` alone, discarding earlier rows."""
     table.publish(df, partition_by=partition_by)
     return table.read()
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by a column that the merge key determines
+    (e.g. the event day of an event-time key), merged partition by partition.
+
+    A merge rewrites only the partitions the batch touches: their stored rows
+    are merged with the batch, staged under the shared work folder, then
+    swapped in with Spark's dynamic partition overwrite.  Untouched partitions
+    are never read or written.  Because each partition's new content is a
+    function of its old content and the batch, a rerun after a failure at any
+    point gives the same table.
+    """
+
+    def __init__(self, spark, path: str, partition_col: str, staging_dir: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self.staging_dir = staging_dir.rstrip("/")
+        self._merges = 0
+
+    def exists(self) -> bool:
+        from funnelkit.operators.storage import _fs
+        fs, jpath, jvm = _fs(self.spark, self.path)
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
+        p = self.partition_col
+        batch = one_per_key(batch, keys, order_by)
+        if not self.exists():
+            batch.write.mode("errorifexists").partitionBy(p).parquet(self.path)
+            return self.read()
+        # The touched partition values are a handful of days: a bounded list.
+        touched = [r[0] for r in batch.select(p).distinct().collect()]
+        known = [v for v in touched if v is not None]
+        where = F.col(p).isin(*known) if known else F.lit(False)
+        if len(known) < len(touched):
+            where = where | F.col(p).isNull()
+        stored = self.read().where(where)
+        batch = batch.select(*stored.columns)
+        merged = merge_rows(stored, batch, keys)
+        self._merges += 1
+        stage = f"{self.staging_dir}/merge-{self._merges:06d}"
+        merged.write.mode("overwrite").partitionBy(p).parquet(stage)
+        (self.spark.read.parquet(stage).select(*stored.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(p).parquet(self.path))
+        return self.read()

@@ -16,7 +16,7 @@ from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
 from funnelkit.functions.columns import UNKNOWN_TEXT, null_if
 from funnelkit.operators import quality
 from funnelkit.operators.storage import VersionedTable, new_run_dir
-from funnelkit.operators.upsert import merge_upsert
+from funnelkit.operators.upsert import PartitionedTable, merge_upsert
 from funnelkit.plans import ads, affiliate, crm, funnel, mobile, touches
 from funnelkit.sources.tables import Tables
 
@@ -155,11 +155,16 @@ def mobile_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mobile.mobile_events(Tables(spark, tables_dir).af_events)
 
 
-def mobile_events_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+def event_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The keyed event table, partitioned by event day, with its merge staging folder."""
+    return PartitionedTable(spark, f"{root}/events", mobile.EVENT_DAY, f"{root}/_staging")
+
+
+def mobile_events_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flatten all delivered feed rows and merge them into the keyed event table."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "mobile_events"))
-    rows = mobile_event_rows(spark, tables_dir)
-    return merge_upsert(table, rows, list(mobile.EVENT_KEY))
+    table = event_table(spark, work_dir or new_run_dir(spark, "mobile_events"))
+    rows = mobile.with_event_day(mobile_event_rows(spark, tables_dir))
+    return table.merge(rows, list(mobile.EVENT_KEY)).select(*mobile.EVENT_COLUMNS)
 
 
 def land_mobile_feed_job(spark: SparkSession, tables_dir: str, feed: str = "installs",
@@ -181,12 +186,12 @@ def mobile_feed_daily_run_job(spark: SparkSession, tables_dir: str, as_of: dt.da
     from funnelkit.sources.landing import land_raw_feed
     root = work_dir or new_run_dir(spark, "mobile_feed_daily")
     af = Tables(spark, tables_dir).af_events
-    events = VersionedTable(spark, f"{root}/events")
+    events = event_table(spark, root)
     for feed in mobile.EVENT_FEEDS:
         raw = land_raw_feed(af, feed, as_of, VersionedTable(spark, f"{root}/raw_{feed}"))
         rows = mobile.with_event_key(mobile.dedup_events(mobile.flatten_events(mobile.parse_feed_documents(raw, feed))))
-        merge_upsert(events, rows, list(mobile.EVENT_KEY))
-    return events.read()
+        events.merge(mobile.with_event_day(rows), list(mobile.EVENT_KEY))
+    return events.read().select(*mobile.EVENT_COLUMNS)
 
 
 def feed_delivery_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:

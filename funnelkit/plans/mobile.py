@@ -101,6 +101,16 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(list(EVENT_KEY))
 
 
+EVENT_DAY = "event_date"
+EVENT_COLUMNS = ("feed", *EVENT_TEXT_COLUMNS, "click_id", "event_time", "install_time", "event_key")
+
+
+def with_event_day(events: DataFrame) -> DataFrame:
+    """Adds the partition column of the event table: the event's local day,
+    which the key (through ``event_time``) determines."""
+    return events.withColumn(EVENT_DAY, day_of("event_time"))
+
+
 def mobile_events(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
     """Flattened, de-duplicated, keyed events of the installs, in-app and retargeting feeds."""
     rows = af_events.where(F.col("feed").isin(*EVENT_FEEDS))

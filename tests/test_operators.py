@@ -160,3 +160,19 @@ def test_agent_consult_uses_latest_visit_of_previous_24_hours(spark):
     got = {r.skf_approval_process_head: (r.proc_f_onl_sa_consult, r.proc_onl_sa_code)
            for r in agent_consult(sc, staff, visits).collect()}
     assert got == {1: ("SA", "S1"), 2: (None, None), 3: ("FIC", "FIC123"), 4: ("SA", "E77"), 5: (None, None)}
+
+
+def test_partitioned_merge_touches_only_batch_days(spark, tmp_path):
+    from funnelkit.operators.upsert import PartitionedTable
+    t = PartitionedTable(spark, str(tmp_path / "t"), "d", str(tmp_path / "stage"))
+    schema = "k string, d date, v string"
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    t.merge(spark.createDataFrame([("a", d1, "1"), ("b", d2, "1"), ("n", None, "1")], schema), ["k", "d"])
+    before_d1 = sorted(p.name for p in (tmp_path / "t" / "d=2024-01-01").iterdir())
+    batch = spark.createDataFrame([("b", d2, "2"), ("c", d3, "1"), ("n", None, "2")], schema)
+    t.merge(batch, ["k", "d"])
+    again = t.merge(batch, ["k", "d"])
+    got = sorted(((r.k, r.d, r.v) for r in again.collect()), key=str)
+    assert got == sorted([("a", d1, "1"), ("b", d2, "2"), ("c", d3, "1"), ("n", None, "2")], key=str)
+    # the untouched day keeps its original files
+    assert sorted(p.name for p in (tmp_path / "t" / "d=2024-01-01").iterdir()) == before_d1
