@@ -85,7 +85,8 @@ class PartitionedTable:
     A merge rewrites only the partitions the batch touches: their stored rows
     are merged with the batch, staged under the shared work folder, then
     swapped in with Spark's dynamic partition overwrite.  Untouched partitions
-    are never read or written.  Because each partition's new content is a
+    are never read or written.  Writes are rebalanced on the partition column so
+    each day gets files of the advisory size.  Because each partition's new content is a
     function of its old content and the batch, a rerun after a failure at any
     point gives the same table.
     """
@@ -109,7 +110,7 @@ class PartitionedTable:
         p = self.partition_col
         batch = one_per_key(batch, keys, order_by)
         if not self.exists():
-            batch.write.mode("errorifexists").partitionBy(p).parquet(self.path)
+            batch.hint("rebalance", p).write.mode("errorifexists").partitionBy(p).parquet(self.path)
             return self.read()
         # The touched partition values are a handful of days: a bounded list.
         touched = [r[0] for r in batch.select(p).distinct().collect()]
@@ -122,7 +123,10 @@ class PartitionedTable:
         merged = merge_rows(stored, batch, keys)
         self._merges += 1
         stage = f"{self.staging_dir}/merge-{self._merges:06d}"
-        merged.write.mode("overwrite").partitionBy(p).parquet(stage)
+        # Rebalance on the partition column: adaptive execution sizes the files,
+        # splitting a heavy day and packing light ones, instead of one file per
+        # task and day.
+        merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(stage)
         (self.spark.read.parquet(stage).select(*stored.columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(p).parquet(self.path))
         return self.read()
