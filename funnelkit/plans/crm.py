@@ -17,6 +17,7 @@ from funnelkit.functions.columns import (
     FAR_FUTURE, FAR_PAST, UNKNOWN_TEXT, day_of, indicator, minutes_between,
     null_if, null_if_date, recode, shift_hours, ts_lit,
 )
+from funnelkit.operators.joins import left_join_spread
 from funnelkit.operators.ranking import top_per_group
 from funnelkit.sources.tables import Tables
 
@@ -171,7 +172,8 @@ def trigger_map(scorings: DataFrame, applications: DataFrame) -> DataFrame:
         "skf_approval_process_head", "apl_bod0_trigger_source", "apl_bod0_dtm", "apl_contract_num")
     a = applications.select("apl_contract_num", "skp_credit_case", "apl_bod01_channel", "skp_credit_type",
                             "apl_prod_code_gr", "apl_bod01_bod02_dtm")
-    j = s.join(a, "apl_contract_num", "left")
+    a = a.withColumnRenamed("apl_contract_num", "_a_contract")
+    j = left_join_spread(s, a, [("apl_contract_num", "_a_contract")])
     ch, ctype, grp, src = F.col("apl_bod01_channel"), F.col("skp_credit_type"), F.col("apl_prod_code_gr"), \
         F.col("apl_bod0_trigger_source")
     channel = recode(ch, _stage1_channel(ch), default=F.when(grp == "BNPL", F.lit("BNPL")).otherwise(ch))
@@ -257,9 +259,8 @@ def scoring_limit_match(scorings: DataFrame, credit_limits: DataFrame, as_of: dt
     lim = rolling_filter(credit_limits, "dtime_modified", as_of, rules.offer_horizon_days).select(
         F.col("id_limit_bulk").alias("_l_bulk"), F.col("code_type_limit").alias("_l_type"),
         F.col("code_sub_type_limit").alias("_l_sub"), F.col("id_source").alias("onl_limit_id"))
-    cond = ((left["id_limit_bulk"] == lim["_l_bulk"]) & (left["output_limit_type"] == lim["_l_type"])
-            & (left["apl_f_bod0_approved"] == 1) & lim["_l_sub"].isin("ONLINE", "MASTER"))
-    j = left.join(lim, cond, "left")
+    j = left_join_spread(left, lim, [("id_limit_bulk", "_l_bulk"), ("output_limit_type", "_l_type")],
+                         extra=(left["apl_f_bod0_approved"] == 1) & lim["_l_sub"].isin("ONLINE", "MASTER"))
     cols = columns or ["skf_approval_process_head", "apl_bod0_dtm", "apl_bod0_offer_type", "id_limit_bulk",
                        "output_limit_type", "apl_f_bod0_approved"]
     return j.select(*cols, "onl_limit_id")
@@ -305,8 +306,7 @@ def rank_scorings(scorings: DataFrame, applications: DataFrame, rules: BusinessR
     pos = (applications.where((F.col("skp_credit_type") == 1) & F.col("apl_approve_dtm").isNotNull())
            .groupBy(F.col("skp_client").alias("_p_client"), F.col("apl_contract_num").alias("_p_contract"))
            .agg(F.min("apl_approve_dtm").alias("_p_first")))
-    cond = (s["skp_client"] == pos["_p_client"]) & (s["apl_contract_num"] == pos["_p_contract"])
-    j = s.join(pos, cond, "left")
+    j = left_join_spread(s, pos, [("skp_client", "_p_client"), ("apl_contract_num", "_p_contract")])
     grace = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
     j = j.withColumn("_pos_match", F.coalesce(F.col("_p_first") <= F.col("apl_bod0_dtm") + grace, F.lit(False)))
     return j.drop("_p_client", "_p_contract", "_p_first")
@@ -342,9 +342,8 @@ def scoring_to_offer(scorings: DataFrame, applications: DataFrame, offers: DataF
     limits = rolling_filter(credit_limits, "dtime_modified", as_of, rules.offer_horizon_days).select(
         F.col("id_limit_bulk").alias("_l_bulk"), F.col("code_type_limit").alias("_l_type"),
         F.col("code_sub_type_limit").alias("_l_sub"), F.col("id_source").alias("onl_limit_id"))
-    lcond = ((ranked["id_limit_bulk"] == limits["_l_bulk"]) & (ranked["output_limit_type"] == limits["_l_type"])
-             & (ranked["apl_f_bod0_approved"] == 1) & limits["_l_sub"].isin("ONLINE", "MASTER"))
-    r = ranked.join(limits, lcond, "left")
+    r = left_join_spread(ranked, limits, [("id_limit_bulk", "_l_bulk"), ("output_limit_type", "_l_type")],
+                         extra=(ranked["apl_f_bod0_approved"] == 1) & limits["_l_sub"].isin("ONLINE", "MASTER"))
     # The consult applies to scorings from the online start date only.
     ccond = (r["skf_approval_process_head"] == consult["_c_head"]) & (r["apl_bod0_dtm"] >= ts_lit(rules.consult_start))
     r = r.join(consult, ccond, "left")
@@ -357,11 +356,11 @@ def scoring_to_offer(scorings: DataFrame, applications: DataFrame, offers: DataF
     o = offers.select(F.col("ca_lim_id").alias("_o_lim"), F.col("ca_off_id").alias("onl_offer_id"),
                       F.col("ca_f_orbp").alias("_o_flag"), F.col("ca_type").alias("_o_type"),
                       F.col("ca_offer_type_code").alias("_o_code"))
-    ocond = ((best["onl_limit_id"] == o["_o_lim"]) & ~o["_o_flag"].like("%SCORING%")
-             & (F.when(o["_o_type"] != "BNPL", F.lit(1))
-                .when((o["_o_type"] == "BNPL") & (o["_o_code"] == "BNPL_ACCOUNT_OFFER"), F.lit(1))
-                .otherwise(F.lit(0)) == 1))
-    b = best.join(o, ocond, "left")
+    oguard = (~o["_o_flag"].like("%SCORING%")
+              & (F.when(o["_o_type"] != "BNPL", F.lit(1))
+                 .when((o["_o_type"] == "BNPL") & (o["_o_code"] == "BNPL_ACCOUNT_OFFER"), F.lit(1))
+                 .otherwise(F.lit(0)) == 1))
+    b = left_join_spread(best, o, [("onl_limit_id", "_o_lim")], extra=oguard)
     trig = trigger_map(scorings, applications).select(
         F.col("skf_approval_process_head").alias("_t_head"), "trigger_bod1_channel", "trigger_skp_credit_type")
     b = b.join(trig, b["skf_approval_process_head"] == trig["_t_head"], "left")

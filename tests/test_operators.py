@@ -176,3 +176,14 @@ def test_partitioned_merge_touches_only_batch_days(spark, tmp_path):
     assert got == sorted([("a", d1, "1"), ("b", d2, "2"), ("c", d3, "1"), ("n", None, "2")], key=str)
     # the untouched day keeps its original files
     assert sorted(p.name for p in (tmp_path / "t" / "d=2024-01-01").iterdir()) == before_d1
+
+
+def test_left_join_spread_keeps_every_left_row(spark):
+    from funnelkit.operators.joins import left_join_spread
+    left = spark.createDataFrame([(1, "a", 1), (None, "b", 1), (2, "c", 0), (2, "d", 1), (None, "b", 1)],
+                                 "k int, v string, ok int")
+    right = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (None, "n")], "rk int, rv string")
+    out = left_join_spread(left, right, [("k", "rk")], extra=left["ok"] == 1)
+    got = sorted(((r.k, r.v, r.rv) for r in out.collect()), key=str)
+    want = sorted([(1, "a", "x"), (None, "b", None), (None, "b", None), (2, "c", None), (2, "d", "y"), (2, "d", "z")], key=str)
+    assert got == want
