@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.config import RULES, BusinessRules
 from funnelkit.functions.columns import UNKNOWN_TEXT, day_of, null_if
+from funnelkit.operators.joins import left_join_spread
 from funnelkit.operators.ranking import top_per_group
 
 TOUCH_COLUMNS = ("source_system", "lead_timestamp", "cuid", "media_source", "utm_medium", "utm_campaign",
@@ -80,8 +81,7 @@ def attribute(conversions: DataFrame, daily_touches: DataFrame, keys: list[str])
     days = conversions.withColumn("_day", F.explode_outer(F.sequence(F.col("_lo"), F.col("_hi"))))
     t = daily_touches.select(F.col("source_system").alias("_t_feed"), F.col("touch_date").alias("_t_day"),
                              *[F.col(c).alias("_t_" + c) for c in TOUCH_DETAIL])
-    cond = ((days["_feed"] == t["_t_feed"]) & (days["_cuid"] == t["_t_cuid"]) & (days["_day"] == t["_t_day"]))
-    j = days.join(t, cond, "left")
+    j = left_join_spread(days, t, [("_feed", "_t_feed"), ("_cuid", "_t_cuid"), ("_day", "_t_day")])
     best = top_per_group(j, keys, [F.col("_t_feed").asc_nulls_last(), F.col("_t_lead_timestamp").desc_nulls_first()])
     return best.select(*keys, F.col("_t_feed").alias("source_system"),
                        *[F.col("_t_" + c).alias(c) for c in TOUCH_DETAIL])
@@ -135,8 +135,8 @@ def last_touch_attribution(lower: DataFrame, daily_touches: DataFrame) -> DataFr
     days = conv.withColumn("_day", F.explode_outer(F.sequence(F.col("_lo"), F.col("_hi"))))
     t = daily_touches.select(F.col("source_system").alias("_t_feed"), F.col("touch_date").alias("_t_day"),
                              *[F.col(c).alias("_t_" + c) for c in TOUCH_DETAIL])
-    j = days.join(t, (days["_feed"] == t["_t_feed"]) & (days["_cuid"] == t["_t_cuid"]) & (days["_day"] == t["_t_day"]),
-                  "left")
+    # Most funnel rows have no route (NULL feed); they spread instead of sharing one partition.
+    j = left_join_spread(days, t, [("_feed", "_t_feed"), ("_cuid", "_t_cuid"), ("_day", "_t_day")])
     both = j.select("funnel_key", F.coalesce(F.col("_t_feed"), F.col("_fixed")).alias("source_system"),
                     *[F.col("_t_" + c).alias(c) for c in TOUCH_DETAIL])
     return top_per_group(both, ["funnel_key"], [F.col("source_system").asc_nulls_last(),
