@@ -189,3 +189,26 @@ def test_last_touch_matches_six_branch_form(spark, sf):
     want = {(r.funnel_key, r.s, r.ts) for r in u.withColumn("rn", F.row_number().over(w)).where("rn = 1").collect()}
     assert got == want
     assert any(s is not None for _, s, _ in got)
+
+
+def test_db_export_replaces_table_whole(spark, sf, tmp_path):
+    from funnelkit.sources.landing import jdbc_load
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    first = spark.createDataFrame([("a",), ("b",)], "json_data string")
+    jdbc_load(first, url, "RAW_T", batch_size=15000, properties=props)
+    second = spark.createDataFrame([("c",)], "json_data string")
+    jdbc_load(second, url, "RAW_T", properties=props)
+    assert [r[0] for r in spark.read.jdbc(url, "RAW_T", properties=props).collect()] == ["c"]
+    bad = spark.createDataFrame([("d",)], "json_data string").select(
+        F.raise_error(F.lit("failed load")).cast("string").alias("json_data"))
+    with pytest.raises(Exception):
+        jdbc_load(bad, url, "RAW_T", properties=props)
+    assert [r[0] for r in spark.read.jdbc(url, "RAW_T", properties=props).collect()] == ["c"]
+
+
+def test_raw_feed_db_export_round_trip(spark, sf):
+    back = jobs.raw_feed_db_export_job(spark, sf)
+    landed = jobs.land_mobile_feed_job(spark, sf)
+    assert sorted(map(lambda r: json.dumps(json.loads(r[0]), sort_keys=True), back.collect())) == \
+        sorted(map(lambda r: json.dumps(json.loads(r[0]), sort_keys=True), landed.collect()))
