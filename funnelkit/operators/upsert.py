@@ -26,17 +26,29 @@ from funnelkit.operators.storage import VersionedTable
 
 
 def one_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
-    """One row per key (null-safe); the first under ``order_by``, else any one.
+    """One row per key (null-safe); the first under ``order_by``, else a fixed one.
 
-    Without an order this is a hash aggregation with map-side reduction
-    (``dropDuplicates``); with one, a ranked window that keeps one candidate
-    per key and map task before the shuffle.
+    Without an order the row with the greatest remaining values is kept: one
+    aggregation per key with map-side reduction, whose answer does not depend
+    on task order, so a task retried after an executor loss picks the same row.
+    With an order, a ranked window keeps one candidate per key and map task
+    before the shuffle.
     """
     if not order_by:
-        return batch.dropDuplicates(list(keys))
+        return pick_per_key(batch, keys)
     return top_per_group(batch, list(keys), list(order_by))
 
 
+def pick_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key (NULL keys group together): the greatest row by its other columns."""
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                keep: str = "batch", order_by: Sequence[Column] = ()) -> DataFrame:
     """The merged rows of ``target`` and ``batch`` (a pure DataFrame transformation).

@@ -97,8 +97,9 @@ def with_event_key(events: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event key (null-safe).  Exact repeats collapse map-side
-    before the shuffle; of distinct rows sharing a key one is kept."""
-    return events.dropDuplicates(list(EVENT_KEY))
+    before the shuffle; of distinct rows sharing a key a fixed one is kept."""
+    from funnelkit.operators.upsert import pick_per_key
+    return pick_per_key(events, EVENT_KEY)
 
 
 EVENT_DAY = "event_date"
