@@ -24,18 +24,22 @@ from funnelkit.sources.tables import Tables
 # ------------------------------------------------------------ CRM staging
 
 def clean_applications_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Recent applications with warehouse sentinels nulled, robot channels and stage flags repaired."""
     return crm.clean_applications(Tables(spark, tables_dir).applications, as_of)
 
 
 def clean_scorings_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Recent scorings with sentinels nulled, bulk imports dropped, types and base flag corrected by business dates."""
     return crm.clean_scorings(Tables(spark, tables_dir).scorings, as_of)
 
 
 def clean_offers_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The offer store over 190 days with unknown types and the placeholder scoring flag nulled."""
     return crm.clean_offers(Tables(spark, tables_dir).offers, as_of)
 
 
 def clean_offer_links_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The application-to-offer bridge over 90 days with unknown request keys and far dates nulled."""
     return crm.clean_offer_links(Tables(spark, tables_dir).offer_links, as_of)
 
 
@@ -46,26 +50,31 @@ def _clean(spark, tables_dir, as_of, rules=RULES):
 
 
 def trigger_map_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For each automatic scoring, the channel, credit type, product and day of the application that triggered it."""
     s, a, _ = _clean(spark, tables_dir, as_of)
     return crm.trigger_map(s, a)
 
 
 def agent_consult_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The sales agent or partner behind each online scoring request, with the consult type."""
     s, _, t = _clean(spark, tables_dir, as_of)
     return crm.agent_consult(s, t.staff)
 
 
 def scoring_limit_match_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each approved recent scoring with the online or master credit limit it produced."""
     s, _, t = _clean(spark, tables_dir, as_of)
     return crm.scoring_limit_match(s, t.credit_limits, as_of)
 
 
 def best_scoring_per_product_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One scoring per request and product: approved first, then newest, then a POS-approval match."""
     s, a, _ = _clean(spark, tables_dir, as_of)
     return crm.best_scoring_per_product(s, a)
 
 
 def pos_approval_before_scoring_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Whether and when each scoring's client first had a POS loan approved, up to a minute after it."""
     s, a, _ = _clean(spark, tables_dir, as_of)
     return crm.pos_approval_before_scoring(s, a)
 
@@ -77,16 +86,19 @@ def _scored(spark, tables_dir, as_of, rules=RULES):
 
 
 def scoring_to_offer_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The scoring half of the funnel: best scoring per request and product with agent, limit, offer and trigger."""
     return _scored(spark, tables_dir, as_of)[0]
 
 
 def application_scoring_link_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each recent application with the scoring request and offer it came from."""
     t = Tables(spark, tables_dir)
     return crm.application_scoring_link(crm.clean_applications(t.applications, as_of),
                                         crm.clean_offer_links(t.offer_links, as_of), as_of)
 
 
 def stage_duration_minutes_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Minutes each recent application took from the stage-1-to-2 handover to stage 2."""
     return crm.stage_duration_minutes(crm.clean_applications(Tables(spark, tables_dir).applications, as_of))
 
 
@@ -97,6 +109,7 @@ def _stages(spark, tables_dir, as_of, rules=RULES):
 
 
 def application_stages_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The application half of the funnel: stage days, duration, labelled channels, consultant and scoring link."""
     return _stages(spark, tables_dir, as_of)
 
 
@@ -127,10 +140,12 @@ def acquisition_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datet
 
 
 def lower_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Funnel rows of the marketed products labelled with platform, product family and online-sale flags."""
     return funnel.lower_funnel(build_funnel(spark, tables_dir, as_of))
 
 
 def funnel_conversion_daily_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Daily requests, approved requests, linked applications and signed contracts per scoring channel."""
     t = Tables(spark, tables_dir)
     s = crm.clean_scorings(t.scorings, as_of)
     a = crm.clean_applications(t.applications, as_of)
@@ -139,11 +154,13 @@ def funnel_conversion_daily_job(spark: SparkSession, tables_dir: str, as_of: dt.
 
 
 def application_key_check_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Quality check: recent application keys that are NULL or repeated (empty means clean)."""
     a = crm.clean_applications(Tables(spark, tables_dir).applications, as_of)
     return quality.key_check(a, "skp_credit_case").select("skp_credit_case", "n_rows", "problem")
 
 
 def channel_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality check: scoring channels outside the accepted set, with row counts (empty means clean)."""
     s = Tables(spark, tables_dir).scorings
     return quality.accepted_values(s, "text_apl_bod0_channel", RULES.accepted_channels) \
         .withColumnRenamed("text_apl_bod0_channel", "apl_bod0_channel")
@@ -152,6 +169,7 @@ def channel_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------ mobile feed
 
 def mobile_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened, de-duplicated event rows of the event feeds (not merged into a table)."""
     return mobile.mobile_events(Tables(spark, tables_dir).af_events)
 
 
@@ -175,6 +193,7 @@ def land_mobile_feed_job(spark: SparkSession, tables_dir: str, feed: str = "inst
 
 
 def post_attribution_landing_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the post-attribution installs feed's last two complete days as raw documents."""
     return land_mobile_feed_job(spark, tables_dir, "post_attribution_installs", as_of)
 
 
@@ -195,34 +214,42 @@ def mobile_feed_daily_run_job(spark: SparkSession, tables_dir: str, as_of: dt.da
 
 
 def feed_delivery_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and delivery day: rows, distinct documents and late rows."""
     return mobile.feed_delivery_check(Tables(spark, tables_dir).af_events)
 
 
 def device_latest_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest install per device and install day, its source falling back to the agency."""
     return mobile.device_latest_install(mobile_event_rows(spark, tables_dir))
 
 
 def install_login_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's installing devices per source that later logged in to the app."""
     return mobile.install_login_rate(mobile_event_rows(spark, tables_dir))
 
 
 def top_campaigns_by_installs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten campaigns with most installing devices on each day."""
     return mobile.top_campaigns_by_installs(mobile_event_rows(spark, tables_dir))
 
 
 def distinct_devices_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct installing devices per day and media source."""
     return mobile.distinct_devices_approx(mobile_event_rows(spark, tables_dir))
 
 
 def first_app_login_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First login day of each current-app user id, with its customer."""
     return mobile.first_app_login(Tables(spark, tables_dir).app_logins)
 
 
 def legacy_app_migration_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-app customers flagged when they used the legacy app since 2023-01-01."""
     return mobile.legacy_app_migration_flag(Tables(spark, tables_dir).app_logins)
 
 
 def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """First-login attribution rows before merging (funnel, events and logins read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     return mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir),
                                           build_funnel(spark, tables_dir, as_of))
@@ -241,17 +268,20 @@ def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.
 
 
 def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Source of each install, from the first login when the install's own is unknown or organic."""
     return mobile.install_attribution(mobile_event_rows(spark, tables_dir), first_login_rows(spark, tables_dir, as_of))
 
 
 # ---------------------------------------------------------------- touches
 
 def touchpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketing touches of the app-login, cash-loan landing and card landing feeds in one shape."""
     t = Tables(spark, tables_dir)
     return touches.touchpoints(mobile_event_rows(spark, tables_dir), t.app_logins, t.web_leads)
 
 
 def touch_dedup_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last touch per customer, feed and day, the form attribution joins read."""
     return touches.touch_dedup_daily(touchpoints_job(spark, tables_dir))
 
 
@@ -261,12 +291,14 @@ def _best_rows(spark, tables_dir, as_of):
 
 
 def web_cash_loan_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Web cash-loan requests credited to the newest landing lead of the day or the three before."""
     t = Tables(spark, tables_dir)
     daily = touches.touch_dedup_daily(touches.cashloan_touches(t.web_leads))
     return touches.web_cash_loan_attribution(_best_rows(spark, tables_dir, as_of), daily)
 
 
 def web_card_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Web card requests credited to the newest allow-listed card lead of the same day."""
     t = Tables(spark, tables_dir)
     daily = touches.touch_dedup_daily(touches.card_touches(t.web_leads))
     return touches.web_card_attribution(_best_rows(spark, tables_dir, as_of), daily)
@@ -283,11 +315,13 @@ def last_touch_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.d
 
 
 def customer_journey_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tagged timeline per customer of leads, logins, scorings and applications."""
     t = Tables(spark, tables_dir)
     return funnel_timeline(t)
 
 
 def funnel_timeline(t: Tables) -> DataFrame:
+    """The customer journey timeline over the tables of ``t``."""
     from funnelkit.plans.journey import customer_journey_timeline
     return customer_journey_timeline(t.web_leads, t.app_logins, t.scorings, t.applications)
 
@@ -295,34 +329,41 @@ def funnel_timeline(t: Tables) -> DataFrame:
 # -------------------------------------------------------------- affiliate
 
 def paylater_leads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten typed lead columns parsed from each affiliate lead document."""
     return affiliate.paylater_leads(Tables(spark, tables_dir).lead_raw)
 
 
 def lead_identity_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affiliate leads resolved to customers by exact phone number."""
     t = Tables(spark, tables_dir)
     return affiliate.lead_identity_match(affiliate.paylater_leads(t.lead_raw), t.contacts)
 
 
 def partner_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay-later scorings and contracts stitched on offer id, labelled by onboarding partner."""
     t = Tables(spark, tables_dir)
     return affiliate.partner_funnel(t.scorings, t.applications)
 
 
 def affiliate_app_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The affiliate network's last app-login click per customer and day."""
     return affiliate.affiliate_app_clicks(mobile_event_rows(spark, tables_dir), Tables(spark, tables_dir).app_logins)
 
 
 def affiliate_leads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day's last eligible affiliate lead per customer, with its confirming click."""
     t = Tables(spark, tables_dir)
     return affiliate.affiliate_leads(affiliate.paylater_leads(t.lead_raw), t.contacts,
                                      affiliate_app_clicks_job(spark, tables_dir))
 
 
 def affiliate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily affiliate report: per confirmed lead click, whether it became a scoring, qualified lead and contract."""
     return affiliate.affiliate_report(partner_funnel_job(spark, tables_dir), affiliate_leads_job(spark, tables_dir))
 
 
 def report_text_export_job(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Replace the shared affiliate report with a header row and every cell as text; returns it read back."""
     from funnelkit.sources.export import export_text_report
     target = VersionedTable(spark, report_path or new_run_dir(spark, "affiliate_report_text"))
     return export_text_report(affiliate_report_job(spark, tables_dir), target)
@@ -340,6 +381,7 @@ def facebook_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: s
 
 
 def google_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Flatten Google ad-level records and merge them into the keyed table; the latest extraction wins."""
     table = VersionedTable(spark, table_path or new_run_dir(spark, "google_ad_insights"))
     rows = ads.google_ad_records(Tables(spark, tables_dir).ad_raw)
     return merge_upsert(table, rows, list(ads.GOOGLE_AD_KEY), keep="ordered",
@@ -347,6 +389,7 @@ def google_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str
 
 
 def tiktok_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Flatten TikTok daily records and merge them into the keyed table; the latest extraction wins."""
     table = VersionedTable(spark, table_path or new_run_dir(spark, "tiktok_ad_insights"))
     rows = ads.tiktok_records(Tables(spark, tables_dir).ad_raw)
     return merge_upsert(table, rows, list(ads.TIKTOK_KEY), keep="ordered",
@@ -354,18 +397,22 @@ def tiktok_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str
 
 
 def google_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google campaign hourly records (98 keys) flattened, latest extraction per campaign, day, hour and network."""
     return ads.google_campaign_stats(Tables(spark, tables_dir).ad_raw).drop(ads.EXTRACTED_AT)
 
 
 def ad_spend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend, clicks and impressions per ad platform and campaign."""
     return ads.ad_spend_daily(*ads.spend_inputs(Tables(spark, tables_dir).ad_raw))
 
 
 def cost_per_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ad spend against attributed installs per platform, and the cost per install."""
     return ads.cost_per_install(ad_spend_daily_job(spark, tables_dir), mobile_event_rows(spark, tables_dir))
 
 
 def campaign_hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly Google campaign spend, clicks and impressions summed over ad networks."""
     raw = Tables(spark, tables_dir).ad_raw
     return ads.campaign_hourly_spend(ads.google_campaign_stats(raw, ads.HOURLY_COLUMNS))
 
@@ -392,6 +439,7 @@ def facebook_refresh_window_job(spark: SparkSession, tables_dir: str, start: dt.
 # ---------------------------------------------------------------- checks
 
 def source_freshness_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Freshness status per source: error when its newest recent row is over two days old or missing."""
     t = Tables(spark, tables_dir)
     sources = [
         ("scorings.dtime_updated", t.scorings, F.col("dtime_updated")),
@@ -409,24 +457,28 @@ def source_freshness_job(spark: SparkSession, tables_dir: str, as_of: dt.datetim
 # ------------------------------------------------------------- streaming
 
 def mobile_events_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the event feed into the keyed event table (see ``streaming.feeds.mobile_events_stream``)."""
     from funnelkit.streaming.feeds import mobile_events_stream
     return mobile_events_stream(spark, Tables(spark, tables_dir).path("af_events"),
                                 work_dir or new_run_dir(spark, "mobile_events_stream"))
 
 
 def install_counts_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream hourly install counts per media source, counting late files too."""
     from funnelkit.streaming.feeds import install_counts_stream
     return install_counts_stream(spark, Tables(spark, tables_dir).path("af_events"),
                                  work_dir or new_run_dir(spark, "install_counts_stream"))
 
 
 def ad_restatement_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream Facebook records into the keyed table so restated metrics replace earlier ones."""
     from funnelkit.streaming.feeds import ad_restatement_stream
     return ad_restatement_stream(spark, Tables(spark, tables_dir).path("ad_raw"),
                                  work_dir or new_run_dir(spark, "ad_restatement_stream"))
 
 
 def lead_stream_landing_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream affiliate lead documents into parsed rows, dropping exact re-deliveries."""
     from funnelkit.streaming.feeds import lead_stream_landing
     return lead_stream_landing(spark, Tables(spark, tables_dir).path("lead_raw"),
                                work_dir or new_run_dir(spark, "lead_stream_landing"))
@@ -435,12 +487,14 @@ def lead_stream_landing_job(spark: SparkSession, tables_dir: str, work_dir: str
 # ------------------------------------------------------------- analytics
 
 def device_user_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity clusters of devices, app user ids and customers linked by events and logins."""
     from funnelkit.plans.analytics import device_user_components
     return device_user_components(mobile_event_rows(spark, tables_dir), Tables(spark, tables_dir).app_logins)
 
 
 def stage_duration_quantiles_approx_job(spark: SparkSession, tables_dir: str,
                                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile of stage-2 handover minutes per stage-1 channel."""
     from funnelkit.plans.analytics import stage_duration_quantiles_approx
     a = crm.clean_applications(Tables(spark, tables_dir).applications, as_of)
     durations = a.select("apl_bod01_channel",
@@ -449,6 +503,7 @@ def stage_duration_quantiles_approx_job(spark: SparkSession, tables_dir: str,
 
 
 def install_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fraud score in [0, 1] per install, learnt from blocked installs."""
     from funnelkit.plans.analytics import install_fraud_scores
     return install_fraud_scores(mobile_event_rows(spark, tables_dir))
 
