@@ -187,3 +187,27 @@ def test_left_join_spread_keeps_every_left_row(spark):
     got = sorted(((r.k, r.v, r.rv) for r in out.collect()), key=str)
     want = sorted([(1, "a", "x"), (None, "b", None), (None, "b", None), (2, "c", None), (2, "d", "y"), (2, "d", "z")], key=str)
     assert got == want
+
+
+def test_affiliate_report_on_built_rows(spark):
+    from funnelkit.plans.affiliate import affiliate_report
+    # Made-up partner-funnel and lead rows for the test.
+    pf = spark.createDataFrame([
+        ("c1", T(2024, 3, 5, 10), 1, T(2024, 3, 9), "NOVA"),
+        ("c2", T(2024, 3, 6, 11), 0, None, "NOVA"),
+        ("c3", T(2024, 3, 7, 12), 1, None, "ORBIT"),     # other partner
+        ("c4", T(2022, 12, 31, 9), 1, None, "NOVA"),     # before the report start
+        ("c1", T(2024, 3, 6, 9), None, None, "NOVA"),    # no lead that day
+    ], "cuid string, date_scoring timestamp_ntz, flag_scoring_approved_bnpl int, date_signed timestamp_ntz, partner string")
+    leads = spark.createDataFrame([
+        (dt.date(2024, 3, 5), "c1", "HAPP", "GMA", "affnet_int", "t1", "u1", "k1"),
+        (dt.date(2024, 3, 6), "c2", "Web", "AC", None, None, None, "k2"),
+        (dt.date(2024, 3, 7), "c3", "Web", "AC", None, None, None, "k3"),
+        (dt.date(2022, 12, 31), "c4", "Web", "AC", None, None, None, "k4"),
+    ], "lead_date date, cuid string, platform string, utm_source string, media_source string, utm_term string, "
+       "utm_content string, clickid string")
+    got = sorted(map(tuple, affiliate_report(pf, leads).collect()), key=str)
+    assert got == sorted([
+        (dt.date(2024, 3, 5), "HAPP", "affnet_int", "t1", "u1", "k1", 1, 1, 1),
+        (dt.date(2024, 3, 6), "Web", "AC", None, None, "k2", 1, 0, 0),
+    ], key=str)
