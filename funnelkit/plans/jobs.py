@@ -251,8 +251,10 @@ def legacy_app_migration_flag_job(spark: SparkSession, tables_dir: str) -> DataF
 def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """First-login attribution rows before merging (funnel, events and logins read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
+    # Only application-side spans are read, so the application stages stand in
+    # for the whole funnel (every application row survives its full join).
     return mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir),
-                                          build_funnel(spark, tables_dir, as_of))
+                                          _stages(spark, tables_dir, as_of))
 
 
 def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

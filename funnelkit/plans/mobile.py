@@ -240,9 +240,12 @@ def first_login_attribution(app_logins: DataFrame, events: DataFrame, funnel: Da
     """Source of each app user's first login: the day's paid touch, else the
     point-of-sale (SA), telesales or store-organic (ASO) fallback.
 
-    ``funnel`` is the acquisition funnel (its application stage columns).  A
-    login inside the stage-1-to-signing span of an SA or TLS application takes
-    that channel; a customer with both kinds gets two rows.  14 columns; the
+    ``funnel`` holds the application stage columns ``key_id_cuid``,
+    ``date_bod01``, ``date_sign`` and ``proc_bod01_channel``: the acquisition
+    funnel, or just the application stages, which give the same spans since
+    the funnel's full join keeps every application row.  A login inside the
+    stage-1-to-signing span of an SA or TLS application takes that channel; a
+    customer with both kinds gets two rows.  14 columns; the
     app user id (``sourceid``) makes the key unique.
     """
     logins = app_logins.where((F.col("app") == "GMA") & F.col("sourceid").isNotNull())

@@ -212,3 +212,12 @@ def test_raw_feed_db_export_round_trip(spark, sf):
     landed = jobs.land_mobile_feed_job(spark, sf)
     assert sorted(map(lambda r: json.dumps(json.loads(r[0]), sort_keys=True), back.collect())) == \
         sorted(map(lambda r: json.dumps(json.loads(r[0]), sort_keys=True), landed.collect()))
+
+
+def test_first_login_spans_from_stages_equal_funnel(spark, sf):
+    from funnelkit.plans import mobile as mb
+    t = Tables(spark, sf)
+    ev = jobs.mobile_event_rows(spark, sf)
+    via_stages = mb.first_login_attribution(t.app_logins, ev, jobs._stages(spark, sf, jobs.DEFAULT_AS_OF))
+    via_funnel = mb.first_login_attribution(t.app_logins, ev, jobs.build_funnel(spark, sf))
+    assert sorted(map(tuple, via_stages.collect()), key=str) == sorted(map(tuple, via_funnel.collect()), key=str)
