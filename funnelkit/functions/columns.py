@@ -86,18 +86,23 @@ def day_of(c) -> Column:
     return F.to_date(_col(c))
 
 
-def _epoch_seconds(c) -> Column:
+def epoch_seconds(c) -> Column:
     """Whole seconds since 1970-01-01 of a local timestamp (fraction dropped, no zone)."""
     micros = F.timestamp_diff("MICROSECOND", ts_lit(dt.datetime(1970, 1, 1)), _col(c))
     return F.floor(micros / F.lit(1_000_000))
 
 
+def from_epoch_seconds(c) -> Column:
+    """The local timestamp (``timestamp_ntz``) of whole seconds since 1970-01-01, with no zone."""
+    return ts_lit(dt.datetime(1970, 1, 1)) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _col(c).cast("decimal(18,6)"))
+
+
 def minutes_between(start, end) -> Column:
     """Elapsed minutes from ``start`` to ``end``, rounded half away from zero.
 
     Times count in whole seconds, as the warehouse's DATE type keeps them.
     """
-    secs = _epoch_seconds(end) - _epoch_seconds(start)
+    secs = epoch_seconds(end) - epoch_seconds(start)
     return F.round(secs.cast("decimal(20,0)") / F.lit(60)).cast("bigint")
 
 
