@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import epoch_seconds
 from funnelkit.operators.graph import connected_components
 
 # Columns a fraud score may not read: they carry the verdict itself.
@@ -54,7 +55,7 @@ def holdout_fold(event_key) -> object:
 def fraud_features(events: DataFrame) -> DataFrame:
     """Label and model inputs for each install of the installs feed."""
     ins = events.where(F.col("feed") == "installs")
-    delay = (F.unix_seconds(F.to_timestamp("event_time")) - F.unix_seconds(F.to_timestamp("install_time"))).cast("double")
+    delay = (epoch_seconds("event_time") - epoch_seconds("install_time")).cast("double")
     return ins.select(
         "event_key",
         F.when(F.col("blocked_reason").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
