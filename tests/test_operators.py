@@ -211,3 +211,39 @@ def test_affiliate_report_on_built_rows(spark):
         (dt.date(2024, 3, 5), "HAPP", "affnet_int", "t1", "u1", "k1", 1, 1, 1),
         (dt.date(2024, 3, 6), "Web", "AC", None, None, "k2", 1, 0, 0),
     ], key=str)
+
+
+def test_first_login_attribution_rules(spark):
+    from funnelkit.plans.mobile import first_login_attribution
+    # Made-up logins, app events and application spans for the test.
+    logins = spark.createDataFrame([
+        (dt.date(2024, 3, 1), "c1", "GMA", "u1", "new", "none"),
+        (dt.date(2024, 3, 5), "c1", "GMA", "u1", "new", "none"),   # later login of u1
+        (dt.date(2024, 3, 2), "c2", "GMA", "u2", "old", "active"),
+        (dt.date(2024, 3, 3), "c3", "GMA", "u3", "old", "active"),
+        (dt.date(2024, 3, 4), "c4", "GMA", "u4", "new", "none"),
+        (dt.date(2023, 6, 1), "c2", "CAPP", None, "old", "active"),
+    ], "login_date date, cuid string, app string, sourceid string, customer_type string, contract_status string")
+    ev_schema = ("customer_user_id string, event_name string, media_source string, af_prt string, event_time timestamp_ntz, "
+                 "appsflyer_id string, campaign string, af_adset string, af_ad string, af_sub1 string, platform string")
+    events = spark.createDataFrame([
+        ("u1", "DAS001", "ios_src", None, T(2024, 3, 1, 8), "d1i", "c", "s", "a", None, "ios"),
+        ("u1", "DAS001", "and_src", None, T(2024, 3, 1, 9), "d1a", "c", "s", "a", None, "android"),
+        ("u2", "DAS001", "organic", None, T(2024, 3, 2, 8), "d2", None, None, None, None, "android"),
+        ("u3", "DAS001", "XNA", "agency", T(2024, 3, 3, 8), "d3", None, None, None, None, "ios"),
+    ], ev_schema)
+    spans = spark.createDataFrame([
+        ("c2", dt.date(2024, 3, 1), dt.date(2024, 3, 10), "SA"),
+        ("c4", dt.date(2024, 3, 1), dt.date(2024, 3, 10), "SA"),
+        ("c4", dt.date(2024, 3, 2), dt.date(2024, 3, 9), "TLS"),
+    ], "key_id_cuid string, date_bod01 date, date_sign date, proc_bod01_channel string")
+    out = first_login_attribution(logins, events, spans)
+    got = sorted(((r.sourceid, r.login_date, r.media_source, r.appsflyer_id, r.capp_to_gma) for r in out.collect()), key=str)
+    assert got == sorted([
+        ("u1", dt.date(2024, 3, 1), "and_src", "d1a", 0),   # android preferred over an earlier ios event
+        ("u2", dt.date(2024, 3, 2), "POS", None, 1),        # organic only: SA span gives POS; legacy login flagged
+        ("u3", dt.date(2024, 3, 3), "agency", "d3", 0),     # unknown source falls back to the agency
+        ("u4", dt.date(2024, 3, 4), "POS", None, 0),        # both SA and TLS spans: two rows
+        ("u4", dt.date(2024, 3, 4), "TLS", None, 0),
+    ], key=str)
+    assert out.count() == out.select("first_login_key", "sourceid").distinct().count()
