@@ -247,3 +247,29 @@ def test_first_login_attribution_rules(spark):
         ("u4", dt.date(2024, 3, 4), "TLS", None, 0),
     ], key=str)
     assert out.count() == out.select("first_login_key", "sourceid").distinct().count()
+
+
+def test_install_attribution_rules(spark):
+    from funnelkit.plans.mobile import install_attribution
+    # Made-up install events and first logins for the test.
+    schema = ("appsflyer_id string, event_name string, event_time timestamp_ntz, install_time timestamp_ntz, "
+              "media_source string, af_prt string, campaign string, platform string")
+    events = spark.createDataFrame([
+        ("d1", "install", T(2024, 3, 1, 8), T(2024, 3, 1, 8), "organic", None, "XNA", "android"),
+        ("d1", "install", T(2024, 3, 1, 9), T(2024, 3, 1, 9), "organic", None, "XNA", "android"),  # newer same day
+        ("d2", "install", T(2024, 3, 2, 8), T(2024, 3, 2, 8), "XNA", "agency", "camp", "ios"),
+        ("d3", "install", T(2024, 3, 3, 8), T(2024, 3, 3, 8), "organic", None, None, "ios"),
+        ("d1", "install", T(2024, 3, 7, 8), T(2024, 3, 7, 8), "src7", None, "c7", "android"),     # reinstall
+    ], schema)
+    first = spark.createDataFrame([
+        ("d1", "login_src", "login_camp", "new", "none", 1, "c1"),
+    ], "appsflyer_id string, media_source string, campaign string, customer_type string, contract_status string, "
+       "capp_to_gma int, cuid string")
+    got = sorted(((r.appsflyer_id, r.install_date, r.media_source, r.campaign, r.has_logged_in)
+                  for r in install_attribution(events, first).collect()), key=str)
+    assert got == sorted([
+        ("d1", dt.date(2024, 3, 1), "login_src", "login_camp", 1),   # organic install takes the login's source
+        ("d1", dt.date(2024, 3, 7), "src7", "c7", 1),
+        ("d2", dt.date(2024, 3, 2), "agency", "camp", 0),            # unknown source falls back to the agency
+        ("d3", dt.date(2024, 3, 3), None, None, 0),                  # organic without a login ends up NULL
+    ], key=str)
