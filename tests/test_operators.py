@@ -273,3 +273,41 @@ def test_install_attribution_rules(spark):
         ("d2", dt.date(2024, 3, 2), "agency", "camp", 0),            # unknown source falls back to the agency
         ("d3", dt.date(2024, 3, 3), None, None, 0),                  # organic without a login ends up NULL
     ], key=str)
+
+
+def test_lower_funnel_labels(spark):
+    from funnelkit.plans.funnel import lower_funnel
+    cols = ("funnel_key string, date_bod0 date, date_bod01_bod02 date, date_bod01 date, date_bod02 date, date_sign date, "
+            "date_cancel date, onl_bod0_offer_type string, proc_bod0_channel string, proc_bod01_channel string, "
+            "proc_bod02_channel string, proc_sign_channel string, prod_code_gr string, onl_bod0_f_approved int, "
+            "apl_f_bod1_base int, apl_f_bod1_approve int, apl_f_bod2_base int, apl_f_bod2_approve int, "
+            "fin_final_volume decimal(18,2), cli_f_new_existent_bod0 string, key_id_cuid string, onl_bod0_key long, "
+            "key_bsl_contract_number string, onl_offer_id string, proc_onl_sa_code string")
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+
+    def row(key, offer, ch, ch1, code, prod_gr=None, bod0=d1):
+        return (key, bod0, d2, d2, None, None, None, offer, ch, ch1, None, None, prod_gr, 1, None, None, None, None,
+                None, "New", "c", 1, None, None, code)
+    df = spark.createDataFrame([
+        row("k1", "ACL", "Web", None, None),
+        row("k2", "CCX", "Web CC", None, "BNPL_Onboarding"),
+        row("k3", "ACLX", "Mobile App", None, None),
+        row("k4", "CLX", "GMA", None, None),
+        row("k5", "CC_SC", "Auto", "GMA", None),
+        row("k6", "BNPL", "BNPL", None, None),
+        row("k7", "ACL", "Web", None, "SA001"),
+        row("k8", "TW", "Web", None, None),                       # not a marketed product: dropped
+        row("k9", None, None, "Web", None, prod_gr="CCX", bod0=None),  # application only: day falls back
+    ], cols)
+    got = {r.funnel_key: (r.platform_onl_sale, r.product_type, r.f_ini_onl_sale, r.date_gma_first_touchpoint, r.date_bod0)
+           for r in lower_funnel(df).collect()}
+    assert got == {
+        "k1": ("Web", "Cashloan", 1, None, d1),
+        "k2": ("Web", "Card", 0, None, d1),
+        "k3": ("CAPP", "Cashloan", 1, None, d1),
+        "k4": ("HAPP", "Cashloan", 1, d1, d1),
+        "k5": ("HAPP", "Card", 1, d2, d1),
+        "k6": ("Others", "Home Paylater", 1, None, d1),
+        "k7": ("Others", "Cashloan", 0, None, d1),
+        "k9": ("Others", None, 0, None, d2),
+    }
