@@ -221,3 +221,38 @@ def test_first_login_spans_from_stages_equal_funnel(spark, sf):
     via_stages = mb.first_login_attribution(t.app_logins, ev, jobs._stages(spark, sf, jobs.DEFAULT_AS_OF))
     via_funnel = mb.first_login_attribution(t.app_logins, ev, jobs.build_funnel(spark, sf))
     assert sorted(map(tuple, via_stages.collect()), key=str) == sorted(map(tuple, via_funnel.collect()), key=str)
+
+
+def test_acquisition_funnel_stitch_rules(spark, data_root):
+    from pyspark.sql import Row
+    from funnelkit.plans.funnel import acquisition_funnel
+    small = f"{data_root}/sf0.001"
+    s_schema = jobs.scoring_to_offer_job(spark, small).schema
+    a_schema = jobs.application_stages_job(spark, small).schema
+
+    def frame(schema, rows):
+        from pyspark.sql.types import StructType
+        schema = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
+        names = schema.fieldNames()
+        return spark.createDataFrame([Row(*[r.get(n) for n in names]) for r in rows], schema)
+    # Made-up scoring and application rows for the test.
+    scored = frame(s_schema, [
+        dict(onl_bod0_key=1, onl_offer_id="o1", onl_id_cuid="s1", key_skp_client=11, proc_bod0_channel="Auto",
+             trigger_skp_credit_type=2, trigger_bod1_channel="Web", onl_bod0_trigger_source="WEB", onl_bod0_offer_type="ACL"),
+        dict(onl_bod0_key=2, onl_offer_id=None, onl_id_cuid="s2", key_skp_client=12, proc_bod0_channel="Web",
+             onl_bod0_trigger_source="WEB", proc_f_onl_sa_consult="SA", onl_bod0_offer_type="CCX"),
+    ])
+    stages = frame(a_schema, [
+        dict(key_skp_credit_case=100, key_skf_head_bod0=1, apl_off_id="o1", key_id_cuid="a1", key_skp_client=21,
+             proc_bod01_channel="Web", apl_consult_channel="MOBILE_APP"),
+        dict(key_skp_credit_case=200, key_skf_head_bod0=2, apl_off_id=None, key_id_cuid="a2", key_skp_client=22,
+             proc_bod01_channel="EPOS", bod01_code_employee_consult="EPOS_User"),
+    ])
+    out = {(r.onl_bod0_key, r.key_skp_credit_case): r for r in acquisition_funnel(scored, stages).collect()}
+    assert set(out) == {(1, 100), (2, None), (None, 200)}        # a NULL offer id never matches
+    m = out[(1, 100)]
+    assert (m.key_id_cuid, m.key_skp_client) == ("a1", 21)        # the application's ids win
+    assert m.proc_bod0_channel_new == "Web" and m.digital_flag_initiated == 1
+    assert out[(2, None)].key_id_cuid == "s2" and out[(2, None)].digital_flag_initiated == 0
+    assert out[(None, 200)].digital_flag_initiated == 1           # e-POS API user
+    assert len({r.funnel_key for r in out.values()}) == 3
