@@ -256,3 +256,41 @@ def test_acquisition_funnel_stitch_rules(spark, data_root):
     assert out[(2, None)].key_id_cuid == "s2" and out[(2, None)].digital_flag_initiated == 0
     assert out[(None, 200)].digital_flag_initiated == 1           # e-POS API user
     assert len({r.funnel_key for r in out.values()}) == 3
+
+
+def test_scoring_to_offer_guards(spark, data_root):
+    import datetime as dt
+    from pyspark.sql import Row
+    from pyspark.sql.types import StructType
+    from funnelkit.plans import crm
+    small = f"{data_root}/sf0.001"
+    t = Tables(spark, small)
+
+    def frame(schema, rows):
+        schema = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
+        return spark.createDataFrame([Row(*[r.get(n) for n in schema.fieldNames()]) for r in rows], schema)
+    ts = dt.datetime(2024, 3, 1, 10)
+    # Made-up cleaned scorings, limits, offers and staff for the test.
+    sc = frame(crm.clean_scorings(t.scorings).schema, [
+        dict(skf_approval_process_head=1, apl_bod0_dtm=ts, apl_bod0_offer_type="ACL", apl_bod0_channel="WEB",
+             apl_bod0_trigger_source="WEB", apl_f_bod0_approved=1, id_limit_bulk="b1", output_limit_type="L",
+             apl_bod0_sa_code="FIC9", skp_client=1),
+        dict(skf_approval_process_head=2, apl_bod0_dtm=ts, apl_bod0_offer_type="BNPL", apl_bod0_channel="Icash",
+             apl_f_bod0_approved=1, id_limit_bulk="b2", output_limit_type="L", skp_client=2),
+        dict(skf_approval_process_head=3, apl_bod0_dtm=ts, apl_bod0_offer_type="CCX", apl_bod0_channel="MOB_APP",
+             apl_f_bod0_approved=0, id_limit_bulk="b1", output_limit_type="L", skp_client=3),
+    ])
+    apps = frame(crm.clean_applications(t.applications, extra=True).schema, [])
+    limits = spark.createDataFrame([
+        ("b1", "L", "ONLINE", "lim1", ts), ("b2", "L", "MASTER", "lim2", ts), ("b1", "L", "online", "lim3", ts)],
+        "id_limit_bulk string, code_type_limit string, code_sub_type_limit string, id_source string, dtime_modified timestamp_ntz")
+    offers = spark.createDataFrame([
+        ("o1", "ACL", "ORBP", None, "lim1"), ("o1s", "ACL", "PRE_SCORING", None, "lim1"),
+        ("o2", "BNPL", "ORBP", "BNPL_PRODUCT_OFFER", "lim2"), ("o2a", "BNPL", "ORBP", "BNPL_ACCOUNT_OFFER", "lim2")],
+        "ca_off_id string, ca_type string, ca_f_orbp string, ca_offer_type_code string, ca_lim_id string")
+    staff = spark.createDataFrame([(7, "FIC9")], "skp_employee long, code_employee string")
+    out = {r.onl_bod0_key: r for r in crm.scoring_to_offer(sc, apps, offers, limits, staff).collect()}
+    assert (out[1].onl_offer_id, out[1].proc_bod0_channel, out[1].proc_f_onl_sa_consult) == ("o1", "DSA", "FIC")
+    assert (out[2].onl_offer_id, out[2].proc_bod0_channel) == ("o2a", "Auto")
+    assert (out[3].onl_offer_id, out[3].proc_bod0_channel, out[3].onl_bod0_f_base) == (None, "Mobile App", 1)
+    assert len(out) == 3
