@@ -294,3 +294,13 @@ def test_scoring_to_offer_guards(spark, data_root):
     assert (out[2].onl_offer_id, out[2].proc_bod0_channel) == ("o2a", "Auto")
     assert (out[3].onl_offer_id, out[3].proc_bod0_channel, out[3].onl_bod0_f_base) == (None, "Mobile App", 1)
     assert len(out) == 3
+
+
+def test_streams_restart_without_loss_or_duplicates(spark, data_root, tmp_path):
+    small = f"{data_root}/sf0.001"
+    for job in (jobs.mobile_events_stream_job, jobs.lead_stream_landing_job, jobs.install_counts_stream_job,
+                jobs.ad_restatement_stream_job):
+        work = str(tmp_path / job.__name__)
+        first = sorted(map(tuple, job(spark, small, work_dir=work).collect()), key=str)
+        again = sorted(map(tuple, job(spark, small, work_dir=work).collect()), key=str)
+        assert first == again, job.__name__
