@@ -304,3 +304,39 @@ def test_streams_restart_without_loss_or_duplicates(spark, data_root, tmp_path):
         first = sorted(map(tuple, job(spark, small, work_dir=work).collect()), key=str)
         again = sorted(map(tuple, job(spark, small, work_dir=work).collect()), key=str)
         assert first == again, job.__name__
+
+
+def test_application_stages_rules(spark, data_root):
+    import datetime as dt
+    from pyspark.sql import Row
+    from pyspark.sql.types import StructType
+    from funnelkit.plans import crm
+    small = f"{data_root}/sf0.001"
+    t = Tables(spark, small)
+
+    def frame(schema, rows):
+        schema = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
+        return spark.createDataFrame([Row(*[r.get(n) for n in schema.fieldNames()]) for r in rows], schema)
+    d = dt.datetime
+    # Made-up cleaned applications, offer links and staff for the test.
+    apps = frame(crm.clean_applications(t.applications, extra=True).schema, [
+        dict(skp_credit_case=1, skp_credit_type=2, apl_bod01_channel="CLW_ONLINE", apl_consult_skp_employee=7,
+             apl_bod02_channel="MOBILE_APP", apl_sign_channel="ESIGN",
+             apl_bod01_bod02_dtm=d(2024, 3, 1, 10, 0, 0), apl_bod02_dtm=d(2024, 3, 1, 10, 1, 30)),
+        dict(skp_credit_case=2, skp_credit_type=1, apl_bod01_channel="TLS_BT", apl_sign_channel="SA"),
+        dict(skp_credit_case=3, skp_credit_type=0, apl_bod01_channel="OTHER"),                # unknown credit type
+        dict(skp_credit_case=80000000013, skp_credit_type=2),                                 # excluded case
+    ])
+    links = frame(crm.clean_offer_links(t.offer_links).schema, [
+        dict(skp_credit_case=1, ca_off_id="o1", skf_approval_process_head=10, ca_start_dt=d(2024, 2, 1)),
+        dict(skp_credit_case=1, ca_off_id="old", skf_approval_process_head=11, ca_start_dt=d(2023, 1, 1)),  # outside window
+        dict(skp_credit_case=2, ca_off_id="o2", skf_approval_process_head=12, ca_start_dt=d(2024, 6, 1)),
+        dict(skp_credit_case=2, ca_off_id="o3", skf_approval_process_head=13, ca_start_dt=d(2024, 7, 10)),  # past +100 days
+    ])
+    staff = spark.createDataFrame([(7, "GRS001")], "skp_employee long, code_employee string")
+    out = {r.key_skp_credit_case: r for r in crm.application_stages(apps, links, staff).collect()}
+    assert set(out) == {1, 2}
+    a, b = out[1], out[2]
+    assert (a.apl_off_id, a.key_skf_head_bod0, a.proc_bod01_channel, a.proc_bod02_channel, a.proc_sign_channel,
+            a.mins_bod1_bod2, a.bod01_code_employee_consult) == ("o1", 10, "DSA", "Mobile App", "Without_SA", 2, "GRS001")
+    assert (b.apl_off_id, b.proc_bod01_channel, b.proc_sign_channel) == ("o2", "TLS", "With_SA")
