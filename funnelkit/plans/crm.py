@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
 from funnelkit.functions.columns import (
     FAR_FUTURE, FAR_PAST, UNKNOWN_TEXT, day_of, indicator, minutes_between,
-    null_if, null_if_date, recode, shift_hours, ts_lit,
+    null_if, null_if_date, recode, ts_lit,
 )
 from funnelkit.operators.joins import left_join_spread
 from funnelkit.operators.ranking import top_per_group
-from funnelkit.sources.tables import Tables
 
 STAGE_TIMES = ("bod01", "bod02", "bod01_bod02", "approve", "reject", "sign", "cancel")
 
@@ -157,9 +156,9 @@ def clean_offer_links(offer_links: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 
 # ----------------------------------------------------------------- trigger map
 
-def _stage1_channel(channel: Column) -> list[tuple]:
-    return [("CLW_ONLINE", "Web"), ("MOBILE_APP", "Mobile App"), ("OTHER", "Others"),
-            ("TLS_ACL", "TLS"), ("TLS_BT", "TLS"), ("TLS", "TLS")]
+# Stage-1 channel codes and their labels.
+STAGE1_CHANNEL_LABELS = (("CLW_ONLINE", "Web"), ("MOBILE_APP", "Mobile App"), ("OTHER", "Others"),
+                         ("TLS_ACL", "TLS"), ("TLS_BT", "TLS"), ("TLS", "TLS"))
 
 
 def trigger_map(scorings: DataFrame, applications: DataFrame) -> DataFrame:
@@ -176,7 +175,7 @@ def trigger_map(scorings: DataFrame, applications: DataFrame) -> DataFrame:
     j = left_join_spread(s, a, [("apl_contract_num", "_a_contract")])
     ch, ctype, grp, src = F.col("apl_bod01_channel"), F.col("skp_credit_type"), F.col("apl_prod_code_gr"), \
         F.col("apl_bod0_trigger_source")
-    channel = recode(ch, _stage1_channel(ch), default=F.when(grp == "BNPL", F.lit("BNPL")).otherwise(ch))
+    channel = recode(ch, STAGE1_CHANNEL_LABELS, default=F.when(grp == "BNPL", F.lit("BNPL")).otherwise(ch))
     product = (F.when(ctype == 1, F.lit("POS")).when(ctype == 2, F.lit("CASH"))
                .when((ctype == 3) & (grp == "BNPL"), F.lit("BNPL")).when(ctype == 3, F.lit("CARD"))
                .when(src.like("AM%"), F.lit("AM")).when(src == "CLIP", F.lit("CLIP")))

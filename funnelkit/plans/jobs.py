@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
-from funnelkit.functions.columns import UNKNOWN_TEXT, null_if
 from funnelkit.operators import quality
 from funnelkit.operators.storage import VersionedTable, new_run_dir
 from funnelkit.operators.upsert import PartitionedTable, merge_upsert

@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
+from funnelkit.config import RULES, BusinessRules
 from funnelkit.functions.columns import (
-    UNKNOWN_TEXT, day_of, extract_click_id, first_known, indicator, parse_timestamp, shift_hours,
+    UNKNOWN_TEXT, day_of, extract_click_id, indicator, parse_timestamp, shift_hours,
     surrogate_key,
 )
 from funnelkit.operators.ranking import top_per_group

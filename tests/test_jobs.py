@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.plans import ads, jobs, mobile
-from funnelkit.plans.analytics import fraud_features, install_fraud_model
+from funnelkit.plans.analytics import install_fraud_model
 from funnelkit.plans.affiliate import paylater_leads
 from funnelkit.sources.tables import Tables
 
