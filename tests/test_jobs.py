@@ -340,3 +340,41 @@ def test_application_stages_rules(spark, data_root):
     assert (a.apl_off_id, a.key_skf_head_bod0, a.proc_bod01_channel, a.proc_bod02_channel, a.proc_sign_channel,
             a.mins_bod1_bod2, a.bod01_code_employee_consult) == ("o1", 10, "DSA", "Mobile App", "Without_SA", 2, "GRS001")
     assert (b.apl_off_id, b.proc_bod01_channel, b.proc_sign_channel) == ("o2", "TLS", "With_SA")
+
+
+def test_partner_funnel_guarded_stitch(spark, data_root):
+    import datetime as dt
+    from pyspark.sql import Row
+    from pyspark.sql.types import StructType
+    from funnelkit.plans.affiliate import partner_funnel
+    small = f"{data_root}/sf0.001"
+    t = Tables(spark, small)
+
+    def frame(schema, rows):
+        schema = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
+        return spark.createDataFrame([Row(*[r.get(n) for n in schema.fieldNames()]) for r in rows], schema)
+    far = dt.datetime(3000, 1, 1)
+    # Made-up pay-later scorings and contracts for the test.
+    sc = frame(t.scorings.schema, [
+        dict(skf_approval_process_head=1, id_cuid="c1", id_ca_off="o1", text_apl_bod0_offer_type="BNPL",
+             text_apl_bod0_trigger_source="AFF_NOVA", dtime_apl_bod0=dt.datetime(2024, 3, 1), num_apl_f_bod0_approved=0),
+        dict(skf_approval_process_head=2, id_cuid="c2", id_ca_off="o2", text_apl_bod0_offer_type="BNPL",
+             text_apl_bod0_trigger_source="DIRECT", dtime_apl_bod0=dt.datetime(2024, 3, 2), num_apl_f_bod0_approved=1),
+        dict(skf_approval_process_head=3, id_cuid="c3", id_ca_off="o3", text_apl_bod0_offer_type="ACL",
+             text_apl_bod0_trigger_source="AFF_NOVA"),
+    ])
+    ap = frame(t.applications.schema, [
+        dict(skp_credit_case=10, id_cuid="x1", num_apl_contract="K10", code_apl_prod_gr="BNPL", id_ca_off_bnpl="o1",
+             dtime_apl_bod02=dt.datetime(2024, 3, 3), dtime_apl_approve=far, dtime_apl_sign=far,
+             text_contract_status="Active", code_salesroom_onboarding="AFF_ORBIT"),
+        dict(skp_credit_case=20, id_cuid="x2", num_apl_contract="K20", code_apl_prod_gr="BNPL", id_ca_off_bnpl="o2",
+             dtime_apl_bod02=dt.datetime(2024, 3, 4), dtime_apl_approve=far, dtime_apl_sign=far,
+             text_contract_status="Closed"),
+    ])
+    got = sorted(((r.cuid, r.scoring_id, r.skp_credit_case, r.flag_scoring_approved_bnpl, r.f_sign_active_contract,
+                   r.partner) for r in partner_funnel(sc, ap).collect()), key=str)
+    assert got == sorted([
+        ("c1", "1", 10, 0, 1, "ORBIT"),     # partner source matches; the salesroom label wins
+        ("c2", "2", None, 1, 0, None),      # other trigger source: never matches
+        ("x2", "K20", 20, 1, 0, None),      # contract without a scoring: stage 2 counts as approved
+    ], key=str)
