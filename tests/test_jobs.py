@@ -378,3 +378,11 @@ def test_partner_funnel_guarded_stitch(spark, data_root):
         ("c2", "2", None, 1, 0, None),      # other trigger source: never matches
         ("x2", "K20", 20, 1, 0, None),      # contract without a scoring: stage 2 counts as approved
     ], key=str)
+
+
+def test_mobile_feed_daily_run_twice_same_table(spark, data_root, tmp_path):
+    small = f"{data_root}/sf0.001"
+    work = str(tmp_path / "daily")
+    first = sorted(map(tuple, jobs.mobile_feed_daily_run_job(spark, small, work_dir=work).collect()), key=str)
+    again = sorted(map(tuple, jobs.mobile_feed_daily_run_job(spark, small, work_dir=work).collect()), key=str)
+    assert first == again
