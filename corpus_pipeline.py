@@ -8,6 +8,7 @@ a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelkit.llm import byte_bpe, language_id, mixing, secrets, simhash
 from funnelkit.llm.text import tokenizer_path
@@ -26,8 +27,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts."""
-    return secrets.without_secrets(docs)
+    """Replace credentials in the texts, and count the characters anew."""
+    return secrets.without_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

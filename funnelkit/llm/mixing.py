@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelkit.operators.storage import checkpointed
 from funnelkit.sources.tables import source_scan
 
 WEIGHTS = (5, 2, 1)
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIG
                        size.cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id")).alias("_order"),
                        F.xxhash64(*hashed).alias("_tie"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
-    sources = allot_blocks(source_targets(sizes, weights, share, limit), block).checkpoint()
+    sources = checkpointed(allot_blocks(source_targets(sizes, weights, share, limit), block))
     if sources.count() <= FEW_SOURCES:
         sources = F.broadcast(sources)
     rows = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))

@@ -31,6 +31,7 @@ from xxhash import xxh64_intdigest
 
 from funnelkit.llm.text import runs, starts_of, utf8
 from funnelkit.operators.graph import connected_components
+from funnelkit.operators.storage import checkpointed
 from funnelkit.sources.tables import source_scan
 
 SEED = 42
@@ -205,7 +206,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     masks = probe_masks(numbers[:4096].reshape(64, 64), max(numbers[4096], 1), max_bits)
     waiting, ready = _in_buckets(prints, F.array(*[F.lit(_signed(m)) for m in masks])), []
     while True:
-        large = waiting.groupBy("mask", "key").count().where(F.col("count") > BUCKET).select("mask", "key").checkpoint()
+        large = checkpointed(waiting.groupBy("mask", "key").count().where(F.col("count") > BUCKET).select("mask", "key"))
         if large.isEmpty():
             break
         ready.append(waiting.join(large, ["mask", "key"], "left_anti"))
@@ -228,9 +229,9 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     doc_id count as one document; rows without a doc_id join a group but are
     never its smallest, so a group of such rows alone has no component_id.
     """
-    hashed = docs.select("doc_id", simhash("text", shingle).alias("fingerprint")).checkpoint()
-    prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first is not null").checkpoint()
-    groups = connected_components(near_links(prints, max_bits).distinct().checkpoint())
+    hashed = checkpointed(docs.select("doc_id", simhash("text", shingle).alias("fingerprint")))
+    prints = checkpointed(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first is not null"))
+    groups = connected_components(checkpointed(near_links(prints, max_bits).distinct()))
     named = (prints.join(groups, F.col("first") == F.col("node"), "left")
              .select("fingerprint", F.coalesce("component", "first").alias("component_id")))
     return hashed.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
