@@ -16,23 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.operators.storage import checkpointed
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node that appears in ``edges``."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    both = checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+                        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+                        .where(F.col("a") != F.col("b")).distinct())
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     # Start from the smallest neighbour, which already halves the first rounds.
-    labels = (nodes.join(both.groupBy("a").agg(F.min("b").alias("nb")), nodes["node"] == F.col("a"), "left")
-              .select("node", F.least("node", F.coalesce("nb", "node")).alias("component")).checkpoint())
+    labels = checkpointed(nodes.join(both.groupBy("a").agg(F.min("b").alias("nb")), nodes["node"] == F.col("a"), "left")
+                          .select("node", F.least("node", F.coalesce("nb", "node")).alias("component")))
     while True:
         offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "component")
         spread = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         hop = spread.select(F.col("node").alias("_via"), F.col("component").alias("_via_label"))
-        new = (spread.join(hop, spread["component"] == hop["_via"], "left")
-               .select("node", F.least("component", F.coalesce("_via_label", "component")).alias("component"))
-               .checkpoint())
+        new = checkpointed(spread.join(hop, spread["component"] == hop["_via"], "left")
+                           .select("node", F.least("component", F.coalesce("_via_label", "component")).alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = new

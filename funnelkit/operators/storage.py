@@ -12,6 +12,8 @@ interrupted write is never visible, and the previous version stays whole.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +22,29 @@ _VERSION_PREFIX = "v="
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared work folder (``spark.checkpoint.dir``), which checkpoints use too.
+
+    In local mode, where driver and executors are one process, a temporary
+    folder serves when none is set.
+    """
+    sc = spark.sparkContext
+    inner = sc._jsc.sc().getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or (inner.get() if inner.isDefined() else None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a folder shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs need a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="funnelkit-work-")
+    if not inner.isDefined():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work folder, so lost executors do not recompute it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{shared_dir(spark)}/funnelkit/{job}/run-{uuid.uuid4().hex}"
