@@ -241,8 +241,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plan = _Plan(window, 1 << (2 * parts - 1).bit_length())
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(plan.buckets)).alias("group"))
+    # Each group sends each bucket one row, so there are no more buckets than reducers need.
+    plan, groups = _Plan(window, 1 << (parts - 1).bit_length()), 1 << (2 * parts - 1).bit_length()
+    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
 
     def answers(packs: DataFrame) -> DataFrame:
         return packs.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_answers, ANSWER).groupBy("group")
