@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -68,7 +68,7 @@ class _Column:
 class PieceStore:
     """Ids of the distinct pieces seen so far, at most ``bound`` of them plus those of one run."""
 
-    def __init__(self, encode: Callable[[list[Piece]], Iterable[Sequence[int]]], bound: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[Piece]], Iterable[Sequence[int]]], bound: int = 1_500_000):
         self.encode, self.bound = encode, bound
         self._clear()
 
@@ -83,19 +83,22 @@ class PieceStore:
 
     def look_up(self, pieces: list[Piece]) -> np.ndarray:
         """The slot of each piece; slots hold until the next call."""
-        new = set(pieces).difference(self.slots)
-        if len(self.slots) + len(new) > self.bound and self.slots:
+        slots = np.fromiter(map(self.slots.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(slots < 0).tolist()
+        if not missing:
+            return slots
+        new = list({pieces[i] for i in missing})
+        if self.slots and len(self.slots) + len(new) > self.bound:
             self._clear()
-            new = set(pieces)
-        if new:
-            order = list(new)
-            encoded = list(self.encode(order))
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.slots.update(zip(order, range(len(self.slots), len(self.slots) + len(order))))
-            self._starts.append(self._ids.used + starts_of(lengths))
-            self._lengths.append(lengths)
-            self._ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
-        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+            return self.look_up(pieces)
+        encoded = list(self.encode(new))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
+        self._starts.append(self._ids.used + starts_of(lengths))
+        self._lengths.append(lengths)
+        self._ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
+        slots[missing] = [self.slots[pieces[i]] for i in missing]
+        return slots
 
     def ids_of(self, slots: np.ndarray) -> np.ndarray:
         """The ids of these slots, one after the other."""
