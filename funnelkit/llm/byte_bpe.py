@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import PieceStore, segments
+from funnelkit.llm.pieces import PieceStore, kept_by_worker, segments
 from funnelkit.llm.text import RUN_BYTES, starts_of, tokenizer_path, utf8
 from funnelkit.sources.tables import source_scan
 
@@ -147,7 +147,7 @@ class ByteBpe:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.store = PieceStore(lambda new: [merge_pairs(p, self.ranks) for p in new])
+        self.store = PieceStore(lambda new: [merge_pairs(p, self.ranks) for p in new], bound=400_000)
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text, and where each slice's ids begin."""
@@ -163,24 +163,22 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=1)
-def byte_bpe(path: str) -> ByteBpe:
-    """The coder of a vocabulary file, kept by the worker."""
-    return ByteBpe(path)
-
-
 def encode_text(text: Column | str, vocabulary: str) -> Column:
-    """Token ids of each text and the place in them where each slice begins.
+    """Token ids of each text, the place in them where each slice begins, and whether they decode to the text.
 
     An empty or null text has no ids.  Special tokens are ordinary text.
     """
-    @F.arrow_udf("ids array<int>, offsets array<int>")
+    @F.arrow_udf("ids array<int>, offsets array<int>, intact boolean")
     def encode(column: pa.Array) -> pa.Array:
-        coder = byte_bpe(vocabulary)
-        pairs = [coder.encode(text) for text in utf8(column)]
-        lists = [pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum([len(p[k]) for p in pairs]))).astype(np.int32),
-                                          np.concatenate([p[k] for p in pairs] or [[]]).astype(np.int32)) for k in (0, 1)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+        coder = kept_by_worker(ByteBpe, vocabulary)
+        lists, intact = ([], []), []
+        for one in utf8(column):
+            for into, numbers in zip(lists, ids_and_offsets := coder.encode(one)):
+                into.append(numbers.astype(np.int32))
+            intact.append(coder.decode(ids_and_offsets[0]) == one)
+        arrays = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32),
+                                           np.concatenate(x) if x else np.empty(0, np.int32)) for x in lists]
+        return pa.StructArray.from_arrays([*arrays, pa.array(intact, pa.bool_())], ["ids", "offsets", "intact"])
     return encode(text)
 
 
@@ -188,7 +186,7 @@ def decode_ids(ids: Column | str, vocabulary: str) -> Column:
     """The bytes that token ids stand for; null ids give empty bytes."""
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        coder = byte_bpe(vocabulary)
+        coder = kept_by_worker(ByteBpe, vocabulary)
         return pa.array([coder.decode(np.asarray(x.values if x.is_valid else [], np.int64)) for x in column], pa.binary())
     return decode(ids)
 
@@ -196,7 +194,7 @@ def decode_ids(ids: Column | str, vocabulary: str) -> Column:
 def _round_trip(vocabulary: str):
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(column: pa.Array) -> pa.Array:
-        coder = byte_bpe(vocabulary)
+        coder = kept_by_worker(ByteBpe, vocabulary)
         decimal = _decimals(len(coder.tokens))
         rows = []
         for text in utf8(column):
@@ -225,9 +223,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, source, lang, ids, offsets, intact) for every row; ``intact`` tells whether the ids decode to the text."""
-    coded = docs.select("doc_id", "source", "lang", "text", encode_text("text", vocabulary).alias("_coded"))
-    intact = decode_ids("_coded.ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "source", "lang", "_coded.ids", "_coded.offsets", intact.alias("intact"))
+    return (docs.select("doc_id", "source", "lang", encode_text("text", vocabulary).alias("_coded"))
+            .select("doc_id", "source", "lang", "_coded.*"))
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,21 @@ class PieceStore:
         return self._ids.room[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_by_worker(make: Callable, path: str):
+    """``make(path)``, kept by the worker for later tasks until another vocabulary is asked for.
+
+    A worker serves one job after another, so it holds the pieces of one vocabulary at a time.
+    """
+    key = (make.__module__, make.__qualname__, path)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make(path)
+    return _KEPT[key]
+
+
 def encoded_runs(texts: list[bytes], store: PieceStore, pieces: Callable[[bytes], list[Piece]] = spaced_pieces,
                  cut_at: re.Pattern = _LONG_CUT, limit: int = RUN_BYTES,
                  whole: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,14 +8,13 @@ script is rejected.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import PieceStore, encoded_runs
+from funnelkit.llm.pieces import PieceStore, encoded_runs, kept_by_worker
 from funnelkit.llm.text import sums_by_run, tokenizer_path, utf8
 from funnelkit.sources.tables import source_scan
 
@@ -30,7 +29,6 @@ BANDS = {1: (1.2, 8.0, 0.2, 3.0), 2: (0.8, 8.0, 0.3, 3.0), 3: (0.25, 4.0, 0.8, 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_fallback")
 
 
-@lru_cache(maxsize=1)
 def _store(path: str) -> tuple[PieceStore, np.ndarray]:
     """Ids of words, and which ids stand for single bytes."""
     import sentencepiece
@@ -72,7 +70,7 @@ def measure_text(text: Column | str, vocabulary: str) -> Column:
     """
     @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES) + ", entropy double")
     def measure(column: pa.Array) -> pa.Array:
-        texts, (store, single) = utf8(column), _store(vocabulary)
+        texts, (store, single) = utf8(column), kept_by_worker(_store, vocabulary)
         n = len(texts)
         out = {m: np.zeros(n, np.int64) for m in MEASURES} | {"entropy": np.zeros(n)}
         # Windows and entropies need a text's words together, so no text is divided.

@@ -9,14 +9,13 @@ tokenizer cuts anyway, so memory does not depend on the longest text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import PieceStore, encoded_runs, piece_bytes
+from funnelkit.llm.pieces import PieceStore, encoded_runs, kept_by_worker, piece_bytes
 from funnelkit.llm.text import tokenizer_path, utf8
 from funnelkit.sources.tables import source_scan
 
@@ -24,7 +23,6 @@ from funnelkit.sources.tables import source_scan
 _WORD_GAP = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 
 
-@lru_cache(maxsize=1)
 def _store(path: str) -> PieceStore:
     if path.endswith(".model"):
         import sentencepiece
@@ -47,7 +45,7 @@ def count_tokens(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("long")
     def lengths(column: pa.Array) -> pa.Array:
-        texts, store = utf8(column), _store(vocabulary)
+        texts, store = utf8(column), kept_by_worker(_store, vocabulary)
         counts = np.zeros(len(texts), np.int64)
         for owners, slots in encoded_runs(texts, store, **how):
             counts += np.bincount(owners, store.lengths[slots], len(texts)).astype(np.int64)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import PieceStore, encoded_runs, piece_bytes
+from funnelkit.llm.pieces import PieceStore, encoded_runs, kept_by_worker, piece_bytes
 from funnelkit.llm.text import runs, starts_of, tokenizer_path, utf8
 from funnelkit.operators.storage import new_run_dir
 from funnelkit.sources.tables import source_scan
@@ -35,7 +34,6 @@ from funnelkit.sources.tables import source_scan
 NO_ID = -(1 << 63)
 
 
-@lru_cache(maxsize=1)
 def _store(path: str) -> tuple[PieceStore, int]:
     """Ids of pieces, and the size of the vocabulary."""
     from tokenizers import Tokenizer
@@ -65,7 +63,7 @@ def _encode_documents(texts: list[bytes], store: PieceStore, end_id: int) -> tup
 
 def _write_part(vocabulary: str, end_id: int, folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, size = _store(vocabulary)
+        store, size = kept_by_worker(_store, vocabulary)
         width = np.dtype("<u2") if max(size, end_id + 1) <= 1 << 16 else np.dtype("<u4")
         task = TaskContext.get()
         files, root = fs.FileSystem.from_uri(folder)
