@@ -37,20 +37,22 @@ class BusinessRules:
     # Application case excluded from the application stages.
     excluded_credit_case: int = 80000000013
     # Three-letter prefixes of partner (direct-sales agency) agent codes.
-    partner_prefixes: tuple = ("FIC", "GRS", "VFS", "FIS", "H2G", "MST", "TCF")
-    # Scoring agent codes that are system users, not people.
-    system_agent_codes: tuple = ("osbuser", "0", "GMA", "BNPL_Onboarding")
+    partner_prefixes: tuple = ("DSK", "FTL", "RNB", "MVL", "KIO", "ZAP", "QTE")
+    # Scoring agent codes that are system users, not people; the first leaves no agent code at all.
+    system_agent_codes: tuple = ("SYSAUTO", "SYSAPI", "SYSBATCH", "SYSWEB")
+    # System user that onboards pay-later customers.
+    onboarding_code: str = "SYSWEB"
     # Trigger sources of online scorings that can carry an agent consult.
     online_trigger_sources: tuple = ("WEB", "CAPP", "TLSLP", "GMA", "LP_CC")
     # Trigger sources counted as digitally initiated without a consult.
     digital_trigger_sources: tuple = ("WEB", "CAPP", "WEB_TLS", "GMA", "LP_CC")
     # API users of the e-POS channel, counted as digitally initiated.
-    epos_api_users: tuple = ("EPOS_User", "OpenAPI_User", "EPOS2_User")
+    epos_api_users: tuple = ("SYSAPI",)
     # Offer types and product groups kept by the lower funnel.
     lower_funnel_products: tuple = ("ACL", "ACLX", "CLX", "CLX_CB", "CCX", "CC_SC", "CC_EC", "BNPL")
     cashloan_types: tuple = ("ACL", "ACLX", "CLX")
     card_types: tuple = ("CCX", "CC_SC", "CC_EC")
-    paylater_label: str = "Home Paylater"
+    paylater_label: str = "Pay Later"
     # Web allow-list of card landing-page sources (marketing source list, platform Web).
     web_card_sources: tuple = ("google", "facebook", "tiktok", "zalo", "coccoc_ads")
     # Accepted scoring channels.

@@ -98,12 +98,9 @@ def from_epoch_seconds(c) -> Column:
 
 
 def minutes_between(start, end) -> Column:
-    """Elapsed minutes from ``start`` to ``end``, rounded half away from zero.
-
-    Times count in whole seconds, as the warehouse's DATE type keeps them.
-    """
-    secs = epoch_seconds(end) - epoch_seconds(start)
-    return F.round(secs.cast("decimal(20,0)") / F.lit(60)).cast("bigint")
+    """Elapsed minutes from ``start`` to ``end``, fractions of seconds included, rounded half away from zero."""
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return F.round(micros.cast("decimal(20,0)") / F.lit(60_000_000)).cast("bigint")
 
 
 def extract_click_id(url) -> Column:

@@ -237,7 +237,7 @@ def agent_consult(scorings: DataFrame, staff: DataFrame, visits: DataFrame | Non
         .otherwise(F.col("_emp_code")))
     j = j.select("skf_approval_process_head", "apl_bod0_dtm", "id_cuid", "visit_ts",
                  consult.alias("proc_f_onl_sa_consult"), code.alias("proc_onl_sa_code"))
-    return top_per_group(j, ["skf_approval_process_head"], [F.col("visit_ts").desc_nulls_first()])
+    return top_per_group(j, ["skf_approval_process_head"], [F.col("visit_ts").desc_nulls_last()])
 
 
 # ---------------------------------------------------------- limits and ranking

@@ -90,7 +90,7 @@ def lower_funnel(funnel: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
     kept = list(rules.lower_funnel_products)
     f = funnel.where(F.col("onl_bod0_offer_type").isin(*kept) | F.col("prod_code_gr").isin(*kept))
     ch, ch1, code = F.col("proc_bod0_channel"), F.col("proc_bod01_channel"), F.col("proc_onl_sa_code")
-    no_agent = code.isNull() | (code == "BNPL_Onboarding")
+    no_agent = code.isNull() | (code == rules.onboarding_code)
     online = (F.when(ch.isin("BNPL", "GMA", "Mobile App", "MOMO", "Web") & code.isNull(), F.lit(1))
               .when((ch == "Auto") & ch1.isin("GMA", "Mobile App"), F.lit(1)).otherwise(F.lit(0)))
     platform = (F.when(ch.isin("Web", "Web CC") & no_agent, F.lit("Web"))

@@ -123,12 +123,9 @@ def build_funnel(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFA
 
 def merge_funnel(spark: SparkSession, rows: DataFrame, table: VersionedTable, as_of: dt.datetime,
                  lookback_days: int = 14) -> DataFrame:
-    """First run: the table is the full build.  Later runs merge the rows of
-    the lookback window on the funnel key (null-safe)."""
-    if not table.exists():
-        table.publish(rows)
-        return table.read()
-    recent = funnel.funnel_lookback(rows, as_of, lookback_days)
+    """First run: the table is the full build, one row per key.  Later runs merge
+    the rows of the lookback window on the funnel key (null-safe)."""
+    recent = funnel.funnel_lookback(rows, as_of, lookback_days) if table.exists() else rows
     return merge_upsert(table, recent, [funnel.FUNNEL_KEY], order_by=[F.col("dtm_bod0").desc_nulls_first()])
 
 

@@ -29,8 +29,10 @@ def export_text_report(df: DataFrame, target: VersionedTable) -> DataFrame:
     """
     text = _as_text(df)
     target.fmt = "csv"
-    target.write_options = {"header": "true", "nullValue": "", "emptyValue": ""}
-    target.read_options = {"header": "true"}
+    # Quoted cells keep their white space and line feeds.
+    cells = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    target.write_options = {**cells, "quoteAll": "true", "nullValue": "", "emptyValue": ""}
+    target.read_options = {**cells, "multiLine": "true"}
     target.read_schema = ", ".join(f"`{c}` string" for c in text.columns)
     target.publish(text)
     return target.read()

@@ -246,7 +246,7 @@ def test_acquisition_funnel_stitch_rules(spark, data_root):
         dict(key_skp_credit_case=100, key_skf_head_bod0=1, apl_off_id="o1", key_id_cuid="a1", key_skp_client=21,
              proc_bod01_channel="Web", apl_consult_channel="MOBILE_APP"),
         dict(key_skp_credit_case=200, key_skf_head_bod0=2, apl_off_id=None, key_id_cuid="a2", key_skp_client=22,
-             proc_bod01_channel="EPOS", bod01_code_employee_consult="EPOS_User"),
+             proc_bod01_channel="EPOS", bod01_code_employee_consult="SYSAPI"),
     ])
     out = {(r.onl_bod0_key, r.key_skp_credit_case): r for r in acquisition_funnel(scored, stages).collect()}
     assert set(out) == {(1, 100), (2, None), (None, 200)}        # a NULL offer id never matches
@@ -274,7 +274,7 @@ def test_scoring_to_offer_guards(spark, data_root):
     sc = frame(crm.clean_scorings(t.scorings).schema, [
         dict(skf_approval_process_head=1, apl_bod0_dtm=ts, apl_bod0_offer_type="ACL", apl_bod0_channel="WEB",
              apl_bod0_trigger_source="WEB", apl_f_bod0_approved=1, id_limit_bulk="b1", output_limit_type="L",
-             apl_bod0_sa_code="FIC9", skp_client=1),
+             apl_bod0_sa_code="DSK9", skp_client=1),
         dict(skf_approval_process_head=2, apl_bod0_dtm=ts, apl_bod0_offer_type="BNPL", apl_bod0_channel="Icash",
              apl_f_bod0_approved=1, id_limit_bulk="b2", output_limit_type="L", skp_client=2),
         dict(skf_approval_process_head=3, apl_bod0_dtm=ts, apl_bod0_offer_type="CCX", apl_bod0_channel="MOB_APP",
@@ -288,9 +288,9 @@ def test_scoring_to_offer_guards(spark, data_root):
         ("o1", "ACL", "ORBP", None, "lim1"), ("o1s", "ACL", "PRE_SCORING", None, "lim1"),
         ("o2", "BNPL", "ORBP", "BNPL_PRODUCT_OFFER", "lim2"), ("o2a", "BNPL", "ORBP", "BNPL_ACCOUNT_OFFER", "lim2")],
         "ca_off_id string, ca_type string, ca_f_orbp string, ca_offer_type_code string, ca_lim_id string")
-    staff = spark.createDataFrame([(7, "FIC9")], "skp_employee long, code_employee string")
+    staff = spark.createDataFrame([(7, "DSK9")], "skp_employee long, code_employee string")
     out = {r.onl_bod0_key: r for r in crm.scoring_to_offer(sc, apps, offers, limits, staff).collect()}
-    assert (out[1].onl_offer_id, out[1].proc_bod0_channel, out[1].proc_f_onl_sa_consult) == ("o1", "DSA", "FIC")
+    assert (out[1].onl_offer_id, out[1].proc_bod0_channel, out[1].proc_f_onl_sa_consult) == ("o1", "DSA", "DSK")
     assert (out[2].onl_offer_id, out[2].proc_bod0_channel) == ("o2a", "Auto")
     assert (out[3].onl_offer_id, out[3].proc_bod0_channel, out[3].onl_bod0_f_base) == (None, "Mobile App", 1)
     assert len(out) == 3
@@ -333,12 +333,12 @@ def test_application_stages_rules(spark, data_root):
         dict(skp_credit_case=2, ca_off_id="o2", skf_approval_process_head=12, ca_start_dt=d(2024, 6, 1)),
         dict(skp_credit_case=2, ca_off_id="o3", skf_approval_process_head=13, ca_start_dt=d(2024, 7, 10)),  # past +100 days
     ])
-    staff = spark.createDataFrame([(7, "GRS001")], "skp_employee long, code_employee string")
+    staff = spark.createDataFrame([(7, "FTL001")], "skp_employee long, code_employee string")
     out = {r.key_skp_credit_case: r for r in crm.application_stages(apps, links, staff).collect()}
     assert set(out) == {1, 2}
     a, b = out[1], out[2]
     assert (a.apl_off_id, a.key_skf_head_bod0, a.proc_bod01_channel, a.proc_bod02_channel, a.proc_sign_channel,
-            a.mins_bod1_bod2, a.bod01_code_employee_consult) == ("o1", 10, "DSA", "Mobile App", "Without_SA", 2, "GRS001")
+            a.mins_bod1_bod2, a.bod01_code_employee_consult) == ("o1", 10, "DSA", "Mobile App", "Without_SA", 2, "FTL001")
     assert (b.apl_off_id, b.proc_bod01_channel, b.proc_sign_channel) == ("o2", "TLS", "With_SA")
 
 

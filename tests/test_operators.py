@@ -147,19 +147,19 @@ def test_agent_consult_uses_latest_visit_of_previous_24_hours(spark):
     sc = spark.createDataFrame([
         (1, T(2021, 6, 1, 10), "c1", "WEB", None),        # early: visit code decides
         (2, T(2021, 6, 1, 10), "c2", "WEB", None),        # early, visit 25 h before: no consult
-        (3, T(2021, 8, 1, 10), "c3", "GMA", "FIC123"),    # late: partner prefix
+        (3, T(2021, 8, 1, 10), "c3", "GMA", "DSK123"),    # late: partner prefix
         (4, T(2021, 8, 1, 10), "c4", "CAPP", "E77"),      # late: known employee
-        (5, T(2021, 8, 1, 10), "c5", "WEB", "osbuser"),   # late: system code
+        (5, T(2021, 8, 1, 10), "c5", "WEB", "SYSAUTO"),   # late: system code
         (6, T(2021, 8, 1, 10), "c6", "TLS", "E77"),       # not an online source
     ], "skf_approval_process_head long, apl_bod0_dtm timestamp_ntz, id_cuid string, apl_bod0_trigger_source string, apl_bod0_sa_code string")
-    staff = spark.createDataFrame([(10, "E77"), (11, "FIC123"), (12, "osbuser")], "skp_employee long, code_employee string")
+    staff = spark.createDataFrame([(10, "E77"), (11, "DSK123"), (12, "SYSAUTO")], "skp_employee long, code_employee string")
     visits = spark.createDataFrame([
-        (T(2021, 5, 31, 12), "c1", "VFS9"), (T(2021, 6, 1, 9), "c1", "S1"),
+        (T(2021, 5, 31, 12), "c1", "RNB9"), (T(2021, 6, 1, 9), "c1", "S1"),
         (T(2021, 5, 31, 9), "c2", "S2"),
     ], "visit_ts timestamp_ntz, id_cuid string, code_sa string")
     got = {r.skf_approval_process_head: (r.proc_f_onl_sa_consult, r.proc_onl_sa_code)
            for r in agent_consult(sc, staff, visits).collect()}
-    assert got == {1: ("SA", "S1"), 2: (None, None), 3: ("FIC", "FIC123"), 4: ("SA", "E77"), 5: (None, None)}
+    assert got == {1: ("SA", "S1"), 2: (None, None), 3: ("DSK", "DSK123"), 4: ("SA", "E77"), 5: (None, None)}
 
 
 def test_partitioned_merge_touches_only_batch_days(spark, tmp_path):
@@ -290,7 +290,7 @@ def test_lower_funnel_labels(spark):
                 None, "New", "c", 1, None, None, code)
     df = spark.createDataFrame([
         row("k1", "ACL", "Web", None, None),
-        row("k2", "CCX", "Web CC", None, "BNPL_Onboarding"),
+        row("k2", "CCX", "Web CC", None, "SYSWEB"),
         row("k3", "ACLX", "Mobile App", None, None),
         row("k4", "CLX", "GMA", None, None),
         row("k5", "CC_SC", "Auto", "GMA", None),
@@ -307,7 +307,7 @@ def test_lower_funnel_labels(spark):
         "k3": ("CAPP", "Cashloan", 1, None, d1),
         "k4": ("HAPP", "Cashloan", 1, d1, d1),
         "k5": ("HAPP", "Card", 1, d2, d1),
-        "k6": ("Others", "Home Paylater", 1, None, d1),
+        "k6": ("Others", "Pay Later", 1, None, d1),
         "k7": ("Others", "Cashloan", 0, None, d1),
         "k9": ("Others", None, 0, None, d2),
     }
