@@ -16,8 +16,7 @@ from funnelkit.functions.columns import (
     surrogate_key,
     ts_lit,
 )
-from funnelkit.functions.json_fields import flatten_json, json_scalar, json_scalars
+from funnelkit.functions.json_fields import flatten_json
 
-__all__ = ["day_of", "extract_click_id", "first_known", "flatten_json", "indicator", "json_scalar", "json_scalars",
-           "minutes_between", "null_if", "null_if_date", "null_if_empty", "parse_timestamp", "recode", "shift_hours",
-           "surrogate_key", "ts_lit"]
+__all__ = ["day_of", "extract_click_id", "first_known", "flatten_json", "indicator", "minutes_between", "null_if",
+           "null_if_date", "null_if_empty", "parse_timestamp", "recode", "shift_hours", "surrogate_key", "ts_lit"]

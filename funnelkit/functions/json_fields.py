@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Path = str | Sequence[str]
@@ -38,38 +38,24 @@ def _number_pattern(path: Path) -> str:
     return r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
 
 
-def _raw_number(raw: Column, path: Path) -> Column:
-    """Text of the number stored under the last step of ``path``, as written."""
-    return F.regexp_extract(raw, _number_pattern(path), 1)
+def _written(raw: str, value: str, path: Path) -> str:
+    """SQL of a number's text as written.
 
-
-def json_scalar(doc: Column, path: Path, raw: Column | None = None) -> Column:
-    """Read one scalar from a parsed document (``doc`` is a VARIANT column).
-
-    ``raw`` is the document text; when given, numbers keep their written form
-    (``1.50`` stays ``1.50``) instead of Spark's canonical rendering.
+    The key name can occur at several places of a document, so only a text
+    that has the parsed value counts; NULL if there is none.
     """
-    value = F.try_variant_get(doc, _variant_path(path), "variant")
-    kind = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
-    is_number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    if raw is not None:
-        written = F.nullif(_raw_number(raw, path), F.lit(""))
-        text = F.when(is_number, F.coalesce(written, text)).otherwise(text)
-    return (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-            .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(None).cast("string"))
-            .otherwise(F.nullif(text, F.lit(""))))
+    return (f"get(filter(regexp_extract_all({raw}, r'{_number_pattern(path)}', 1), "
+            f"x -> try_cast(x AS DOUBLE) = try_variant_get({value}, '$', 'double')), 0)")
 
 
 def _sql_text(v: str, path: Path) -> str:
     """SQL of one value's text under the module rules (``v`` names a VARIANT column)."""
-    pattern = _number_pattern(path)
     kind = f"schema_of_variant({v})"
     text = f"try_variant_get({v}, '$', 'string')"
     return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
             f"WHEN {kind} LIKE 'ARRAY%' OR {kind} LIKE 'OBJECT%' THEN NULL "
             f"WHEN {kind} LIKE 'DECIMAL%' OR {kind} IN ('DOUBLE', 'FLOAT') "
-            f"THEN nullif(coalesce(nullif(regexp_extract(_raw, r'{pattern}', 1), ''), {text}), '') "
+            f"THEN coalesce({_written('_raw', v, path)}, {text}) "
             f"ELSE nullif({text}, '') END")
 
 
@@ -87,9 +73,3 @@ def flatten_json(df: DataFrame, raw_col: str, fields: dict[str, Path], keep: Seq
     looked = parsed.selectExpr("_raw", *kept, *[
         f"try_variant_get(_doc, '{_variant_path(fields[n])}', 'variant') AS _v{i}" for i, n in enumerate(names)])
     return looked.selectExpr(*[f"{_sql_text(f'_v{i}', fields[n])} AS `{n}`" for i, n in enumerate(names)], *kept)
-
-
-def json_scalars(raw_text: Column, fields: dict[str, Path]) -> list[Column]:
-    """Columns for ``{output_name: path}`` read from JSON text, parsed once."""
-    doc = F.try_parse_json(raw_text)
-    return [json_scalar(doc, path, raw_text).alias(name) for name, path in fields.items()]

@@ -56,6 +56,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, jpath, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):

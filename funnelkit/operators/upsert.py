@@ -15,14 +15,15 @@ anti-join is a sort-merge join whose partitions spill as needed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators.ranking import top_per_group
-from funnelkit.operators.storage import VersionedTable
+from funnelkit.operators.storage import VersionedTable, folder_names
 
 
 def one_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
@@ -50,26 +51,30 @@ def pick_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-               keep: str = "batch", order_by: Sequence[Column] = ()) -> DataFrame:
+               keep: str = "batch", order_by: Sequence[Column] = (),
+               replace: Sequence[str] | None = None) -> DataFrame:
     """The merged rows of ``target`` and ``batch`` (a pure DataFrame transformation).
 
     ``keep='batch'`` lets a batch row replace the stored row of its key.  With
     ``keep='ordered'`` the row that comes first under ``order_by`` wins, whether
-    stored or new (e.g. the latest extraction).
+    stored or new (e.g. the latest extraction).  ``replace`` names fewer columns
+    than the key where a batch holds all current rows of, say, one user: every
+    stored row of that user gives way to them.
     """
     keys = list(keys)
     batch = batch.select(*target.columns) if target.columns else batch
     if keep == "ordered":
         return one_per_key(target.unionByName(batch), keys, order_by)
     batch = one_per_key(batch, keys, order_by)
-    cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(batch[k]) for k in keys])
-    untouched = target.join(batch.select(*keys), cond, "left_anti")
+    by = list(replace or keys)
+    cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(batch[k]) for k in by])
+    untouched = target.join(batch.select(*by), cond, "left_anti")
     return untouched.unionByName(batch)
 
 
 def merge_upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
                  keep: str = "batch", order_by: Sequence[Column] = (),
-                 partition_by: list[str] | None = None) -> DataFrame:
+                 partition_by: list[str] | None = None, replace: Sequence[str] | None = None) -> DataFrame:
     """Merge ``batch`` into ``table`` and publish the result as a new version.
 
     Returns the table's new content.  A failed run leaves the previous version
@@ -78,7 +83,7 @@ def merge_upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
     if not table.exists():
         merged = one_per_key(batch, keys, order_by)
     else:
-        merged = merge_rows(table.read(), batch, keys, keep=keep, order_by=order_by)
+        merged = merge_rows(table.read(), batch, keys, keep=keep, order_by=order_by, replace=replace)
     table.publish(merged, partition_by=partition_by)
     return table.read()
 
@@ -91,54 +96,65 @@ def full_refresh(table: VersionedTable, df: DataFrame,
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by a column that the merge key determines
-    (e.g. the event day of an event-time key), merged partition by partition.
-
-    A merge rewrites only the partitions the batch touches: their stored rows
-    are merged with the batch, staged under the shared work folder, then
-    swapped in with Spark's dynamic partition overwrite.  Untouched partitions
-    are never read or written.  Writes are rebalanced on the partition column so
-    each day gets files of the advisory size.  Because each partition's new content is a
-    function of its old content and the batch, a rerun after a failure at any
-    point gives the same table.
+    """A Parquet table kept by day, where the merge key determines the day
+    (e.g. the event day of an event-time key).
+
+    Every merge writes the days it touches into a folder of its own, and then
+    publishes a new list of days, each with the folder that holds its current
+    rows.  That list is a small versioned table, so readers see either all days
+    of a merge or none, and a merge stopped at any point leaves the table as it
+    was: folders that no list names are never read, and a rerun starts afresh.
+    Untouched days are neither read nor written.
     """
 
-    def __init__(self, spark, path: str, partition_col: str, staging_dir: str):
+    def __init__(self, spark: SparkSession, path: str, day_col: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_col = partition_col
-        self.staging_dir = staging_dir.rstrip("/")
-        self._merges = 0
+        self.day_col = day_col
+        self._days = VersionedTable(spark, f"{self.path}/days")
 
     def exists(self) -> bool:
-        from funnelkit.operators.storage import _fs
-        fs, jpath, jvm = _fs(self.spark, self.path)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"))
+        return self._days.exists()
+
+    def _current(self) -> dict[str, str]:
+        """Folder name of each day (``event_date=2024-03-01``) -> the write that holds its rows."""
+        return {r["day"]: r["write"] for r in self._days.read().collect()} if self.exists() else {}
+
+    def _load(self, days: dict[str, str]) -> DataFrame:
+        base = f"{self.path}/rows"
+        df = self.spark.read.option("basePath", base).parquet(*[f"{base}/write={w}/{d}" for d, w in sorted(days.items())])
+        return df.drop("write").withColumn(self.day_col, F.col(self.day_col).cast("date"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
-        p = self.partition_col
-        batch = one_per_key(batch, keys, order_by)
-        if not self.exists():
-            batch.hint("rebalance", p).write.mode("errorifexists").partitionBy(p).parquet(self.path)
-            return self.read()
-        # The touched partition values are a handful of days: a bounded list.
-        touched = [r[0] for r in batch.select(p).distinct().collect()]
-        known = [v for v in touched if v is not None]
-        where = F.col(p).isin(*known) if known else F.lit(False)
-        if len(known) < len(touched):
-            where = where | F.col(p).isNull()
-        stored = self.read().where(where)
-        batch = batch.select(*stored.columns)
-        merged = merge_rows(stored, batch, keys)
-        self._merges += 1
-        stage = f"{self.staging_dir}/merge-{self._merges:06d}"
-        # Rebalance on the partition column: adaptive execution sizes the files,
-        # splitting a heavy day and packing light ones, instead of one file per
-        # task and day.
-        merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(stage)
-        (self.spark.read.parquet(stage).select(*stored.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(p).parquet(self.path))
-        return self.read()
+        """All rows; a FileNotFoundError if no row was ever merged."""
+        days = self._current()
+        if not days:
+            raise FileNotFoundError(f"no rows in {self.path}")
+        return self._load(days)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` by day into a new folder and list the days it holds.
+
+        Rebalancing on the day lets adaptive execution size the files: a heavy
+        day is split and light ones are packed, instead of one file per task and day.
+        """
+        write = f"w-{uuid.uuid4().hex}"
+        folder = f"{self.path}/rows/write={write}"
+        rows.hint("rebalance", self.day_col).write.partitionBy(self.day_col).parquet(folder)
+        return {name: write for name in folder_names(self.spark, folder) if name.startswith(f"{self.day_col}=")}
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], unique: bool = False) -> None:
+        """Merge ``batch`` on ``keys``; ``unique`` says that it already has one row per key.
+
+        The batch is computed once.  Days that the table lacks take its rows as
+        written; only days that both sides hold are read again and joined.
+        """
+        current = self._current()
+        new = self._write(batch if unique else one_per_key(batch, keys))
+        both = {d: w for d, w in new.items() if d in current}
+        if both:
+            stored = self._load({d: current[d] for d in both})
+            new |= self._write(merge_rows(stored, self._load(both), keys))
+        if new:
+            days = sorted((current | new).items())
+            self._days.publish(self.spark.createDataFrame(days, "day string, write string").coalesce(1))

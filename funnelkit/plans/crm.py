@@ -206,7 +206,7 @@ def agent_consult(scorings: DataFrame, staff: DataFrame, visits: DataFrame | Non
     s = scorings.where((F.col("apl_bod0_dtm") >= ts_lit(rules.consult_start))
                        & F.col("apl_bod0_trigger_source").isin(*rules.online_trigger_sources))
     emp = staff.select(F.col("code_employee").alias("_emp_code"), F.col("skp_employee").alias("_emp_id"))
-    s = s.join(F.broadcast(emp), s["apl_bod0_sa_code"] == emp["_emp_code"], "left")
+    s = s.join(emp, s["apl_bod0_sa_code"] == emp["_emp_code"], "left")
     if visits is None:
         v = s.sparkSession.createDataFrame([], "visit_ts timestamp_ntz, id_cuid string, code_sa string")
     else:
@@ -361,8 +361,12 @@ def scoring_to_offer(scorings: DataFrame, applications: DataFrame, offers: DataF
                  .otherwise(F.lit(0)) == 1))
     b = left_join_spread(best, o, [("onl_limit_id", "_o_lim")], extra=oguard)
     trig = trigger_map(scorings, applications).select(
-        F.col("skf_approval_process_head").alias("_t_head"), "trigger_bod1_channel", "trigger_skp_credit_type")
-    b = b.join(trig, b["skf_approval_process_head"] == trig["_t_head"], "left")
+        F.col("skf_approval_process_head").alias("_t_head"), F.col("apl_bod0_trigger_source").alias("_t_source"),
+        F.col("apl_bod0_dtm").alias("_t_dtm"), "trigger_bod1_channel", "trigger_skp_credit_type")
+    # One request can be scored several times: each scoring has a trigger of its own.
+    b = b.join(trig, (b["skf_approval_process_head"] == trig["_t_head"])
+               & b["apl_bod0_trigger_source"].eqNullSafe(trig["_t_source"])
+               & b["apl_bod0_dtm"].eqNullSafe(trig["_t_dtm"]), "left")
     channel_label = recode("apl_bod0_channel", [
         ("TLS", "TLS"), ("SA", "SA"), ("MOB_APP", "Mobile App"), ("ACL_VIRTUAL", "ACL_VIRTUAL"), ("WEB", "Web"),
         ("WEB_TLS", "Web TLS"), ("WEB_CC", "Web CC"), ("Icash", "Auto")], default=F.col("apl_bod0_channel"))
@@ -433,7 +437,7 @@ def application_stages(applications: DataFrame, offer_links: DataFrame, staff: D
         F.col("skf_approval_process_head").alias("key_skf_head_bod0"))
     j = a.join(ln, a["skp_credit_case"] == ln["_l_case"], "left")
     emp = staff.select(F.col("skp_employee").alias("_e_id"), F.col("code_employee").alias("_e_code"))
-    j = j.join(F.broadcast(emp), j["apl_consult_skp_employee"] == emp["_e_id"], "left")
+    j = j.join(emp, j["apl_consult_skp_employee"] == emp["_e_id"], "left")
     partners = list(rules.partner_prefixes)
     ch1 = F.col("apl_bod01_channel")
     bod01 = (F.when((ch1 == "CLW_ONLINE") & F.substring("_e_code", 1, 3).isin(*partners), F.lit("DSA"))

@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``), one fresh folder per run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,21 +165,31 @@ def channel_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ------------------------------------------------------------ mobile feed
 
-def mobile_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flattened, de-duplicated event rows of the event feeds (not merged into a table)."""
-    return mobile.mobile_events(Tables(spark, tables_dir).af_events)
+def mobile_event_rows(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Flattened, de-duplicated event rows of the event feeds (not merged into a table).
+
+    ``columns`` limits them to the event key and the columns named.
+    """
+    return mobile.mobile_events(Tables(spark, tables_dir).af_events, columns)
+
+
+# What reports read of the events, beside their key.
+INSTALL_COLUMNS = ("af_prt", "campaign", "platform")
+LOGIN_COLUMNS = (*INSTALL_COLUMNS, "af_adset", "af_ad", "af_sub1")
+TOUCH_COLUMNS = ("af_adset", "campaign", "af_ad")
 
 
 def event_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The keyed event table, partitioned by event day, with its merge staging folder."""
-    return PartitionedTable(spark, f"{root}/events", mobile.EVENT_DAY, f"{root}/_staging")
+    """The keyed event table, kept by event day."""
+    return PartitionedTable(spark, f"{root}/events", mobile.EVENT_DAY)
 
 
 def mobile_events_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flatten all delivered feed rows and merge them into the keyed event table."""
     table = event_table(spark, work_dir or new_run_dir(spark, "mobile_events"))
     rows = mobile.with_event_day(mobile_event_rows(spark, tables_dir))
-    return table.merge(rows, list(mobile.EVENT_KEY)).select(*mobile.EVENT_COLUMNS)
+    table.merge(rows, mobile.EVENT_KEY, unique=True)
+    return table.read().select(*mobile.EVENT_COLUMNS)
 
 
 def land_mobile_feed_job(spark: SparkSession, tables_dir: str, feed: str = "installs",
@@ -196,16 +207,16 @@ def post_attribution_landing_job(spark: SparkSession, tables_dir: str, as_of: dt
 def mobile_feed_daily_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                               work_dir: str | None = None) -> DataFrame:
     """Land the last two complete days of each event feed, flatten them and
-    merge them into the keyed event table.  Each step publishes a complete
-    version, so rerunning after a stop leaves the same table."""
+    merge them into the keyed event table at once.  Each step publishes a
+    complete version, so rerunning after a stop leaves the same table."""
     from funnelkit.sources.landing import land_raw_feed
     root = work_dir or new_run_dir(spark, "mobile_feed_daily")
     af = Tables(spark, tables_dir).af_events
     events = event_table(spark, root)
-    for feed in mobile.EVENT_FEEDS:
-        raw = land_raw_feed(af, feed, as_of, VersionedTable(spark, f"{root}/raw_{feed}"))
-        rows = mobile.with_event_key(mobile.dedup_events(mobile.flatten_events(mobile.parse_feed_documents(raw, feed))))
-        events.merge(mobile.with_event_day(rows), list(mobile.EVENT_KEY))
+    landed = [mobile.parse_feed_documents(
+        land_raw_feed(af, feed, as_of, VersionedTable(spark, f"{root}/raw_{feed}")), feed) for feed in mobile.EVENT_FEEDS]
+    rows = mobile.with_event_key(mobile.dedup_events(mobile.flatten_events(reduce(DataFrame.unionByName, landed))))
+    events.merge(mobile.with_event_day(rows), mobile.EVENT_KEY, unique=True)
     return events.read().select(*mobile.EVENT_COLUMNS)
 
 
@@ -216,22 +227,22 @@ def feed_delivery_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_latest_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest install per device and install day, its source falling back to the agency."""
-    return mobile.device_latest_install(mobile_event_rows(spark, tables_dir))
+    return mobile.device_latest_install(mobile_event_rows(spark, tables_dir, INSTALL_COLUMNS))
 
 
 def install_login_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's installing devices per source that later logged in to the app."""
-    return mobile.install_login_rate(mobile_event_rows(spark, tables_dir))
+    return mobile.install_login_rate(mobile_event_rows(spark, tables_dir, INSTALL_COLUMNS))
 
 
 def top_campaigns_by_installs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten campaigns with most installing devices on each day."""
-    return mobile.top_campaigns_by_installs(mobile_event_rows(spark, tables_dir))
+    return mobile.top_campaigns_by_installs(mobile_event_rows(spark, tables_dir, ["campaign"]))
 
 
 def distinct_devices_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct installing devices per day and media source."""
-    return mobile.distinct_devices_approx(mobile_event_rows(spark, tables_dir))
+    return mobile.distinct_devices_approx(mobile_event_rows(spark, tables_dir, []))
 
 
 def first_app_login_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,25 +260,42 @@ def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     t = Tables(spark, tables_dir)
     # Only application-side spans are read, so the application stages stand in
     # for the whole funnel (every application row survives its full join).
-    return mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir),
+    return mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir, LOGIN_COLUMNS),
                                           _stages(spark, tables_dir, as_of))
 
 
 def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                                 table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
-    """First-login sources merged into their keyed table (key plus app user id)."""
+    """First-login sources merged into their keyed table (key plus app user id).
+
+    A user's recomputed rows replace all stored ones, so a touch that arrives
+    late takes the place of the fallback source instead of standing beside it.
+    """
     table = VersionedTable(spark, table_path or new_run_dir(spark, "first_login_attribution"))
     rows = first_login_rows(spark, tables_dir, as_of)
     if table.exists():
         # Later runs: first logins are ranked over all history above, and only
         # the recent ones are merged.
         rows = rows.where(F.col("login_date") >= F.lit((as_of - dt.timedelta(days=lookback_days)).date()))
-    return merge_upsert(table, rows, ["first_login_key", "sourceid"])
+    return merge_upsert(table, rows, ["first_login_key", "sourceid"], replace=["sourceid"])
+
 
+def install_attribution_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Install attribution rows before merging."""
+    return mobile.install_attribution(mobile_event_rows(spark, tables_dir, LOGIN_COLUMNS),
+                                      first_login_rows(spark, tables_dir, as_of))
 
-def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Source of each install, from the first login when the install's own is unknown or organic."""
-    return mobile.install_attribution(mobile_event_rows(spark, tables_dir), first_login_rows(spark, tables_dir, as_of))
+
+def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                            table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
+    """Source of each install, from the first login when the install's own is unknown
+    or organic, merged into a table with one row per device and install day.
+    Later runs merge the installs of the last ``lookback_days``."""
+    table = VersionedTable(spark, table_path or new_run_dir(spark, "install_attribution"))
+    rows = install_attribution_rows(spark, tables_dir, as_of)
+    if table.exists():
+        rows = rows.where(F.col("install_date") >= F.lit((as_of - dt.timedelta(days=lookback_days)).date()))
+    return merge_upsert(table, rows, ["install_date", "appsflyer_id"])
 
 
 # ---------------------------------------------------------------- touches
@@ -275,7 +303,7 @@ def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.date
 def touchpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marketing touches of the app-login, cash-loan landing and card landing feeds in one shape."""
     t = Tables(spark, tables_dir)
-    return touches.touchpoints(mobile_event_rows(spark, tables_dir), t.app_logins, t.web_leads)
+    return touches.touchpoints(mobile_event_rows(spark, tables_dir, TOUCH_COLUMNS), t.app_logins, t.web_leads)
 
 
 def touch_dedup_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +373,8 @@ def partner_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def affiliate_app_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The affiliate network's last app-login click per customer and day."""
-    return affiliate.affiliate_app_clicks(mobile_event_rows(spark, tables_dir), Tables(spark, tables_dir).app_logins)
+    return affiliate.affiliate_app_clicks(mobile_event_rows(spark, tables_dir, ["click_id"]),
+                                          Tables(spark, tables_dir).app_logins)
 
 
 def affiliate_leads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,9 +423,13 @@ def tiktok_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str
                         order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()]).drop(ads.EXTRACTED_AT)
 
 
-def google_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Google campaign hourly records (98 keys) flattened, latest extraction per campaign, day, hour and network."""
-    return ads.google_campaign_stats(Tables(spark, tables_dir).ad_raw).drop(ads.EXTRACTED_AT)
+def google_campaigns_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Google campaign hourly records (98 keys) merged into a table keyed by campaign, day, hour and
+    network; the latest extraction wins."""
+    table = VersionedTable(spark, table_path or new_run_dir(spark, "google_campaigns"))
+    rows = ads.google_campaign_records(Tables(spark, tables_dir).ad_raw)
+    return merge_upsert(table, rows, list(ads.GOOGLE_CAMPAIGN_KEY), keep="ordered",
+                        order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()]).drop(ads.EXTRACTED_AT)
 
 
 def ad_spend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,15 +452,9 @@ def facebook_refresh_window_job(spark: SparkSession, tables_dir: str, start: dt.
                                 end: dt.date = dt.date(2024, 3, 31), table_path: str | None = None) -> DataFrame:
     """Refresh a date window of the Facebook table: re-read the window widened
     by seven days and merge restated rows; keys outside it are untouched.
-
-    Without ``table_path`` the keyed table is first loaded in full (a fresh
-    deployment), then refreshed.
-    """
+    Without ``table_path`` the table starts empty."""
     raw = Tables(spark, tables_dir).ad_raw
-    if table_path is None:
-        table_path = new_run_dir(spark, "facebook_ad_insights")
-        facebook_ad_insights_job(spark, tables_dir, table_path)
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path or new_run_dir(spark, "facebook_ad_insights"))
     window = ads.in_date_window(ads.facebook_records(raw), "date_start", start, end)
     merged = merge_upsert(table, window, list(ads.FACEBOOK_KEY), keep="ordered",
                           order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()])
@@ -487,7 +514,7 @@ def lead_stream_landing_job(spark: SparkSession, tables_dir: str, work_dir: str
 def device_user_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identity clusters of devices, app user ids and customers linked by events and logins."""
     from funnelkit.plans.analytics import device_user_components
-    return device_user_components(mobile_event_rows(spark, tables_dir), Tables(spark, tables_dir).app_logins)
+    return device_user_components(mobile_event_rows(spark, tables_dir, []), Tables(spark, tables_dir).app_logins)
 
 
 def stage_duration_quantiles_approx_job(spark: SparkSession, tables_dir: str,
@@ -508,35 +535,39 @@ def install_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- gate, runs
 
-GATE_OBJECT = "scoring_package"
+SCORING_PACKAGE = "scoring_package"
 
 
-def derived_change_log(t: Tables) -> DataFrame:
-    """A change log of the CRM sources built from their own update times: one
-    row per table with its latest change (used when no catalog change log is given)."""
-    parts = [(n, c) for n, c in (("scorings", "dtime_updated"), ("applications", "dtime_updated"),
-                                 ("offers", "dtime_updated"), ("offer_links", "dtime_updated"),
-                                 ("credit_limits", "dtime_modified"))]
-    frames = [getattr(t, n).agg(F.max(c).alias("last_ddl_time")).select(
-        F.lit("crm").alias("owner"), F.lit(n).alias("object_name"), F.lit("TABLE").alias("object_type"),
-        F.lit("VALID").alias("status"), "last_ddl_time") for n, c in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def scoring_package_changes(scorings: DataFrame) -> DataFrame:
+    """A change log of the scoring package, read from what the package writes.
+
+    A release shows as a product or limit code that no scoring had before, so
+    the log has one row per code, dated by its first scoring.  New and updated
+    scorings with known codes are everyday data, not changes.
+    """
+    codes = scorings.select("dtime_apl_bod0", F.explode(F.array(
+        F.concat(F.lit("product "), "text_apl_bod0_offer_type"),
+        F.concat(F.lit("limit "), "text_output_limit_type"))).alias("change")).where(F.col("change").isNotNull())
+    return codes.groupBy("change").agg(F.min("dtime_apl_bod0").alias("last_ddl_time")).select(
+        F.lit("crm").alias("owner"), F.lit(SCORING_PACKAGE).alias("object_name"), F.lit("VALID").alias("status"),
+        "last_ddl_time", "change")
 
 
 def change_gate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                    change_log_path: str | None = None, object_name: str = "scorings") -> DataFrame:
-    """``exit_code`` 1 when the watched upstream object changed in the last five days."""
-    t = Tables(spark, tables_dir)
-    log = spark.read.parquet(change_log_path) if change_log_path else derived_change_log(t)
+                    change_log_path: str | None = None, object_name: str = SCORING_PACKAGE) -> DataFrame:
+    """``exit_code`` 1 when the watched upstream object changed in the last five days.
+
+    ``change_log_path`` names a catalog's change log (``owner``, ``object_name``,
+    ``status``, ``last_ddl_time``); without one the scoring package's is derived.
+    """
+    log = (spark.read.parquet(change_log_path) if change_log_path
+           else scoring_package_changes(Tables(spark, tables_dir).scorings))
     return quality.change_gate(log, as_of, days=5, name=object_name)
 
 
 def funnel_build_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                          table_path: str | None = None, change_log_path: str | None = None,
-                         gate_object: str = GATE_OBJECT) -> DataFrame:
+                         gate_object: str = SCORING_PACKAGE) -> DataFrame:
     """The five-hourly funnel job: check the change gate, then build the cleaned
     inputs and merge the acquisition funnel.  A closed gate (exit code 1)
     stops the run before anything is written."""

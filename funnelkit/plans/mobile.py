@@ -112,10 +112,16 @@ def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DAY, day_of("event_time"))
 
 
-def mobile_events(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
-    """Flattened, de-duplicated, keyed events of the installs, in-app and retargeting feeds."""
-    rows = af_events.where(F.col("feed").isin(*EVENT_FEEDS))
-    return with_event_key(dedup_events(flatten_events(rows, rules)))
+def mobile_events(af_events: DataFrame, columns=None, rules: BusinessRules = RULES) -> DataFrame:
+    """Flattened, de-duplicated, keyed events of the installs, in-app and retargeting feeds.
+
+    ``columns`` names what a report reads beside the key, so that the scan and
+    the shuffle leave the other columns (long URLs above all) out.
+    """
+    rows = flatten_events(af_events.where(F.col("feed").isin(*EVENT_FEEDS)), rules)
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys([*EVENT_KEY, *columns]))
+    return with_event_key(dedup_events(rows))
 
 
 # --------------------------------------------------------------- delivery
@@ -265,7 +271,7 @@ def first_login_attribution(app_logins: DataFrame, events: DataFrame, funnel: Da
     fallback = (F.when(F.col("proc_bod01_channel") == "SA", F.lit("POS"))
                 .when(F.col("proc_bod01_channel") == "TLS", F.lit("TLS"))
                 .when(F.col("proc_bod01_channel").isNull(), F.lit("ASO")))
-    source = F.when(F.col("_t_source").isNull() | (F.col("_t_source") == "organic"), fallback).otherwise(F.col("_t_source"))
+    source = F.coalesce(F.col("_t_source"), fallback)
     out = j.select(
         "login_date", "platform", "customer_type", "contract_status", source.alias("media_source"),
         "campaign", "af_adset", "af_ad", "af_sub1", indicator(F.col("_last_capp").isNotNull()).alias("capp_to_gma"),
@@ -277,10 +283,13 @@ def install_attribution(events: DataFrame, first_logins: DataFrame) -> DataFrame
     """Source of each install, taken from the first login when the install's own
     source is unknown or organic, and whether the device logged in.
 
-    One row per device and install day (its newest install record).
+    One row per device and install day (its newest install record).  Of several
+    users who first logged in on one device, the earliest speaks for it.
     """
     inst = device_latest_install(events)
-    fl = first_logins.where(F.col("appsflyer_id").isNotNull()).select(
+    device_logins = top_per_group(first_logins.where(F.col("appsflyer_id").isNotNull()), ["appsflyer_id"],
+                                  [F.col("login_date").asc_nulls_last()])
+    fl = device_logins.select(
         F.col("appsflyer_id").alias("_f_device"), F.col("media_source").alias("_f_source"),
         F.col("campaign").alias("_f_campaign"), "customer_type", "contract_status", "capp_to_gma", "cuid")
     j = inst.join(fl, inst["appsflyer_id"] == fl["_f_device"], "left")

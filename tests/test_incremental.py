@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators.storage import VersionedTable
@@ -27,9 +30,28 @@ def test_funnel_keys_are_never_duplicated_by_merge(spark, data_root, tmp_path):
     jobs.acquisition_funnel_job(spark, sf, table_path=path)
     out = jobs.acquisition_funnel_job(spark, sf, table_path=path)
     full = jobs.build_funnel(spark, sf)
-    # Incremental runs only add or replace keys; every key of the full build is present.
-    assert set(r[0] for r in out.select(funnel.FUNNEL_KEY).collect()) == \
-        set(r[0] for r in full.select(funnel.FUNNEL_KEY).collect())
+    # Incremental runs only add or replace keys: every key of the full build is present, once.
+    assert sorted(r[0] for r in out.select(funnel.FUNNEL_KEY).collect()) == \
+        sorted(set(r[0] for r in full.select(funnel.FUNNEL_KEY).collect()))
+
+
+def test_one_row_per_install(spark, data_root, tmp_path):
+    sf, path = f"{data_root}/sf0.01", str(tmp_path / "installs")
+    first = _rows(jobs.install_attribution_job(spark, sf, table_path=path))
+    keys = [(r.install_date, r.appsflyer_id) for r in jobs.device_latest_install_job(spark, sf).collect()]
+    assert sorted((r[0], r[1]) for r in first) == sorted(keys)
+    assert _rows(jobs.install_attribution_job(spark, sf, table_path=path)) == first
+
+
+def test_recent_change_stops_the_funnel_build_before_any_write(spark, data_root, tmp_path):
+    schema = "owner string, object_name string, status string, last_ddl_time timestamp_ntz"
+    for name, day in (("old", dt.datetime(2024, 3, 1)), ("recent", dt.datetime(2024, 3, 30))):
+        spark.createDataFrame([("crm", "scoring_package", "VALID", day)], schema).write.parquet(str(tmp_path / name))
+    sf, table = f"{data_root}/sf0.001", tmp_path / "funnel"
+    with pytest.raises(RuntimeError, match="change gate closed"):
+        jobs.funnel_build_run_job(spark, sf, table_path=str(table), change_log_path=str(tmp_path / "recent"))
+    assert not table.exists()
+    assert jobs.funnel_build_run_job(spark, sf, table_path=str(table), change_log_path=str(tmp_path / "old")).count() > 0
 
 
 def test_first_login_rerun_changes_nothing(spark, data_root, tmp_path):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import extract_click_id, minutes_between, surrogate_key
-from funnelkit.functions.json_fields import json_scalars
+from funnelkit.functions.json_fields import flatten_json
 from funnelkit.operators.graph import connected_components
 from funnelkit.operators.quality import accepted_values, change_gate, key_check, source_freshness
 from funnelkit.operators.ranking import latest_per_key
@@ -40,24 +41,29 @@ def test_surrogate_key_is_null_safe_and_unambiguous(spark):
     assert len(set(keys)) == len(rows)
 
 
-def test_json_scalars_rules(spark):
+def test_flatten_json_rules(spark):
     # Made-up documents for the test: a string, a written decimal, a list, an object,
     # a JSON null, a missing key, an empty string and a truncated document.
     docs = ['{"a": "t", "b": 1.50, "c": [1], "d": {"x": 1}, "e": null, "f": "", "g": true, "h": 12}',
             '{"a": "broken', None]
     df = spark.createDataFrame([(d,) for d in docs], "j string")
     fields = {k: k for k in "abcdefgh"} | {"z": "z"}
-    rows = df.select(*json_scalars(F.col("j"), fields)).collect()
+    rows = flatten_json(df, "j", fields).collect()
     assert tuple(rows[0]) == ("t", "1.50", None, None, None, None, "true", "12", None)
     assert all(v is None for v in rows[1]) and all(v is None for v in rows[2])
 
 
 def test_dotted_and_nested_paths(spark):
     df = spark.createDataFrame([('{"segments.date": "2024-01-01", "metrics": {"spend": 3}}',)], "j string")
-    r = df.select(*json_scalars(F.col("j"), {"d": "segments.date", "s": ("metrics", "spend"), "n": "segments"})).first()
+    r = flatten_json(df, "j", {"d": "segments.date", "s": ("metrics", "spend"), "n": "segments"}).first()
     assert tuple(r) == ("2024-01-01", "3", None)
 
 
+def test_decimal_of_a_key_name_used_twice(spark):
+    df = spark.createDataFrame([('{"x": {"spend": 1.50}, "spend": 2.50}',)], "j string")
+    assert tuple(flatten_json(df, "j", {"outer": "spend", "inner": ("x", "spend")}).first()) == ("2.50", "1.50")
+
+
 def test_top_per_group_null_order(spark):
     rows = [(1, None), (1, T(2024, 1, 2)), (2, T(2024, 1, 1)), (2, T(2024, 1, 3))]
     df = spark.createDataFrame(rows, "k int, t timestamp_ntz")
@@ -162,20 +168,75 @@ def test_agent_consult_uses_latest_visit_of_previous_24_hours(spark):
     assert got == {1: ("SA", "S1"), 2: (None, None), 3: ("DSK", "DSK123"), 4: ("SA", "E77"), 5: (None, None)}
 
 
+DAY_SCHEMA = "k string, d date, v string"
+D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+
+
+def _kvs(df):
+    return sorted(((r.k, r.d, r.v) for r in df.collect()), key=str)
+
+
 def test_partitioned_merge_touches_only_batch_days(spark, tmp_path):
     from funnelkit.operators.upsert import PartitionedTable
-    t = PartitionedTable(spark, str(tmp_path / "t"), "d", str(tmp_path / "stage"))
-    schema = "k string, d date, v string"
-    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
-    t.merge(spark.createDataFrame([("a", d1, "1"), ("b", d2, "1"), ("n", None, "1")], schema), ["k", "d"])
-    before_d1 = sorted(p.name for p in (tmp_path / "t" / "d=2024-01-01").iterdir())
-    batch = spark.createDataFrame([("b", d2, "2"), ("c", d3, "1"), ("n", None, "2")], schema)
+    t = PartitionedTable(spark, str(tmp_path / "t"), "d")
+    t.merge(spark.createDataFrame([("a", D1, "1"), ("b", D2, "1"), ("e", D2, "1"), ("n", None, "1")], DAY_SCHEMA), ["k", "d"])
+    before_d1 = t.read().where(F.col("d") == D1).inputFiles()
+    batch = spark.createDataFrame([("b", D2, "2"), ("c", D3, "1"), ("n", None, "2")], DAY_SCHEMA)
     t.merge(batch, ["k", "d"])
-    again = t.merge(batch, ["k", "d"])
-    got = sorted(((r.k, r.d, r.v) for r in again.collect()), key=str)
-    assert got == sorted([("a", d1, "1"), ("b", d2, "2"), ("c", d3, "1"), ("n", None, "2")], key=str)
+    t.merge(batch, ["k", "d"])
+    t.merge(batch.limit(0), ["k", "d"])
+    assert _kvs(t.read()) == sorted([("a", D1, "1"), ("b", D2, "2"), ("c", D3, "1"), ("e", D2, "1"), ("n", None, "2")], key=str)
     # the untouched day keeps its original files
-    assert sorted(p.name for p in (tmp_path / "t" / "d=2024-01-01").iterdir()) == before_d1
+    d1_files = [f for f in t.read().inputFiles() if "d=2024-01-01" in f]
+    assert d1_files and set(d1_files) <= set(before_d1)
+
+
+@pytest.mark.parametrize("stop_at", ["first write", "merged write", "switch"])
+def test_partitioned_merge_stopped_anywhere_can_rerun(spark, tmp_path, monkeypatch, stop_at):
+    from funnelkit.operators.upsert import PartitionedTable
+    t = PartitionedTable(spark, str(tmp_path / "t"), "d")
+    batch = spark.createDataFrame([("a", D1, "2"), ("c", D3, "1")], DAY_SCHEMA)
+    before = []
+    if stop_at != "first write":
+        t.merge(spark.createDataFrame([("a", D1, "1"), ("b", D2, "1")], DAY_SCHEMA), ["k", "d"])
+        before = _kvs(t.read())
+    write, calls = t._write, []
+
+    def stopped_write(rows):
+        calls.append(write(rows))
+        if len(calls) == (1 if stop_at == "first write" else 2):
+            raise RuntimeError("stopped")
+        return calls[-1]
+
+    def stopped_switch(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(*((t._days, "publish", stopped_switch) if stop_at == "switch" else (t, "_write", stopped_write)))
+        with pytest.raises(RuntimeError, match="stopped"):
+            t.merge(batch, ["k", "d"])
+    # readers see the table as it was, and a rerun completes it
+    assert (_kvs(t.read()) if t.exists() else []) == before
+    t.merge(batch, ["k", "d"])
+    assert _kvs(t.read()) == sorted([("a", D1, "2"), ("c", D3, "1")] + [r for r in before if r[0] == "b"], key=str)
+
+
+def test_merge_replaces_all_rows_of_a_user(spark):
+    schema = "user string, source string"
+    stored = spark.createDataFrame([("u1", "ASO"), ("u2", "POS"), ("u2", "TLS")], schema)
+    batch = spark.createDataFrame([("u1", "paid")], schema)
+    got = merge_rows(stored, batch, ["user", "source"], replace=["user"])
+    assert sorted(map(tuple, got.collect())) == [("u1", "paid"), ("u2", "POS"), ("u2", "TLS")]
+
+
+def test_new_scoring_codes_are_changes_and_new_rows_are_not(spark):
+    from funnelkit.plans.jobs import scoring_package_changes
+    schema = "dtime_apl_bod0 timestamp_ntz, text_apl_bod0_offer_type string, text_output_limit_type string"
+    known = [(T(2024, 1, 5, 8), "CL", "CD"), (T(2024, 3, 31, 8), "CL", "CD"), (T(2024, 3, 31, 9), None, None)]
+    released = [*known, (T(2024, 3, 30, 8), "NEW", "CD")]
+    got = [change_gate(scoring_package_changes(spark.createDataFrame(rows, schema)), T(2024, 4, 1, 0),
+                       name="scoring_package").first()["exit_code"] for rows in (known, released)]
+    assert got == [0, 1]
 
 
 def test_left_join_spread_keeps_every_left_row(spark):
@@ -262,8 +323,9 @@ def test_install_attribution_rules(spark):
         ("d1", "install", T(2024, 3, 7, 8), T(2024, 3, 7, 8), "src7", None, "c7", "android"),     # reinstall
     ], schema)
     first = spark.createDataFrame([
-        ("d1", "login_src", "login_camp", "new", "none", 1, "c1"),
-    ], "appsflyer_id string, media_source string, campaign string, customer_type string, contract_status string, "
+        ("d1", dt.date(2024, 3, 2), "login_src", "login_camp", "new", "none", 1, "c1"),
+        ("d1", dt.date(2024, 3, 5), "later_src", "later_camp", "new", "none", 0, "c2"),           # second user, later
+    ], "appsflyer_id string, login_date date, media_source string, campaign string, customer_type string, contract_status string, "
        "capp_to_gma int, cuid string")
     got = sorted(((r.appsflyer_id, r.install_date, r.media_source, r.campaign, r.has_logged_in)
                   for r in install_attribution(events, first).collect()), key=str)

@@ -49,3 +49,9 @@ def test_feed_partitions_filter_reaches_the_scan(spark, data_root):
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.channel_accepted_values_job(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<text_apl_bod0_channel:string>" in plan
+
+
+@pytest.mark.parametrize("rows", ["install_attribution_rows", "first_login_rows", "touchpoints_job", "top_campaigns_by_installs_job"])
+def test_event_reports_leave_long_urls_unread(spark, data_root, rows):
+    plan = _plan(getattr(jobs, rows)(spark, f"{data_root}/sf0.001"))
+    assert "original_url" not in plan and not [b for b in BANNED if b in plan]
