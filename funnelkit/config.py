@@ -77,6 +77,13 @@ class BusinessRules:
         ("tiktokglobal_int", "tiktok"),
         ("bytedanceglobal_int", "tiktok"),
     )
+    # The upstream package whose changes stop the funnel build, as its database's change log names it.
+    gate_owner: str = "CRM_CORE"
+    gate_object: str = "SCORING_PACKAGE"
+    gate_object_type: str = "PACKAGE"
+    # First run of the five-hourly funnel schedule.
+    funnel_schedule_start: dt.datetime = dt.datetime(2023, 10, 8)
+    funnel_schedule_hours: int = 5
     extra: dict = field(default_factory=dict)
 
 

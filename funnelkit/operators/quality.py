@@ -7,7 +7,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import ts_lit
@@ -47,20 +47,47 @@ def key_check(df: DataFrame, key: str) -> DataFrame:
     return dup.unionByName(nul)
 
 
-def change_gate(changes: DataFrame, as_of: dt.datetime, days: int = 5, owner: str | None = None,
-                name: str | None = None, valid_only: bool = True) -> DataFrame:
-    """``exit_code`` 1 if a watched object changed since local midnight ``days`` ago, else 0.
+def watched_changes(changes: DataFrame, owner: str | None = None, name: str | None = None,
+                    object_type: str | None = None, valid_only: bool = True) -> DataFrame:
+    """Times (``last_ddl_time``) at which a watched object changed, each once.
 
-    ``changes`` is a change log with ``owner``, ``object_name``, ``status`` and
-    ``last_ddl_time``.  One row, always (0 on empty input).
+    ``changes`` is a change log with ``owner``, ``object_name``, ``object_type``,
+    ``status`` and ``last_ddl_time``.  Names compare exactly; NULL never matches.
+    """
+    wanted = {"owner": owner, "object_name": name, "object_type": object_type, "status": "VALID" if valid_only else None}
+    for column, value in wanted.items():
+        if value is not None:
+            changes = changes.where(F.col(column) == value)
+    return changes.select("last_ddl_time").distinct()
+
+
+def change_gate(changes: DataFrame, as_of: dt.datetime, days: int = 5, **watched) -> DataFrame:
+    """``exit_code`` 1 if a watched object changed between midnight ``days`` ago and ``as_of``, else 0.
+
+    ``watched`` is what ``watched_changes`` takes.  One row, always (0 on empty input).
     """
     since = ts_lit(dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time()))
-    cond = F.col("last_ddl_time") >= since
-    if owner is not None:
-        cond = cond & (F.col("owner") == owner)
-    if name is not None:
-        cond = cond & (F.col("object_name") == name)
-    if valid_only:
-        cond = cond & (F.col("status") == "VALID")
-    return changes.agg((F.count_if(cond) > 0).cast("int").alias("exit_code"),
-                       F.count_if(cond).alias("n_changed"))
+    recent = watched_changes(changes, **watched).where(F.col("last_ddl_time").between(since, ts_lit(as_of)))
+    n = F.count("last_ddl_time")
+    return recent.agg((n > 0).cast("int").alias("exit_code"), n.alias("n_changed"))
+
+
+def gate_history(changes: DataFrame, start: dt.datetime, end: dt.datetime, every_hours: int, days: int = 5,
+                 **watched) -> DataFrame:
+    """What the change gate did to each scheduled run from ``start`` to ``end``.
+
+    A run with ``exit_code`` 1 builds nothing, so the table it would have built
+    is still that of ``table_as_of``, the latest run that passed (NULL if none).
+    """
+    schedule = F.sequence(ts_lit(start), ts_lit(end), F.make_dt_interval(F.lit(0), F.lit(every_hours)))
+    runs = changes.sparkSession.range(1).select(F.explode(schedule).alias("run_at"))
+    # A change can stop the runs of its own day and of the next ``days``: equal days join, not ranges.
+    day = F.to_date("last_ddl_time")
+    log = watched_changes(changes, **watched).select(
+        "last_ddl_time", F.explode(F.sequence(day, F.date_add(day, days))).alias("_day"))
+    hits = runs.join(log, (F.to_date("run_at") == F.col("_day")) & (F.col("last_ddl_time") <= F.col("run_at")), "left")
+    judged = hits.groupBy("run_at").agg(F.count("last_ddl_time").alias("n_changes"), F.max("last_ddl_time").alias("last_change"))
+    judged = judged.withColumn("exit_code", (F.col("n_changes") > 0).cast("int"))
+    # The window holds the schedule's runs, whatever the log's length.
+    passed = F.max(F.when(F.col("exit_code") == 0, F.col("run_at"))).over(Window.orderBy("run_at"))
+    return judged.select("run_at", "exit_code", "n_changes", "last_change", passed.alias("table_as_of"))

@@ -20,12 +20,19 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def top_per_group(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> DataFrame:
+def least_first(*columns: str) -> Column:
+    """Sorts rows by these columns one after the other, least value first and NULL last."""
+    return F.struct(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))]).asc()
+
+
+def top_per_group(df: DataFrame, keys: Sequence, order: Sequence[Column], ties: Sequence[str] = ()) -> DataFrame:
     """Keep the first row of each ``keys`` group under ``order``.
 
-    Ties that ``order`` leaves open are broken by the remaining columns so the
-    pick is deterministic for a given input.
+    Of rows that ``order`` leaves level, the one with the least values in the
+    columns ``ties`` is kept (NULL last).  What is open even then is settled by
+    all columns, so the pick is deterministic for a given input.
     """
+    order = [*order, least_first(*ties)] if ties else order
     # One struct of all columns sorts like the columns one by one, at a fraction of the generated code.
     w = Window.partitionBy(*_cols(keys)).orderBy(*order, F.struct(*df.columns).asc())
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)

@@ -156,5 +156,11 @@ class PartitionedTable:
             stored = self._load({d: current[d] for d in both})
             new |= self._write(merge_rows(stored, self._load(both), keys))
         if new:
-            days = sorted((current | new).items())
-            self._days.publish(self.spark.createDataFrame(days, "day string, write string").coalesce(1))
+            self._publish(current | new)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the table's whole content; until all are written the old rows stay current."""
+        self._publish(self._write(rows))
+
+    def _publish(self, days: dict[str, str]) -> None:
+        self._days.publish(self.spark.createDataFrame(sorted(days.items()), "day string, write string").coalesce(1))

@@ -38,7 +38,7 @@ def clean_applications(applications: DataFrame, as_of: dt.datetime = DEFAULT_AS_
                        rules: BusinessRules = RULES, extra: bool = False) -> DataFrame:
     """Recent applications with sentinels nulled, robot channels and stage flags repaired.
 
-    ``extra`` keeps the salesroom and pay-later contract fields used downstream.
+    ``extra`` keeps the salesroom and the time of the update, used downstream.
     """
     a = rolling_filter(applications, "dtime_updated", as_of, rules.crm_horizon_days)
     robot = F.lit(rules.app_robot_employee)
@@ -77,7 +77,7 @@ def clean_applications(applications: DataFrame, as_of: dt.datetime = DEFAULT_AS_
         F.col("nflag_apl_f_bod2_approve").alias("apl_f_bod2_approve"),
     ]
     if extra:
-        cols += [F.col("skp_salesroom_appl_created")]
+        cols += [F.col("skp_salesroom_appl_created"), F.col("dtime_updated")]
     return a.select(*cols)
 
 
@@ -332,17 +332,19 @@ def scoring_to_offer(scorings: DataFrame, applications: DataFrame, offers: DataF
                      visits: DataFrame | None = None) -> DataFrame:
     """Best scoring per request and product with its agent, limit, resulting offer and trigger.
 
-    Inputs are the cleaned tables.  The ranking runs before the offer and
-    trigger joins, which may fan out, as the funnel defines.  18 columns.
+    Inputs are the cleaned tables.  The ranking runs first, so limits, offers and
+    triggers are looked up for the best scorings only.  Of several limits, and of
+    several offers for a limit, the smallest id counts.  18 columns.
     """
     consult = agent_consult(scorings, staff, visits, rules).select(
         F.col("skf_approval_process_head").alias("_c_head"), "proc_f_onl_sa_consult", "proc_onl_sa_code")
-    ranked = rank_scorings(scorings, applications, rules)
-    limits = rolling_filter(credit_limits, "dtime_modified", as_of, rules.offer_horizon_days).select(
-        F.col("id_limit_bulk").alias("_l_bulk"), F.col("code_type_limit").alias("_l_type"),
-        F.col("code_sub_type_limit").alias("_l_sub"), F.col("id_source").alias("onl_limit_id"))
-    r = left_join_spread(ranked, limits, [("id_limit_bulk", "_l_bulk"), ("output_limit_type", "_l_type")],
-                         extra=(ranked["apl_f_bod0_approved"] == 1) & limits["_l_sub"].isin("ONLINE", "MASTER"))
+    best = best_scoring_rows(rank_scorings(scorings, applications, rules))
+    limits = (rolling_filter(credit_limits, "dtime_modified", as_of, rules.offer_horizon_days)
+              .where(F.col("code_sub_type_limit").isin("ONLINE", "MASTER"))
+              .groupBy(F.col("id_limit_bulk").alias("_l_bulk"), F.col("code_type_limit").alias("_l_type"))
+              .agg(F.min("id_source").alias("onl_limit_id")))
+    r = left_join_spread(best, limits, [("id_limit_bulk", "_l_bulk"), ("output_limit_type", "_l_type")],
+                         extra=best["apl_f_bod0_approved"] == 1)
     # The consult applies to scorings from the online start date only.
     ccond = (r["skf_approval_process_head"] == consult["_c_head"]) & (r["apl_bod0_dtm"] >= ts_lit(rules.consult_start))
     r = r.join(consult, ccond, "left")
@@ -350,16 +352,11 @@ def scoring_to_offer(scorings: DataFrame, applications: DataFrame, offers: DataF
     channel = F.when((F.col("apl_bod0_channel") == "WEB") & F.substring("proc_onl_sa_code", 1, 3).isin(*partners),
                      F.lit("DSA")).otherwise(F.col("apl_bod0_channel"))
     r = r.withColumn("apl_bod0_channel", channel)
-    best = best_scoring_rows(r)
-    # Resulting offer of the limit.
-    o = offers.select(F.col("ca_lim_id").alias("_o_lim"), F.col("ca_off_id").alias("onl_offer_id"),
-                      F.col("ca_f_orbp").alias("_o_flag"), F.col("ca_type").alias("_o_type"),
-                      F.col("ca_offer_type_code").alias("_o_code"))
-    oguard = (~o["_o_flag"].like("%SCORING%")
-              & (F.when(o["_o_type"] != "BNPL", F.lit(1))
-                 .when((o["_o_type"] == "BNPL") & (o["_o_code"] == "BNPL_ACCOUNT_OFFER"), F.lit(1))
-                 .otherwise(F.lit(0)) == 1))
-    b = left_join_spread(best, o, [("onl_limit_id", "_o_lim")], extra=oguard)
+    # Resulting offer of the limit; a NULL flag or type fails the filter.
+    o = (offers.where(~F.col("ca_f_orbp").like("%SCORING%")
+                      & ((F.col("ca_type") != "BNPL") | ((F.col("ca_type") == "BNPL") & (F.col("ca_offer_type_code") == "BNPL_ACCOUNT_OFFER"))))
+         .groupBy(F.col("ca_lim_id").alias("_o_lim")).agg(F.min("ca_off_id").alias("onl_offer_id")))
+    b = left_join_spread(r, o, [("onl_limit_id", "_o_lim")])
     trig = trigger_map(scorings, applications).select(
         F.col("skf_approval_process_head").alias("_t_head"), F.col("apl_bod0_trigger_source").alias("_t_source"),
         F.col("apl_bod0_dtm").alias("_t_dtm"), "trigger_bod1_channel", "trigger_skp_credit_type")
@@ -420,6 +417,14 @@ def application_scoring_link(applications: DataFrame, offer_links: DataFrame, as
     return j.select("skp_credit_case", "skp_client", "skf_approval_process_head", "ca_off_id", "apl_bod0_dtm")
 
 
+def sales_spans(applications: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
+    """Days from stage 1 to signing of each application sold by a shop agent (``SA``) or by phone (``TLS``)."""
+    channel = recode("apl_bod01_channel", [("SA", "SA"), ("TLS", "TLS"), ("TLS_ACL", "TLS"), ("TLS_BT", "TLS")])
+    return _stage_applications(applications, rules).select(
+        F.col("id_cuid").alias("key_id_cuid"), day_of("apl_bod01_dtm").alias("date_bod01"),
+        day_of("apl_sign_dtm").alias("date_sign"), channel.alias("proc_bod01_channel"))
+
+
 def stage_duration_minutes(applications: DataFrame) -> DataFrame:
     return applications.select(
         "skp_credit_case", "apl_bod01_bod02_dtm", "apl_bod02_dtm",
@@ -429,9 +434,9 @@ def stage_duration_minutes(applications: DataFrame) -> DataFrame:
 def application_stages(applications: DataFrame, offer_links: DataFrame, staff: DataFrame,
                        as_of: dt.datetime = DEFAULT_AS_OF, rules: BusinessRules = RULES) -> DataFrame:
     """Per application: stage days, stage-2 duration, labelled channels, consultant
-    and linked scoring request.  ``applications`` is cleaned with ``extra=True``.
-    25 columns."""
-    a = _stage_applications(applications, rules)
+    and linked scoring request.  ``applications`` is cleaned with ``extra=True``;
+    of an application sent several times the last update counts.  25 columns."""
+    a = top_per_group(_stage_applications(applications, rules), ["skp_credit_case"], [F.col("dtime_updated").desc_nulls_last()])
     ln = application_links(offer_links, as_of, rules).select(
         F.col("skp_credit_case").alias("_l_case"), F.col("ca_off_id").alias("apl_off_id"),
         F.col("skf_approval_process_head").alias("key_skf_head_bod0"))

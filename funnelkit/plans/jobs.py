@@ -58,7 +58,7 @@ def trigger_map_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 def agent_consult_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sales agent or partner behind each online scoring request, with the consult type."""
     s, _, t = _clean(spark, tables_dir, as_of)
-    return crm.agent_consult(s, t.staff)
+    return crm.agent_consult(s, t.staff, t.landing_visits)
 
 
 def scoring_limit_match_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -82,7 +82,7 @@ def pos_approval_before_scoring_job(spark: SparkSession, tables_dir: str, as_of:
 def _scored(spark, tables_dir, as_of, rules=RULES):
     s, a, t = _clean(spark, tables_dir, as_of, rules)
     offers = crm.clean_offers(t.offers, as_of, rules)
-    return crm.scoring_to_offer(s, a, offers, t.credit_limits, t.staff, as_of, rules), s, a, t
+    return crm.scoring_to_offer(s, a, offers, t.credit_limits, t.staff, as_of, rules, t.landing_visits), s, a, t
 
 
 def scoring_to_offer_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -255,13 +255,23 @@ def legacy_app_migration_flag_job(spark: SparkSession, tables_dir: str) -> DataF
     return mobile.legacy_app_migration_flag(Tables(spark, tables_dir).app_logins)
 
 
-def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """First-login attribution rows before merging (funnel, events and logins read from ``tables_dir``)."""
+def app_login_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of app users by the week of their first login."""
+    return mobile.app_login_retention(Tables(spark, tables_dir).app_logins)
+
+
+def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     since: dt.date | None = None) -> DataFrame:
+    """First-login attribution rows before merging: first logins of all history, or those from ``since`` on.
+
+    ``since`` also leaves out sales that began before it.
+    """
     t = Tables(spark, tables_dir)
-    # Only application-side spans are read, so the application stages stand in
-    # for the whole funnel (every application row survives its full join).
-    return mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir, LOGIN_COLUMNS),
-                                          _stages(spark, tables_dir, as_of))
+    spans = crm.sales_spans(crm.clean_applications(t.applications, as_of))
+    if since:
+        spans = spans.where(F.col("date_bod01") >= F.lit(since))
+    rows = mobile.first_login_attribution(t.app_logins, mobile_event_rows(spark, tables_dir, LOGIN_COLUMNS), spans)
+    return rows.where(F.col("login_date") >= F.lit(since)) if since else rows
 
 
 def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -272,11 +282,9 @@ def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.
     late takes the place of the fallback source instead of standing beside it.
     """
     table = VersionedTable(spark, table_path or new_run_dir(spark, "first_login_attribution"))
-    rows = first_login_rows(spark, tables_dir, as_of)
-    if table.exists():
-        # Later runs: first logins are ranked over all history above, and only
-        # the recent ones are merged.
-        rows = rows.where(F.col("login_date") >= F.lit((as_of - dt.timedelta(days=lookback_days)).date()))
+    # Later runs rank first logins over all history too, and merge only the recent ones.
+    since = (as_of - dt.timedelta(days=lookback_days)).date() if table.exists() else None
+    rows = first_login_rows(spark, tables_dir, as_of, since)
     return merge_upsert(table, rows, ["first_login_key", "sourceid"], replace=["sourceid"])
 
 
@@ -298,6 +306,35 @@ def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     return merge_upsert(table, rows, ["install_date", "appsflyer_id"])
 
 
+def install_sources_job(spark: SparkSession, tables_dir: str, first_logins_path: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
+    """Installs with their sources, one stored row per install day, device and own source.
+
+    First logins come from the table that ``first_login_attribution_job`` keeps
+    at ``first_logins_path``.  Later runs merge the installs of the last
+    ``lookback_days`` and look at logins of those days only.
+    """
+    table = VersionedTable(spark, table_path or new_run_dir(spark, "install_sources"))
+    logins = VersionedTable(spark, first_logins_path).read()
+    events = mobile_event_rows(spark, tables_dir, INSTALL_COLUMNS)
+    if not table.exists():
+        return merge_upsert(table, mobile.install_sources(events, logins), mobile.INSTALL_KEY)
+    since = F.lit((as_of - dt.timedelta(days=lookback_days)).date())
+    rows = mobile.install_sources(events, logins.where(F.col("login_date") >= since))
+    return merge_upsert(table, rows.where(F.col("install_date") >= since), mobile.INSTALL_KEY)
+
+
+def event_rebuild_job(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
+    """Rebuild the event table of ``work_dir`` from every Parquet file below ``feed_dir``, whatever the folders' depth.
+
+    Nothing of the old table stays, and it is read until the new rows are complete.
+    """
+    from funnelkit.sources.landing import recursive_scan
+    table = event_table(spark, work_dir)
+    table.replace(mobile.with_event_day(mobile.event_history(recursive_scan(spark, feed_dir))))
+    return table.read().select(*mobile.EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- touches
 
 def touchpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,6 +377,13 @@ def last_touch_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.d
     return merge_upsert(table, rows, [funnel.FUNNEL_KEY])
 
 
+def signed_contract_credit_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Signed contracts and volume credited in equal shares to the touches before them, per source."""
+    t = Tables(spark, tables_dir)
+    return touches.signed_contract_credit(crm.clean_applications(t.applications, as_of), touchpoints_job(spark, tables_dir),
+                                          t.mkt_sources)
+
+
 def customer_journey_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tagged timeline per customer of leads, logins, scorings and applications."""
     t = Tables(spark, tables_dir)
@@ -535,43 +579,29 @@ def install_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- gate, runs
 
-SCORING_PACKAGE = "scoring_package"
-
-
-def scoring_package_changes(scorings: DataFrame) -> DataFrame:
-    """A change log of the scoring package, read from what the package writes.
-
-    A release shows as a product or limit code that no scoring had before, so
-    the log has one row per code, dated by its first scoring.  New and updated
-    scorings with known codes are everyday data, not changes.
-    """
-    codes = scorings.select("dtime_apl_bod0", F.explode(F.array(
-        F.concat(F.lit("product "), "text_apl_bod0_offer_type"),
-        F.concat(F.lit("limit "), "text_output_limit_type"))).alias("change")).where(F.col("change").isNotNull())
-    return codes.groupBy("change").agg(F.min("dtime_apl_bod0").alias("last_ddl_time")).select(
-        F.lit("crm").alias("owner"), F.lit(SCORING_PACKAGE).alias("object_name"), F.lit("VALID").alias("status"),
-        "last_ddl_time", "change")
+def _watched(rules: BusinessRules) -> dict[str, str]:
+    return {"owner": rules.gate_owner, "name": rules.gate_object, "object_type": rules.gate_object_type}
 
 
 def change_gate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                    change_log_path: str | None = None, object_name: str = SCORING_PACKAGE) -> DataFrame:
-    """``exit_code`` 1 when the watched upstream object changed in the last five days.
+                    rules: BusinessRules = RULES) -> DataFrame:
+    """``exit_code`` 1 when the upstream scoring package changed in the last five days."""
+    return quality.change_gate(Tables(spark, tables_dir).change_log, as_of, **_watched(rules))
 
-    ``change_log_path`` names a catalog's change log (``owner``, ``object_name``,
-    ``status``, ``last_ddl_time``); without one the scoring package's is derived.
-    """
-    log = (spark.read.parquet(change_log_path) if change_log_path
-           else scoring_package_changes(Tables(spark, tables_dir).scorings))
-    return quality.change_gate(log, as_of, days=5, name=object_name)
+
+def funnel_gate_history_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                            rules: BusinessRules = RULES) -> DataFrame:
+    """Which runs of the funnel schedule up to ``as_of`` the gate stopped, and how old the funnel table then was."""
+    return quality.gate_history(Tables(spark, tables_dir).change_log, rules.funnel_schedule_start, as_of,
+                                rules.funnel_schedule_hours, **_watched(rules))
 
 
 def funnel_build_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         table_path: str | None = None, change_log_path: str | None = None,
-                         gate_object: str = SCORING_PACKAGE) -> DataFrame:
+                         table_path: str | None = None) -> DataFrame:
     """The five-hourly funnel job: check the change gate, then build the cleaned
     inputs and merge the acquisition funnel.  A closed gate (exit code 1)
     stops the run before anything is written."""
-    gate = change_gate_job(spark, tables_dir, as_of, change_log_path, gate_object).first()
+    gate = change_gate_job(spark, tables_dir, as_of).first()
     if gate["exit_code"] != 0:
         raise RuntimeError(f"change gate closed: {gate['n_changed']} upstream change(s) in the last 5 days")
     return acquisition_funnel_job(spark, tables_dir, as_of, table_path)

@@ -76,11 +76,12 @@ def parse_feed_documents(raw: DataFrame, feed: str) -> DataFrame:
 
 # --------------------------------------------------------------- flattening
 
-def flatten_events(rows: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
+def flatten_events(rows: DataFrame, rules: BusinessRules = RULES, keep: tuple = ()) -> DataFrame:
     """Typed event rows from feed text rows (``feed`` plus the 43 keys).
 
     Times move from the feed's UTC text to business time; the click id comes
-    from the original URL, which is not kept.
+    from the original URL, which is not kept.  ``keep`` names further columns to
+    pass on.
     """
     h = rules.feed_utc_offset_hours
     return rows.select(
@@ -88,6 +89,7 @@ def flatten_events(rows: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
         extract_click_id("original_url").alias("click_id"),
         shift_hours(parse_timestamp("event_time"), h).alias("event_time"),
         shift_hours(parse_timestamp("install_time"), h).alias("install_time"),
+        *keep,
     )
 
 
@@ -124,6 +126,17 @@ def mobile_events(af_events: DataFrame, columns=None, rules: BusinessRules = RUL
     return with_event_key(dedup_events(rows))
 
 
+def event_history(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
+    """Keyed events of all deliveries ever made: of rows sharing a key, the one delivered last.
+
+    That is what merging the deliveries day by day leaves.  Rows of one day
+    that differ are settled by their least values.
+    """
+    rows = flatten_events(af_events.where(F.col("feed").isin(*EVENT_FEEDS)), rules, keep=("dt",))
+    last = top_per_group(rows, EVENT_KEY, [F.col("dt").desc_nulls_last()], ties=EVENT_COLUMNS[:-1])
+    return with_event_key(last.drop("dt"))
+
+
 # --------------------------------------------------------------- delivery
 
 def feed_delivery_check(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
@@ -238,7 +251,8 @@ def login_touch_candidates(events: DataFrame) -> DataFrame:
         *[F.nullif(F.col(x), F.lit(UNKNOWN_TEXT)).alias(x) for x in ("campaign", "af_adset", "af_ad", "af_sub1", "platform")],
         day_of("event_time").alias("event_date")).distinct()
     pref = F.when(F.col("platform") == "android", F.lit(0)).when(F.col("platform") == "ios", F.lit(1)).otherwise(F.lit(9))
-    return top_per_group(c, ["event_date", "customer_user_id"], [pref.asc(), F.col("event_time").asc_nulls_last()])
+    return top_per_group(c, ["event_date", "customer_user_id"], [pref.asc(), F.col("event_time").asc_nulls_last()],
+                         ties=("platform", "media_source", "campaign", "af_adset", "af_ad", "af_sub1", "appsflyer_id"))
 
 
 def first_login_attribution(app_logins: DataFrame, events: DataFrame, funnel: DataFrame,
@@ -248,14 +262,14 @@ def first_login_attribution(app_logins: DataFrame, events: DataFrame, funnel: Da
 
     ``funnel`` holds the application stage columns ``key_id_cuid``,
     ``date_bod01``, ``date_sign`` and ``proc_bod01_channel``: the acquisition
-    funnel, or just the application stages, which give the same spans since
-    the funnel's full join keeps every application row.  A login inside the
+    funnel, the application stages or just ``crm.sales_spans``.  A login inside the
     stage-1-to-signing span of an SA or TLS application takes that channel; a
     customer with both kinds gets two rows.  14 columns; the
     app user id (``sourceid``) makes the key unique.
     """
     logins = app_logins.where((F.col("app") == "GMA") & F.col("sourceid").isNotNull())
-    first = top_per_group(logins, ["sourceid"], [F.col("login_date").asc_nulls_last()])
+    first = top_per_group(logins, ["sourceid"], [F.col("login_date").asc_nulls_last()],
+                          ties=("customer_type", "contract_status", "cuid"))
     legacy = (app_logins.where((F.col("app") == "CAPP") & (F.col("login_date") >= F.lit(rules.legacy_since)))
               .groupBy(F.col("cuid").cast("string").alias("_l_cuid")).agg(F.max("login_date").alias("_last_capp")))
     spans = (funnel.where(F.col("proc_bod01_channel").isin("TLS", "SA"))
@@ -302,3 +316,49 @@ def install_attribution(events: DataFrame, first_logins: DataFrame) -> DataFrame
         "platform", "customer_type", "contract_status", "capp_to_gma", "cuid",
         surrogate_key("install_date", "appsflyer_id", own).alias("install_key"),
     )
+
+
+FIRST_LOGIN_COLUMNS = ("login_date", "platform", "customer_type", "contract_status", "media_source", "campaign", "af_adset",
+                       "af_ad", "af_sub1", "capp_to_gma", "cuid", "appsflyer_id", "sourceid")
+INSTALL_KEY = ("install_date", "appsflyer_id", "own_source")
+
+
+def install_sources(events: DataFrame, first_logins: DataFrame) -> DataFrame:
+    """One row per install day, device and the source the install itself names.
+
+    Where that source is missing or organic, ``media_source`` is that of the
+    device's earliest first login, and so is a missing campaign.  Of several
+    records of an install the newest counts.
+    """
+    inst = events.where(F.col("event_name") == "install").select(
+        day_of("event_time").alias("install_date"), "appsflyer_id",
+        F.coalesce(_unknown_source(F.col("media_source")), F.col("af_prt")).alias("own_source"),
+        "event_time", "campaign", "platform")
+    age = F.rank().over(Window.partitionBy(*INSTALL_KEY).orderBy(F.col("event_time").desc_nulls_last()))
+    newest = inst.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "event_time").distinct()
+    login = top_per_group(first_logins.where(F.col("appsflyer_id").isNotNull()), ["appsflyer_id"],
+                          [F.col("login_date").asc_nulls_last()], ties=FIRST_LOGIN_COLUMNS).select(
+        F.col("appsflyer_id").alias("_device"), F.col("media_source").alias("_source"), F.col("campaign").alias("_campaign"),
+        "customer_type", "contract_status", "capp_to_gma", "cuid")
+    rows = newest.join(login, newest["appsflyer_id"] == login["_device"], "left").select(
+        *INSTALL_KEY, F.coalesce(F.nullif(F.col("own_source"), F.lit("organic")), F.col("_source")).alias("media_source"),
+        F.coalesce(F.nullif(F.col("campaign"), F.lit(UNKNOWN_TEXT)), F.col("_campaign")).alias("campaign"), "platform",
+        indicator(F.col("_device").isNotNull()).alias("has_logged_in"),
+        "customer_type", "contract_status", "capp_to_gma", "cuid")
+    return top_per_group(rows, INSTALL_KEY, [], ties=("media_source", "campaign", "platform"))
+
+
+def app_login_retention(app_logins: DataFrame) -> DataFrame:
+    """Per week of first login and week since then: how many of the users logged in, and their share.
+
+    A user's weeks are counted from the own first login day.  Each user shrinks
+    to one row holding the distinct login days before anything is counted.
+    """
+    users = (app_logins.where((F.col("app") == "GMA") & F.col("sourceid").isNotNull())
+             .groupBy("sourceid").agg(F.min("login_date").alias("first"), F.collect_set("login_date").alias("days")))
+    weeks = F.array_distinct(F.transform("days", lambda day: F.floor(F.datediff(day, F.col("first")) / 7).cast("int")))
+    counts = (users.select(F.trunc("first", "week").alias("cohort_week"), F.explode(weeks).alias("week_no"))
+              .groupBy("cohort_week", "week_no").agg(F.count("*").alias("users")))
+    cohort = F.max(F.when(F.col("week_no") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_users", cohort)
+            .withColumn("retention", F.col("users") / F.col("cohort_users")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.config import RULES, BusinessRules
@@ -141,3 +141,32 @@ def last_touch_attribution(lower: DataFrame, daily_touches: DataFrame) -> DataFr
                     *[F.col("_t_" + c).alias(c) for c in TOUCH_DETAIL])
     return top_per_group(both, ["funnel_key"], [F.col("source_system").asc_nulls_last(),
                                                 F.col("lead_timestamp").desc_nulls_first()])
+
+
+def signed_contract_credit(applications: DataFrame, touches: DataFrame, sources: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """Signed contracts and their volume, shared equally among the touches that came before, in total per source.
+
+    A touch counts for a contract of the same customer from its own day to
+    ``lookback_days`` later.  Contracts without a touch stand in the row without
+    source.  ``applications`` are cleaned; ``sources`` names the platform of each
+    source.  Touches are counted per customer, day and source before the join,
+    so a busy customer brings a few rows to it, not every touch.
+    """
+    contract = ["skp_credit_case", "id_cuid", "_signed_day", "apl_vol"]
+    signed = (applications.where(F.col("apl_sign_dtm").isNotNull() & F.col("apl_bod01_bod02_dtm").isNotNull())
+              .select("skp_credit_case", "id_cuid", day_of("apl_bod01_bod02_dtm").alias("_signed_day"), "apl_vol").distinct())
+    counted = (touches.where(F.col("cuid").isNotNull()).distinct()
+               .groupBy(F.col("cuid").alias("_cuid"), day_of("lead_timestamp").alias("_touch_day"), "source_system",
+                        F.upper("media_source").alias("source")).agg(F.count("*").alias("_n")))
+    days = signed.withColumn("_day", F.explode(F.sequence(F.date_sub("_signed_day", lookback_days), F.col("_signed_day"))))
+    matched = days.join(counted, (days["id_cuid"] == counted["_cuid"]) & (days["_day"] == counted["_touch_day"]), "left")
+    # Days without a touch give rows without source; they count only if the contract has no touch at all.
+    touched = matched.groupBy(*contract, "source_system", "source").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
+    touched = touched.withColumn("_all", F.sum("_n").over(Window.partitionBy(*contract)))
+    share = F.when(F.col("_all") == 0, F.lit(1.0)).otherwise(F.col("_n") / F.col("_all"))
+    credit = (touched.where((F.col("_n") > 0) | (F.col("_all") == 0)).withColumn("_share", share)
+              .groupBy("source_system", "source")
+              .agg(F.sum("_share").alias("contracts"),
+                   F.sum(F.col("_share") * F.coalesce(F.col("apl_vol").cast("double"), F.lit(0.0))).alias("volume")))
+    platforms = sources.groupBy(F.upper("utm_source").alias("source")).agg(F.max("platform").alias("platform"))
+    return credit.join(platforms, "source", "left").select("source_system", "source", "platform", "contracts", "volume")

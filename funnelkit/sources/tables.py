@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SOURCE_TABLES = (
     "af_events", "ad_raw", "lead_raw", "scorings", "applications", "offers",
     "offer_links", "credit_limits", "app_logins", "web_leads", "contacts", "staff",
+    "landing_visits", "change_log", "mkt_sources",
 )
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("af_events", "ad_raw", "lead_raw", "scorings", "applications", "offers", "offer_links", "credit_limits",
-          "app_logins", "web_leads", "contacts", "staff")
+          "app_logins", "web_leads", "contacts", "staff", "landing_visits", "change_log", "mkt_sources")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
