@@ -44,14 +44,14 @@ def test_one_row_per_install(spark, data_root, tmp_path):
 
 
 def test_recent_change_stops_the_funnel_build_before_any_write(spark, data_root, tmp_path):
-    schema = "owner string, object_name string, status string, last_ddl_time timestamp_ntz"
-    for name, day in (("old", dt.datetime(2024, 3, 1)), ("recent", dt.datetime(2024, 3, 30))):
-        spark.createDataFrame([("crm", "scoring_package", "VALID", day)], schema).write.parquet(str(tmp_path / name))
     sf, table = f"{data_root}/sf0.001", tmp_path / "funnel"
+    log = spark.read.parquet(f"{sf}/change_log.parquet")
+    watched = log.where("owner = 'CRM_CORE' AND object_name = 'SCORING_PACKAGE' AND object_type = 'PACKAGE' AND status = 'VALID'")
+    changed = watched.agg(F.max("last_ddl_time")).first()[0]
     with pytest.raises(RuntimeError, match="change gate closed"):
-        jobs.funnel_build_run_job(spark, sf, table_path=str(table), change_log_path=str(tmp_path / "recent"))
+        jobs.funnel_build_run_job(spark, sf, changed + dt.timedelta(days=5), table_path=str(table))
     assert not table.exists()
-    assert jobs.funnel_build_run_job(spark, sf, table_path=str(table), change_log_path=str(tmp_path / "old")).count() > 0
+    assert jobs.funnel_build_run_job(spark, sf, table_path=str(table)).count() > 0
 
 
 def test_first_login_rerun_changes_nothing(spark, data_root, tmp_path):

@@ -229,14 +229,15 @@ def test_merge_replaces_all_rows_of_a_user(spark):
     assert sorted(map(tuple, got.collect())) == [("u1", "paid"), ("u2", "POS"), ("u2", "TLS")]
 
 
-def test_new_scoring_codes_are_changes_and_new_rows_are_not(spark):
-    from funnelkit.plans.jobs import scoring_package_changes
-    schema = "dtime_apl_bod0 timestamp_ntz, text_apl_bod0_offer_type string, text_output_limit_type string"
-    known = [(T(2024, 1, 5, 8), "CL", "CD"), (T(2024, 3, 31, 8), "CL", "CD"), (T(2024, 3, 31, 9), None, None)]
-    released = [*known, (T(2024, 3, 30, 8), "NEW", "CD")]
-    got = [change_gate(scoring_package_changes(spark.createDataFrame(rows, schema)), T(2024, 4, 1, 0),
-                       name="scoring_package").first()["exit_code"] for rows in (known, released)]
-    assert got == [0, 1]
+def test_gate_watches_one_object_between_two_times(spark):
+    schema = "owner string, object_name string, object_type string, status string, last_ddl_time timestamp_ntz"
+    at = T(2024, 3, 30, 8)
+    watched = {"owner": "o", "name": "pkg", "object_type": "PACKAGE"}
+    for row, code in ((("o", "pkg", "PACKAGE", "VALID", at), 1), (("x", "pkg", "PACKAGE", "VALID", at), 0),
+                      (("o", "pkg", "TABLE", "VALID", at), 0), (("o", "pkg", "PACKAGE", None, at), 0),
+                      (("o", "pkg", "PACKAGE", "VALID", T(2024, 4, 1, 1)), 0), (("o", "pkg", "PACKAGE", "VALID", T(2024, 3, 26)), 0)):
+        log = spark.createDataFrame([row, row], schema)
+        assert tuple(change_gate(log, T(2024, 4, 1), **watched).first()) == (code, code), row
 
 
 def test_left_join_spread_keeps_every_left_row(spark):
