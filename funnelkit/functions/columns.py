@@ -61,17 +61,6 @@ def recode(c, mapping: Iterable[tuple], default=None) -> Column:
     return dflt if expr is None else expr.otherwise(dflt)
 
 
-def first_known(*cols, ignore: Sequence[str] = ()) -> Column:
-    """``COALESCE`` that also skips the given placeholder values."""
-    parts = []
-    for c in cols:
-        c = _col(c)
-        for token in ignore:
-            c = F.nullif(c, F.lit(token))
-        parts.append(c)
-    return F.coalesce(*parts)
-
-
 def parse_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text to ``timestamp_ntz``; NULL stays NULL, malformed text raises."""
     return F.to_timestamp_ntz(_col(c), F.lit(fmt))

@@ -38,17 +38,6 @@ def top_per_group(df: DataFrame, keys: Sequence, order: Sequence[Column], ties:
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def first_per_key(df: DataFrame, keys: Sequence, ts: str) -> DataFrame:
-    """Earliest row per key (NULL times last)."""
-    return top_per_group(df, keys, [F.col(ts).asc_nulls_last()])
-
-
 def latest_per_key(df: DataFrame, keys: Sequence, ts: str) -> DataFrame:
     """Newest row per key (NULL times first, as the warehouse sorts descending)."""
     return top_per_group(df, keys, [F.col(ts).desc_nulls_first()])
-
-
-def last_per_key_day(df: DataFrame, keys: Sequence, ts: str, day_name: str) -> DataFrame:
-    """Last row per key and calendar day of ``ts``; adds the day as ``day_name``."""
-    with_day = df.withColumn(day_name, F.to_date(F.col(ts)))
-    return top_per_group(with_day, [*keys, day_name], [F.col(ts).desc_nulls_first()])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
 from funnelkit.operators import quality
 from funnelkit.operators.storage import VersionedTable, new_run_dir
-from funnelkit.operators.upsert import PartitionedTable, merge_upsert
+from funnelkit.operators.upsert import PartitionedTable, full_refresh, merge_upsert, one_per_key
 from funnelkit.plans import ads, affiliate, crm, funnel, mobile, touches
 from funnelkit.sources.tables import Tables
 
@@ -131,9 +131,13 @@ def merge_funnel(spark: SparkSession, rows: DataFrame, table: VersionedTable, as
 
 
 def acquisition_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                           table_path: str | None = None) -> DataFrame:
+                           table_path: str | None = None, rebuild: bool = False) -> DataFrame:
+    """The funnel merged into its keyed table; ``rebuild`` discards what the table held."""
     table = VersionedTable(spark, table_path or new_run_dir(spark, "acquisition_funnel"))
-    return merge_funnel(spark, build_funnel(spark, tables_dir, as_of), table, as_of)
+    rows = build_funnel(spark, tables_dir, as_of)
+    if rebuild:
+        return full_refresh(table, one_per_key(rows, [funnel.FUNNEL_KEY], [F.col("dtm_bod0").desc_nulls_first()]))
+    return merge_funnel(spark, rows, table, as_of)
 
 
 def lower_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -337,15 +341,15 @@ def event_rebuild_job(spark: SparkSession, feed_dir: str, work_dir: str) -> Data
 
 # ---------------------------------------------------------------- touches
 
-def touchpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def touchpoints_job(spark: SparkSession, tables_dir: str, last_only: bool = False) -> DataFrame:
     """Marketing touches of the app-login, cash-loan landing and card landing feeds in one shape."""
     t = Tables(spark, tables_dir)
-    return touches.touchpoints(mobile_event_rows(spark, tables_dir, TOUCH_COLUMNS), t.app_logins, t.web_leads)
+    return touches.touchpoints(mobile_event_rows(spark, tables_dir, TOUCH_COLUMNS), t.app_logins, t.web_leads, last_only=last_only)
 
 
 def touch_dedup_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last touch per customer, feed and day, the form attribution joins read."""
-    return touches.touch_dedup_daily(touchpoints_job(spark, tables_dir))
+    return touches.touch_dedup_daily(touchpoints_job(spark, tables_dir, last_only=True))
 
 
 def _best_rows(spark, tables_dir, as_of):

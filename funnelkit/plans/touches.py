@@ -22,13 +22,21 @@ def _null_str() -> Column:
     return F.lit(None).cast("string")
 
 
-def app_touches(events: DataFrame, app_logins: DataFrame) -> DataFrame:
-    """Paid app-login events resolved to a customer by a same-day current-app login."""
+def app_touches(events: DataFrame, app_logins: DataFrame, last_only: bool = False) -> DataFrame:
+    """Paid app-login events resolved to a customer by a same-day current-app login.
+
+    ``last_only`` keeps the last event of each app user and day and each login
+    once, so a busy user brings one row a day to the join instead of all pairs.
+    """
     e = events.where((F.col("event_name") == "DAS001") & F.col("media_source").isNotNull()
                      & (F.col("media_source") != "organic")).select(
         "customer_user_id", "event_time", "media_source", "af_adset", "campaign", "af_ad",
         day_of("event_time").alias("_day"))
     lg = app_logins.where((F.col("app") == "GMA") & F.col("cuid").isNotNull()).select("sourceid", "login_date", "cuid")
+    if last_only:
+        e = top_per_group(e.where(F.col("customer_user_id").isNotNull()), ["customer_user_id", "_day"],
+                          [F.col("event_time").desc_nulls_last()], ties=("media_source", "af_adset", "campaign", "af_ad"))
+        lg = lg.distinct()
     j = e.join(lg, (e["customer_user_id"] == lg["sourceid"]) & (e["_day"] == lg["login_date"]))
     return j.select(F.lit(APP_FEED).alias("source_system"), F.col("event_time").alias("lead_timestamp"),
                     F.col("cuid").cast("string").alias("cuid"), "media_source",
@@ -54,16 +62,18 @@ def card_touches(web_leads: DataFrame, rules: BusinessRules = RULES) -> DataFram
                     "utm_medium", "utm_campaign", "utm_term", "utm_content", _null_str().alias("page")).distinct()
 
 
-def touchpoints(events: DataFrame, app_logins: DataFrame, web_leads: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
-    """Touches of the three feeds in one nine-column shape."""
-    return (app_touches(events, app_logins).unionByName(cashloan_touches(web_leads))
+def touchpoints(events: DataFrame, app_logins: DataFrame, web_leads: DataFrame, rules: BusinessRules = RULES,
+                last_only: bool = False) -> DataFrame:
+    """Touches of the three feeds in one nine-column shape; ``last_only`` is that of ``app_touches``."""
+    return (app_touches(events, app_logins, last_only).unionByName(cashloan_touches(web_leads))
             .unionByName(card_touches(web_leads, rules)))
 
 
 def touch_dedup_daily(touches: DataFrame) -> DataFrame:
     """The last touch per customer, feed and day: all that last-touch attribution needs."""
     t = touches.where(F.col("cuid").isNotNull()).withColumn("touch_date", day_of("lead_timestamp"))
-    last = top_per_group(t, ["source_system", "cuid", "touch_date"], [F.col("lead_timestamp").desc_nulls_first()])
+    last = top_per_group(t, ["source_system", "cuid", "touch_date"], [F.col("lead_timestamp").desc_nulls_first()],
+                         ties=("media_source", "utm_medium", "utm_campaign", "utm_content"))
     return last.select("source_system", "cuid", "touch_date", "lead_timestamp", "media_source", "utm_medium",
                        "utm_campaign", "utm_term", "utm_content", "page")
 

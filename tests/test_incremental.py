@@ -72,3 +72,31 @@ def test_facebook_refresh_is_idempotent_and_local(spark, data_root, tmp_path):
     assert w1 == w2
     after = VersionedTable(spark, path).read().drop("_airbyte_extracted_at")
     assert _rows(after.where(~F.col("date_start").between("2024-02-23", "2024-03-31"))) == outside
+
+
+def test_rebuilt_funnel_holds_nothing_old(spark, data_root, tmp_path):
+    sf, path = f"{data_root}/sf0.001", str(tmp_path / "funnel")
+    fresh = _rows(jobs.acquisition_funnel_job(spark, sf))
+    old = jobs.acquisition_funnel_job(spark, sf).withColumn(funnel.FUNNEL_KEY, F.concat(F.lit("old-"), funnel.FUNNEL_KEY))
+    VersionedTable(spark, path).publish(old)
+    assert _rows(jobs.acquisition_funnel_job(spark, sf, table_path=path, rebuild=True)) == fresh
+
+
+def test_audience_export_saves_the_rows_of_a_stored_query(spark, data_root, tmp_path):
+    sf, target = f"{data_root}/sf0.01", str(tmp_path / "audience")
+    (tmp_path / "query.sql").write_text("SELECT cuid, count(*) AS n FROM app_logins GROUP BY cuid")
+    got = jobs.audience_export_job(spark, sf, str(tmp_path / "query.sql"), target)
+    want = spark.read.parquet(f"{sf}/app_logins.parquet").groupBy("cuid").count()
+    assert _rows(got) == _rows(want) == _rows(VersionedTable(spark, target).read())
+    with pytest.raises(Exception, match="missing.sql"):
+        jobs.audience_export_job(spark, sf, str(tmp_path / "missing.sql"), target)
+    assert VersionedTable(spark, target).current_version() == 1
+
+
+def test_post_attribution_landing_holds_the_last_two_days(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    want = spark.read.parquet(f"{sf}/af_events.parquet").where(
+        "feed = 'post_attribution_installs' AND dt IN (DATE '2024-03-30', DATE '2024-03-31')")
+    got = jobs.post_attribution_landing_job(spark, sf).select(
+        F.get_json_object("json_data", "$.appsflyer_id"), F.get_json_object("json_data", "$.event_time"))
+    assert _rows(got) == _rows(want.select("appsflyer_id", "event_time"))
