@@ -1,13 +1,17 @@
 """Quality rules for texts, among them how well a public tokenizer copes with them.
 
-Natural text costs a tokenizer few tokens for its length, needs no byte fallback
-and spreads over many tokens.  Repetition, noise and broken encodings don't.
-Each script has bands for these three measures, and a text outside a band of its
-script is rejected.
+Natural texts of one language cost a tokenizer about as many tokens for their
+length, need about as little byte fallback and spread over many tokens.
+Repetition, noise and broken encodings don't.  How far a tokenizer suits a
+language differs, so the bands come from the corpus: they reach three times the
+distance between the quartiles beyond the quartiles of the language's texts, and
+a text outside a band is rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +20,19 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.pieces import PieceStore, encoded_runs, kept_by_worker
 from funnelkit.llm.text import sums_by_run, tokenizer_path, utf8
+from funnelkit.operators.storage import checkpointed
 from funnelkit.sources.tables import source_scan
 
 WHITE = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))
 SYMBOLS = b"#*$%&|<>"
-#: By the number of bytes that a code point of the script takes: least and greatest characters per
-#: token, greatest share of byte-fallback tokens, least entropy of the tokens in bits.  One byte:
-#: Latin; two: Greek, Cyrillic, Hebrew, Arabic; three and more: Indic and East Asian scripts.
-BANDS = {1: (1.2, 8.0, 0.2, 3.0), 2: (0.8, 8.0, 0.3, 3.0), 3: (0.25, 4.0, 0.8, 3.0)}
+#: Bands reach so many times the distance between the quartiles beyond them.
+REACH = 3
+#: They reach at least so far, as texts may be all but equal: characters per token, share of
+#: byte-fallback tokens, entropy of the tokens in bits.
+LEAST_REACH = (0.1, 0.1, 0.5)
+#: Texts that a language needs for bands of its own.
+LEAST_TEXTS = 10
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_fallback")
 
@@ -92,28 +100,64 @@ def measure_text(text: Column | str, vocabulary: str) -> Column:
     return measure(text)
 
 
-def script_width(text: Column | str) -> Column:
-    """Bytes that a code point of the text takes on average, from 1 to 3; 1 for a null or empty text."""
-    mean = F.round(F.octet_length(text) / F.nullif(F.length(text), F.lit(0)))
-    return F.least(F.lit(3), F.greatest(F.lit(1), mean)).cast("int")
+def _traits(measures: Column) -> list[Column]:
+    """Characters per token, share of byte-fallback tokens, and entropy."""
+    tokens = F.greatest(measures["n_tokens"], F.lit(1))
+    return [measures["word_chars"] / tokens, measures["n_fallback"] / tokens, measures["entropy"]]
 
 
-def within_bands(measures: Column, width: Column, bands: dict[int, tuple] = BANDS) -> Column:
-    """True if a text's tokens lie within the bands of its script; false for a text without words."""
-    table = F.create_map(*[x for k, band in bands.items() for x in (F.lit(k), F.array(*map(F.lit, band)))])
-    low, high, fallback, entropy = (table[width][k] for k in range(4))
-    tokens = F.greatest(measures["n_tokens"], F.lit(1))
-    return ((measures["n_tokens"] > 0) & (measures["word_chars"] / tokens).between(low, high)
-            & (measures["n_fallback"] / tokens <= fallback) & (measures["entropy"] >= entropy))
+def language_bands(texts: DataFrame) -> dict[str | None, list[tuple[float, float]]]:
+    """Least and greatest value of each trait by language, from the measures ``m`` and ``lang`` of texts.
+
+    Languages with fewer than ``LEAST_TEXTS`` texts have none.  Texts without a
+    language only count if no language has bands; they then are one, ``None``.
+    """
+    # Counted by thousandths first, so no task holds a value for each text, and the quartiles are exact.
+    values = texts.select("lang", F.posexplode(F.array(*[F.round(t, 3) for t in _traits(F.col("m"))])).alias("trait", "value"))
+    quartiles = (values.groupBy("lang", "trait", "value").agg(F.count("*").alias("n")).groupBy("lang", "trait")
+                 .agg(F.sum("n").alias("n"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"))
+                 .where(F.col("n") >= LEAST_TEXTS).collect())
+    bands: dict[str | None, list[tuple[float, float]]] = {}
+    for lang, trait, _, (low, high) in sorted(quartiles, key=lambda row: row.trait):
+        reach = max(REACH * (high - low), LEAST_REACH[trait])
+        bands.setdefault(lang, []).append((low - reach, high + reach))
+    return {lang: band for lang, band in bands.items() if lang is not None} or bands
+
+
+def within_bands(measures: Column, lang: Column, bands: dict[str | None, list[tuple[float, float]]]) -> Column:
+    """True if a text's tokens lie within the bands of its language; false for a text without words.
+
+    A text whose language has no bands must lie within those of some language.
+    Without any bands there is nothing to compare with, and every text with words passes.
+    """
+    chars, fallback, entropy = _traits(measures)
+
+    def within(band: list[tuple[float, float]]) -> Column:
+        # Little byte fallback and a high entropy are no faults.
+        return chars.between(*band[0]) & (fallback <= band[1][1]) & (entropy >= band[2][0])
+
+    fits = reduce(or_, map(within, bands.values()), F.lit(not bands))
+    for name, band in bands.items():
+        if name is not None:
+            fits = F.when(lang == name, within(band)).otherwise(fits)
+    return (measures["n_tokens"] > 0) & fits
+
+
+def judge_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, m, base_failed, kept): each text's measures, whether it breaks a basic rule, and whether it is kept.
+
+    The bands come from the texts that keep the basic rules: 50 words or more,
+    and at most half of them in repeated windows.
+    """
+    # Kept, as the bands need every text's measures before the first text can be judged.
+    measured = checkpointed(docs.select("doc_id", "lang", measure_text("text", vocabulary).alias("m")))
+    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
+    bands = language_bands(measured.where(~failed))
+    return measured.select("doc_id", "m", failed.alias("base_failed"), (~failed & within_bands(F.col("m"), F.col("lang"), bands)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document, whether it breaks a basic rule, and whether it is kept."""
     docs = source_scan(spark, tables_dir, "documents")
-    measured = docs.select("doc_id", measure_text("text", tokenizer_path("piece_bpe_32k.model")).alias("m"),
-                           script_width("text").alias("width"))
-    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    return (measured.withColumn("base_failed", failed)
-            .select("doc_id", *[f"m.{c}" for c in MEASURES[:5]], "base_failed",
-                    (~F.col("base_failed") & within_bands(F.col("m"), F.col("width"))).alias("kept"),
-                    "m.n_tokens", "m.n_fallback", "m.entropy"))
+    return (judge_texts(docs, tokenizer_path("piece_bpe_32k.model"))
+            .select("doc_id", *[f"m.{c}" for c in MEASURES[:5]], "base_failed", "kept", "m.n_tokens", "m.n_fallback", "m.entropy"))
