@@ -54,7 +54,9 @@ def _repeated(owners: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
     """By text, the words inside three-word windows that the text holds twice or more."""
     found = np.zeros(len(words), bool)
     if len(words) > 2:
-        windows = (words[:-2] << 42) | (words[1:-1] << 21) | words[2:]
+        # Numbered pairs leave room for the third word, however many different words a text has.
+        pairs = np.unique(words[:-1] << 32 | words[1:], return_inverse=True)[1]
+        windows = pairs[:-1] << 32 | words[2:]
         inside = np.flatnonzero(owners[:-2] == owners[2:])
         inside = inside[np.argsort(windows[inside], kind="stable")]  # equal windows of a text end up side by side
         same = (windows[inside[1:]] == windows[inside[:-1]]) & (owners[inside[1:]] == owners[inside[:-1]])
