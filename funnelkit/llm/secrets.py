@@ -5,7 +5,8 @@ strings.  Other secrets look random: a window slides over every long string of
 key characters, and the Shannon entropy of its characters is kept up by adding
 the character that enters and taking off the one that leaves.  Hexadecimal
 strings have 16 characters to draw from and mixed ones more, so each class has a
-threshold of its own.  Strings on an allow-list are passed over.
+threshold of its own.  Strings on an allow-list are passed over; in an assignment
+the list is held against the value, not the name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ HEX = r"[0-9a-f]{16,}"
 CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
 #: Universally unique ids, and strings that call themselves examples.
 ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|sample|placeholder|dummy)"
+#: The name in front of a value: all up to the last "=" that is not padding.
+NAME = "^.*=(?=[^=])"
 WINDOW = 20
 #: Least entropy in bits of some window: hexadecimal strings, all others.
 HEX_ENTROPY, MIXED_ENTROPY = 3.0, 3.7
@@ -84,7 +87,7 @@ def greatest_entropy(text: Column, window: int = WINDOW) -> Column:
 def looks_random(text: Column) -> Column:
     """True for a string whose characters are spread like a random key's and that the allow-list doesn't name."""
     least = F.when(text.rlike("^[0-9a-fA-F]+$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
-    return ~text.rlike(ALLOWED) & (greatest_entropy(text) >= least)
+    return ~F.regexp_replace(text, NAME, "").rlike(ALLOWED) & (greatest_entropy(text) >= least)
 
 
 def find_secrets(text: Column | str) -> Column:
