@@ -10,8 +10,9 @@ in several documents are then extended: all windows around them are hashed in
 full, and each learns the smallest doc_id that holds it.
 
 Hashes travel in packs.  Documents are dealt into groups, hashes into buckets,
-and a bucket answers each group once, so a passage that a third of all
-documents share costs one entry for each batch and group, never a pair.
+and a bucket answers each group once.  Of the documents of a group that share a
+hash, only the smallest and the greatest doc_id count, so a passage that a third
+of all documents share costs two entries for each pack and group, never a pair.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed in runs of about this many bytes.
 HASH_RUN = 4 << 20
+#: Entries that are gathered before repeats among them are taken out.
+HELD = 1 << 21
 
 PACK = "bucket long, hashes binary, groups binary, ids binary"
 ANSWER = "group long, hashes binary, ids binary"
@@ -85,6 +88,46 @@ def _covered(at: np.ndarray, before: int, behind: int, n: int) -> np.ndarray:
     return np.cumsum(change)[before:before + n] > 0
 
 
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _extremes(hashes: np.ndarray, groups: np.ndarray, ids: np.ndarray) -> Entries:
+    """By hash, the entries with the smallest and the greatest id of each hash and group."""
+    if not len(hashes):
+        return hashes, groups, ids
+    order = np.argsort(hashes, kind="stable")
+    hashes, groups, ids = hashes[order], groups[order], ids[order]
+    same = hashes[1:] == hashes[:-1]
+    at = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    order = at[np.lexsort((ids[at], groups[at], hashes[at]))]  # most hashes occur once and are in place
+    groups[at], ids[at] = groups[order], ids[order]
+    first = np.ones(len(hashes), bool)
+    first[1:] = ~same | (groups[1:] != groups[:-1])
+    last = np.append(first[1:], True)
+    least = ids[np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))]
+    keep = first | (last & (ids > least))
+    return hashes[keep], groups[keep], ids[keep]
+
+
+class _Gathered:
+    """Entries that keep being added, reduced to their extremes whenever they have doubled."""
+
+    def __init__(self):
+        self.parts: list[Entries] = []
+        self.held, self.limit = 0, HELD
+
+    def add(self, *entries: np.ndarray) -> None:
+        self.parts.append(entries)
+        self.held += len(entries[0])
+        if self.held >= self.limit:
+            self.parts = [self.reduced()]
+            self.held = len(self.parts[0][0])
+            self.limit = max(HELD, 2 * self.held)
+
+    def reduced(self) -> Entries:
+        return _extremes(*map(np.concatenate, zip(*self.parts)))
+
+
 class _Plan:
     """Lengths and residues for one window length."""
 
@@ -99,18 +142,13 @@ class _Plan:
         at = np.flatnonzero(self.residues[words.place % self.period] & (words.left >= self.anchor))
         return at, words.hashes(at, self.anchor)
 
-    def pack(self, hashes: np.ndarray, owners: np.ndarray, groups: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        """One row for each bucket; a hash that a text repeats goes once."""
-        order = np.argsort(hashes, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        first = np.ones(len(hashes), bool)
-        first[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-        hashes, owners = hashes[first], owners[first]
+    def pack(self, gathered: _Gathered) -> pa.RecordBatch:
+        """One row for each bucket."""
+        hashes, groups, ids = gathered.reduced()
         edges = np.searchsorted(hashes, np.arange(self.buckets, dtype=np.uint64) * np.uint64((1 << 64) // self.buckets))
         rows = [(k, a, b) for k, (a, b) in enumerate(zip(edges.tolist(), [*edges[1:].tolist(), len(hashes)])) if b > a]
-        columns = [hashes, groups[owners], ids[owners]]
         return pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _, _ in rows], pa.int64()), *(pa.array([c[a:b].tobytes() for _, a, b in rows], pa.binary()) for c in columns)],
+            [pa.array([k for k, _, _ in rows], pa.int64()), *(pa.array([c[a:b].tobytes() for _, a, b in rows], pa.binary()) for c in (hashes, groups, ids))],
             ["bucket", "hashes", "groups", "ids"])
 
 
@@ -129,20 +167,26 @@ def _documents(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[list[bytes],
 
 def _send_anchors(plan: _Plan):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = _Gathered()
         for batch in batches:
             for texts, ids, missing, groups in _documents(batch):
                 words = WordWindows(texts)
                 at, hashes = plan.anchors(words)
                 own = words.owner[at]
                 named = ~missing[own]
-                yield plan.pack(hashes[named], own[named], groups, ids)
+                gathered.add(hashes[named], groups[own[named]], ids[own[named]])
+                if gathered.held > HELD // 2 and gathered.limit > HELD:  # mostly different hashes: nothing more to save
+                    yield plan.pack(gathered)
+                    gathered = _Gathered()
+        if gathered.parts:
+            yield plan.pack(gathered)
     return send
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each hash in several documents: the smallest id, told to each group with another document that has it."""
-    def answer(packs: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
-        hashes, groups, ids = (np.frombuffer(b"".join(part), kind) for part, kind in zip(zip(*packs), (np.uint64, np.int64, np.int64)))
+    def answer(gathered: _Gathered) -> pa.RecordBatch:
+        hashes, groups, ids = map(np.concatenate, zip(*gathered.parts))
         order = np.lexsort((ids, hashes))
         hashes, groups, ids = hashes[order], groups[order], ids[order]
         new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
@@ -162,16 +206,16 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(groups[cuts]), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in (hashes, least))],
             ["group", "hashes", "ids"])
 
-    bucket, packs = None, []
+    bucket, gathered = None, _Gathered()
     for batch in batches:
         for row in zip(*(batch[c].to_pylist() for c in ("bucket", "hashes", "groups", "ids"))):
-            if row[0] != bucket and packs:
-                yield answer(packs)
-                packs = []
+            if row[0] != bucket and gathered.parts:
+                yield answer(gathered)
+                gathered = _Gathered()
             bucket = row[0]
-            packs.append(row[1:])
-    if packs:
-        yield answer(packs)
+            gathered.add(*map(np.frombuffer, row[1:], (np.uint64, np.int64, np.int64)))
+    if gathered.parts:
+        yield answer(gathered)
 
 
 def _told(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -190,15 +234,15 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _send_windows(plan: _Plan):
     def send(docs: pa.Table, told: pa.Table) -> pa.Table:
         known, _ = _told(told)
-        packs = [pa.RecordBatch.from_pylist([], PACK_SCHEMA)]
+        gathered = _Gathered()
         for texts, ids, missing, groups in _documents(docs) if len(known) else ():
             words = WordWindows(texts)
             at, hashes = plan.anchors(words)
             shared, _ = _find(known, hashes)
             around = _covered(at[shared], plan.period - 1, 0, len(words.owner))
             at = np.flatnonzero(around & (words.left >= plan.window) & ~missing[words.owner])
-            packs.append(plan.pack(words.hashes(at, plan.window), words.owner[at], groups, ids))
-        return pa.Table.from_batches(packs, PACK_SCHEMA)
+            gathered.add(words.hashes(at, plan.window), groups[words.owner[at]], ids[words.owner[at]])
+        return pa.Table.from_batches([plan.pack(gathered)] if gathered.parts else [], PACK_SCHEMA)
     return send
 
 
