@@ -68,19 +68,27 @@ class _Column:
 class PieceStore:
     """Ids of the distinct pieces seen so far, at most ``bound`` of them plus those of one run."""
 
+    dtype = np.uint32
+
     def __init__(self, encode: Callable[[list[Piece]], Iterable[Sequence[int]]], bound: int = 1_500_000):
         self.encode, self.bound = encode, bound
         self._clear()
 
     def _clear(self) -> None:
         self.slots: dict[Piece, int] = {}
-        self._ids, self._starts, self._lengths = _Column(np.uint32), _Column(np.int64), _Column(np.int64)
+        self._ids, self._starts, self._lengths = _Column(self.dtype), _Column(np.int64), _Column(np.int64)
 
     @property
     def lengths(self) -> np.ndarray:
         """Number of ids, by slot."""
         return self._lengths.room
 
+    def _encode_new(self, new: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these pieces, one after the other, and how many each piece has."""
+        encoded = list(self.encode(new))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), self.dtype, lengths.sum()), lengths
+
     def look_up(self, pieces: list[Piece]) -> np.ndarray:
         """The slot of each piece; slots hold until the next call."""
         slots = np.fromiter(map(self.slots.get, pieces, repeat(-1)), np.int64, len(pieces))
@@ -91,12 +99,11 @@ class PieceStore:
         if self.slots and len(self.slots) + len(new) > self.bound:
             self._clear()
             return self.look_up(pieces)
-        encoded = list(self.encode(new))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids, lengths = self._encode_new(new)
         self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
         self._starts.append(self._ids.used + starts_of(lengths))
         self._lengths.append(lengths)
-        self._ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
+        self._ids.append(ids)
         slots[missing] = [self.slots[pieces[i]] for i in missing]
         return slots
 
