@@ -5,6 +5,7 @@ vector near a boundary stands in several lists, so that a query needs few of the
 Centroids are linked to their neighbours in a graph small enough for every worker's
 memory; a search walks it towards the query and takes the lists whose centroids are not much farther
 away than the nearest.  The vectors in them are compared exactly.
+Neighbouring lists stand on one shelf, and a query brings one set of results from each shelf that it visits.
 
 Distances stand for inner products: with one more component, all vectors get the length of
 the longest, and the nearest vector is the one with the largest product.
@@ -30,7 +31,7 @@ REPLICAS, BOUNDARY = 4, 1.15
 RECALL = 0.97
 #: Neighbours of a centroid in the graph, centroids that a search goes on from at a time, and those kept when placing vectors.
 DEGREE, STEP, BEAM = 16, 8, 16
-#: Vectors and queries of one list that are compared in one group.
+#: Vectors on a shelf, which holds neighbouring lists or part of a long one, and queries that visit it at a time.
 VECTORS, QUERIES = 8192, 4096
 
 
@@ -187,47 +188,76 @@ def lists_of_vectors(vec: Column | str, graph: CentroidGraph, width: int, length
     return place(vec)
 
 
-def lists_for_queries(vec: Column | str, graph: CentroidGraph, width: int, length: float, reach: float, beam: int,
-                      sizes: np.ndarray, k: int) -> Column:
-    """The lists to search for each query: those within reach, and more until they hold k + 1 different vectors."""
-    @F.arrow_udf("array<int>")
+def shelve(sizes: np.ndarray) -> np.ndarray:
+    """The shelf of each list: lists that follow each other share one while there is room."""
+    shelves, used, number = [], 0, 0
+    for size in sizes.tolist():
+        if used and used + size > VECTORS:
+            used, number = 0, number + 1
+        shelves.append(number)
+        used += size
+    return np.array(shelves)
+
+
+def visits_of_queries(vec: Column | str, graph: CentroidGraph, width: int, length: float, reach: float, beam: int,
+                      sizes: np.ndarray, shelves: np.ndarray, k: int) -> Column:
+    """The lists to search for each query, by shelf: those within reach, and more until they hold k + 1 different vectors."""
+    @F.arrow_udf("array<struct<shelf:int,lists:array<int>>>")
     def choose(column: pa.Array) -> pa.Array:
         ids, far = graph.search(_towards(_matrix(column, width), length), max(beam, BEAM))
         held = np.where(np.isfinite(far), sizes[ids], 0)
         before = np.cumsum(held, axis=1) - held
         chosen = np.isfinite(far) & ((far <= reach * far[:, :1]) | (before <= k))
-        short = (held * chosen).sum(axis=1) <= k
-        if short.any():  # too little around the query: all lists
-            every = np.arange(len(sizes))
-            return pa.array([every if s else i[c] for s, i, c in zip(short, ids, chosen)], pa.list_(pa.int32()))
-        return _ragged(chosen, ids)
+        wanted = np.zeros((len(ids), len(sizes)), bool)
+        row, place = np.nonzero(chosen)
+        wanted[row, ids[row, place]] = True
+        wanted[(held * chosen).sum(axis=1) <= k] = True  # too little around the query: all lists
+        query, own = np.nonzero(wanted)  # shelves hold lists in order, so each visit's lists stand together
+        first = np.flatnonzero(np.append(True, (query[1:] != query[:-1]) | (shelves[own[1:]] != shelves[own[:-1]])) if len(own) else [])
+        lists = pa.ListArray.from_arrays(np.append(first, len(own)).astype(np.int32), pa.array(own.astype(np.int32)))
+        visits = pa.StructArray.from_arrays([pa.array(shelves[own[first]].astype(np.int32)), lists], ["shelf", "lists"])
+        each = np.bincount(query[first], minlength=len(ids))
+        return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(each))).astype(np.int32), visits)
     return choose(vec)
 
 
+def _k_best(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's k best results, a vector that several lists hold counted once."""
+    order = np.lexsort((vec_id, -score, query))
+    query, vec_id, score = query[order], vec_id[order], score[order]
+    new = np.append(True, (query[1:] != query[:-1]) | (vec_id[1:] != vec_id[:-1]))[:len(query)]
+    query, vec_id, score = query[new], vec_id[new], score[new]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], vec_id[best], score[best]
+
+
 def _compare(k: int, width: int):
-    def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    def results(q: np.ndarray, query_ids: np.ndarray, c: np.ndarray, starts: np.ndarray, many: np.ndarray, members: np.ndarray):
+        scores = q @ c.T
+        least = np.partition(scores, -k - 1, axis=1)[:, -k - 1:-k] if len(c) > k + 1 else scores.min(axis=1, keepdims=True)
+        # The last digits depend on how a product is computed, so those that count are computed anew, all alike.
+        i, j = np.nonzero(scores >= least - 1e-9 * np.abs(least))
+        own, score = np.repeat(i, many[j]), np.repeat((q[i] * c[j]).sum(axis=1), many[j])
+        vec_id = members[np.repeat(starts[j] - np.cumsum(many[j]) + many[j], many[j]) + np.arange(many[j].sum())]
+        other = vec_id != query_ids[own]
+        return own[other], vec_id[other], score[other]
+
+    def compare(visits: pa.Table, vectors: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(queries) and len(candidates):
-            q, c = _matrix(queries["of_vec"].combine_chunks(), width), _matrix(candidates["vec"].combine_chunks(), width)
-            ids = candidates["ids"].combine_chunks()
-            starts, members = np.asarray(ids.offsets).astype(np.int64), np.asarray(ids.flatten())
-            query_ids = queries["query_id"].to_numpy()
-            for at in range(0, len(q), 256):
-                scores = q[at:at + 256] @ c.T
-                least = np.partition(scores, -k - 1, axis=1)[:, -k - 1:-k] if len(c) > k + 1 else scores.min(axis=1, keepdims=True)
-                # The last digits depend on how a product is computed, so those that count are computed anew, all alike.
-                i, j = np.nonzero(scores >= least - 1e-9 * np.abs(least))
-                exact = (q[at + i] * c[j]).sum(axis=1)
-                many = starts[j + 1] - starts[j]
-                own, score = np.repeat(at + i, many), np.repeat(exact, many)
-                vec_id = members[np.repeat(starts[j] - np.cumsum(many) + many, many) + np.arange(many.sum())]
-                other = vec_id != query_ids[own]
-                own, vec_id, score = own[other], vec_id[other], score[other]
-                order = np.lexsort((vec_id, -score, own))
-                own, vec_id, score = own[order], vec_id[order], score[order]
-                best = np.arange(len(own)) - np.searchsorted(own, own) < k
-                found.append((query_ids[own[best]], vec_id[best], score[best]))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        if len(visits) and len(vectors):
+            q, c = _matrix(visits["of_vec"].combine_chunks(), width), _matrix(vectors["vec"].combine_chunks(), width)
+            query_ids, lists, ids = visits["query_id"].to_numpy(), visits["lists"].combine_chunks(), vectors["ids"].combine_chunks()
+            starts, many, members = np.asarray(ids.offsets)[:-1].astype(np.int64), np.diff(np.asarray(ids.offsets)), np.asarray(ids.flatten())
+            asks, asked = np.repeat(np.arange(len(q)), np.diff(np.asarray(lists.offsets))), np.asarray(lists.flatten())
+            holds = vectors["list"].to_numpy()
+            for one in np.intersect1d(asked, holds):
+                own, queries = np.flatnonzero(holds == one), asks[asked == one]
+                for at in range(0, len(queries), 256):
+                    some = queries[at:at + 256]
+                    i, vec_id, score = results(q[some], query_ids[some], c[own], starts[own], many[own], members)
+                    found.append(_k_best(some[i], vec_id, score, k))
+        query, vec_id, score = _k_best(*map(np.concatenate, zip(*found)), k)
+        return pa.table({"query_id": visits["query_id"].to_numpy()[query], "vec_id": vec_id, "score": score})
     return compare
 
 
@@ -268,24 +298,28 @@ def near_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     sizes, own = np.zeros((2, len(graph.centroids)), np.int64)
     for row in counts:
         sizes[row["list"]], own[row["list"]] = row["n"], row["own"]
-    asked = checkpointed(queries.select(F.col("vec_id").alias("query_id"), "vec",
-                                        F.explode(lists_for_queries("vec", graph, width, length, reach, beam, own, k)).alias("list")))
-    wanted = {row["list"]: row["count"] for row in asked.groupBy("list").count().collect()}
-    # Large lists, and lists with many queries, are compared in several groups.
+    shelves = shelve(sizes)
+    visits = visits_of_queries("vec", graph, width, length, reach, beam, own, shelves, k)
+    asked = checkpointed(queries.select(F.col("vec_id").alias("query_id"), "vec", F.explode(visits).alias("visit"))
+                         .select("query_id", "vec", "visit.*"))
+    guests = {row["shelf"]: row["count"] for row in asked.groupBy("shelf").count().collect()}
+    filled = np.bincount(shelves, sizes)
+    # A shelf with one long list, or with many visits, is compared in several groups.
     parts = queries.sparkSession.createDataFrame(
-        [(i, int(-(-s // VECTORS)), -(-wanted[i] // QUERIES)) for i, s in enumerate(sizes.tolist()) if s and i in wanted],
-        "list int, vector_parts int, query_parts int")
+        [(i, s, int(-(-filled[s] // VECTORS)), -(-guests[s] // QUERIES)) for i, s in enumerate(shelves.tolist()) if s in guests and filled[s]],
+        "list int, shelf int, vector_parts int, query_parts int")
 
-    def dealt(rows: DataFrame, key: str, own_parts: str, other_parts: str) -> DataFrame:
+    def dealt(rows: DataFrame, places: DataFrame, on: str, key: str, own_parts: str, other_parts: str) -> DataFrame:
         mine = F.pmod(F.xxhash64(key), F.col(f"{own_parts}_parts")).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other_parts}_parts") - 1))
-        return rows.join(F.broadcast(parts), "list").withColumn(own_parts, mine).withColumn(other_parts, every)
-    keys = ("list", "vector", "query")
-    left = dealt(asked, "query_id", "query", "vector").select(*[F.col(c).alias(f"of_{c}") for c in keys], "query_id", F.col("vec").alias("of_vec"))
-    right = dealt(members, "ids", "vector", "query").select(*keys, "vec", "ids")
+        return rows.join(F.broadcast(places), on).withColumn(own_parts, mine).withColumn(other_parts, every)
+    keys = ("shelf", "vector", "query")
+    left = dealt(asked, parts.drop("list").distinct(), "shelf", "query_id", "query", "vector")
+    left = left.select(*[F.col(c).alias(f"of_{c}") for c in keys], "query_id", F.col("vec").alias("of_vec"), "lists")
+    right = dealt(members, parts, "list", "ids", "vector", "query").select(*keys, "list", "vec", "ids")
     found = (left.groupBy(*[f"of_{c}" for c in keys]).cogroup(right.groupBy(*keys))
              .applyInArrow(_compare(k, width), "query_id long, vec_id long, score double"))
-    # Lists share vectors at their boundaries; each gives k results at most.
+    # Shelves share vectors at boundaries of their lists; each gives k results at most.
     ranked = found.groupBy("query_id").agg(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("less"), "vec_id"))).alias("found"))
     return (ranked.select("query_id", F.posexplode(F.slice("found", 1, k)).alias("place", "hit"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.less")).alias("score")))
