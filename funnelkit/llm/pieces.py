@@ -22,6 +22,8 @@ from funnelkit.llm.text import RUN_BYTES, starts_of
 #: special token.
 _CROWDED = re.compile(rb"[\x09-\x0d \x80-\xbf] (?:[\x09-\x0d <\xc2\xe1-\xe3]|\Z)")
 _CUT = re.compile(rb"(?= [!-;=-~\xc3-\xe0\xe4-\xf4])")
+#: Pieces that a cut always sets apart from what stands in front of their space.
+VISIBLE_START = re.compile(rb"[!-;=-~\xc3-\xe0\xe4-\xf4]")
 #: Where a long text may be cut: in front of a space between two visible characters.
 _LONG_CUT = re.compile(rb"(?<=[!-~])(?= [!-;=-~])")
 

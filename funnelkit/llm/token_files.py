@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +25,47 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import PieceStore, encoded_runs, kept_by_worker, piece_bytes
+from funnelkit.llm.pieces import VISIBLE_START, Piece, PieceStore, encoded_runs, kept_by_worker, piece_bytes
 from funnelkit.llm.text import runs, starts_of, tokenizer_path, utf8
 from funnelkit.operators.storage import new_run_dir
 from funnelkit.sources.tables import source_scan
 
 #: Marks a missing doc_id in the index.
 NO_ID = -(1 << 63)
-
-
-def _store(path: str) -> tuple[PieceStore, int]:
-    """Ids of pieces, and the size of the vocabulary."""
-    from tokenizers import Tokenizer
-    model = Tokenizer.from_file(path)
-    model.no_truncation()
-    model.no_padding()
-
-    def encode(new):
-        return [e.ids for e in model.encode_batch_fast([piece_bytes(p).decode() for p in new], add_special_tokens=False)]
-    return PieceStore(encode), model.get_vocab_size()
+#: New pieces encoded in one text.
+TOGETHER = 256
+
+
+class _Ids(PieceStore):
+    """Ids by piece.  New pieces are encoded side by side in longer texts, which costs half as much as one by one."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        self.model = Tokenizer.from_file(path)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.size = self.model.get_vocab_size()
+        # Each character of a byte-level token stands for one byte.
+        self.widths = np.zeros(self.size, np.int64)
+        for token, i in self.model.get_vocab().items():
+            self.widths[i] = len(token)
+        super().__init__(lambda new: [e.ids for e in self._encode([piece_bytes(p) for p in new])])
+
+    def _encode(self, texts: list[bytes]) -> list:
+        return self.model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+
+    def _encode_new(self, new: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
+        joined = [i for i, p in enumerate(new) if isinstance(p, bytes) and VISIBLE_START.match(p)]
+        alone = np.setdiff1d(np.arange(len(new)), joined).tolist()
+        texts = [b"".join(piece_bytes(new[i]) for i in joined[a:a + TOGETHER]) for a in range(0, len(joined), TOGETHER)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self._encode(texts + [piece_bytes(new[i]) for i in alone])), np.uint32)
+        ends = np.cumsum(self.widths[ids])
+        order = np.array(joined + alone, np.int64)
+        piece_ends = np.cumsum([len(piece_bytes(new[i])) for i in order])
+        if not len(ids) or ends[-1] != piece_ends[-1]:  # a vocabulary that alters texts
+            return super()._encode_new(new)
+        owner = order[np.searchsorted(piece_ends, ends)]
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(new))
 
 
 def _encode_documents(texts: list[bytes], store: PieceStore, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +85,8 @@ def _encode_documents(texts: list[bytes], store: PieceStore, end_id: int) -> tup
 
 def _write_part(vocabulary: str, end_id: int, folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, size = kept_by_worker(_store, vocabulary)
-        width = np.dtype("<u2") if max(size, end_id + 1) <= 1 << 16 else np.dtype("<u4")
+        store = kept_by_worker(_Ids, vocabulary)
+        width = np.dtype("<u2") if max(store.size, end_id + 1) <= 1 << 16 else np.dtype("<u4")
         task = TaskContext.get()
         files, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/part-{task.partitionId():05d}"
@@ -95,7 +117,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     files.create_dir(root)
     parts = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
              .mapInArrow(_write_part(vocabulary, end_id, folder), "part string, docs long, ids long, width long").collect())
-    parts.sort()
+    parts.sort(key=lambda p: int(p.part.removeprefix("part-")))
     bases = accumulate((p.ids for p in parts), initial=0)
     return [(p.part, base, p.docs, p.ids, p.width) for p, base in zip(parts, bases)]
 
