@@ -58,30 +58,28 @@ def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def _held(n: Column) -> Column:
-    """n * log2(n), which a character that occurs n times adds to the sum behind the entropy."""
-    return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
-
-
-def _times(character: Column, text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, character, F.lit("")))
-
-
 def greatest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The greatest entropy in bits of ``window`` characters in a row; ``text`` has at least as many."""
-    first = F.substr(text, F.lit(1), F.lit(window))
-    begin = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(_held(_times(c, first))))
-
-    def slide(state: Column, i: Column) -> Column:
-        leaves, stays = F.substr(text, i, F.lit(1)), F.substr(text, i + 1, F.lit(window - 1))
-        enters = F.substr(text, i + window, F.lit(1))
-        less, more = _times(leaves, stays), _times(enters, stays)
-        now = state["sum"] - _held(less + 1) + _held(less) + _held(more + 1) - _held(more)
-        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
-
-    moves = F.length(text) - window
-    steps = F.when(moves > 0, F.sequence(F.lit(1), F.greatest(moves, F.lit(1)))).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, F.struct(begin.alias("sum"), begin.alias("least")), slide, lambda s: F.lit(log2(window)) - s["least"] / window)
+    """The greatest entropy in bits of ``window`` characters in a row; ``text`` has at least as many, all between "+" and "z"."""
+    # n * log2(n) is what a character that occurs n times adds to the sum behind the entropy.
+    held = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 1)])
+    codes = F.transform(F.slice(F.split(text, ""), 1, F.length(text)), lambda c: F.ascii(c) - ord("+"))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), 1, F.length(text))
+    steps = F.zip_with(codes, leaving, lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
+
+    def slide(state: Column, step: Column) -> Column:
+        counts, enters, leaves = state["counts"], step["enters"], step["leaves"]
+        more, less = F.get(counts, enters), F.get(counts, leaves)
+        gain = F.get(held, more + 1) - F.get(held, more)
+        loss = F.when(leaves >= 0, F.get(held, less) - F.get(held, less - 1)).otherwise(0.0)
+        now = F.when(enters == leaves, state["sum"]).otherwise(state["sum"] + gain - loss)
+        moved = F.when(enters == leaves, counts).otherwise(
+            F.transform(counts, lambda n, k: F.when(k == enters, n + 1).when(k == leaves, n - 1).otherwise(n)))
+        return F.struct(moved.alias("counts"), now.alias("sum"), (state["seen"] + 1).alias("seen"),
+                        F.when(state["seen"] >= window - 1, F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
+
+    none = F.struct(F.array_repeat(F.lit(0), ord("z") - ord("+") + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
+                    F.lit(window * log2(window)).alias("least"))
+    return F.aggregate(steps, none, slide, lambda s: F.lit(log2(window)) - s["least"] / window)
 
 
 def looks_random(text: Column) -> Column:
