@@ -3,7 +3,7 @@
 The mix is dealt out in blocks of equal length.  Sources win blocks by the
 highest quotients of target and 1, 3, 5, ... (the Sainte-Lague method), so block
 counts are whole numbers that add up to the mix.  A source is divided into
-shards of some hundred documents, each with a whole number of blocks in
+shards of some thousand blocks, each with a whole number of blocks in
 proportion to its length, and a shard's blocks run through its documents in
 seeded random order.  Only the document at the end of a run is cut.
 """
@@ -17,8 +17,10 @@ from funnelkit.operators.storage import checkpointed
 from funnelkit.sources.tables import source_scan
 
 WEIGHTS = (5, 2, 1)
-#: Words in a block; documents in a shard.
-BLOCK, SHARD = 64, 128
+#: Words in a block.
+BLOCK = 64
+#: A shard has about this many words, or this many documents if they are short.
+SHARD_WORDS, SHARD_DOCS = 65_536, 8192
 #: A table of up to this many sources is sent to every executor.
 FEW_SOURCES = 10_000
 
@@ -85,7 +87,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIG
     if sources.count() <= FEW_SOURCES:
         sources = F.broadcast(sources)
     rows = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("_order", "_tie"), F.ceil(F.col("_docs") / SHARD)))
+    shards = F.greatest(F.ceil(F.col("_docs") / SHARD_DOCS), F.ceil(F.col("source_size") / SHARD_WORDS))
+    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("_order", "_tie"), shards))
     shard = Window.partitionBy("source", "_shard")
     order = shard.orderBy("_order", "size", "_tie").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({"_before": F.coalesce(F.sum("size").over(order), F.lit(0)), "_length": F.sum("size").over(shard)})
