@@ -68,6 +68,8 @@ class BusinessRules:
     # Lead sources meaning the app, and the one meaning the web.
     affiliate_app_sources: tuple = ("GMA", "HomeApp", "HAPP_BLOGPOST", "MKT_HAPP")
     affiliate_web_source: str = "AC"
+    # Zone of all local times in the tables.
+    time_zone: str = "Asia/Ho_Chi_Minh"
     # Mobile attribution: hours from the feed's UTC text to business time.
     feed_utc_offset_hours: int = 7
     # Media sources of the ad platforms, for cost per install.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def day_of(c) -> Column:
     return F.to_date(_col(c))
 
 
+def local_time(instant: dt.datetime, zone: str) -> dt.datetime:
+    """The local time without zone at an instant; an instant without zone counts as UTC."""
+    return (instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+
+
+def local_date(instant, zone: str, offset_days: int = 0) -> Column:
+    """The calendar day in ``zone`` at an instant (``timestamp``), moved by ``offset_days``, whatever the session's time zone."""
+    local = F.convert_timezone(F.lit(zone), _col(instant).cast("timestamp_ntz"), sourceTz=F.current_timezone())
+    return F.date_add(F.to_date(local), offset_days)
+
+
 def epoch_seconds(c) -> Column:
     """Whole seconds since 1970-01-01 of a local timestamp (fraction dropped, no zone)."""
     micros = F.timestamp_diff("MICROSECOND", ts_lit(dt.datetime(1970, 1, 1)), _col(c))

@@ -15,6 +15,7 @@ anti-join is a sort-merge join whose partitions spill as needed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -107,6 +108,8 @@ class PartitionedTable:
     Untouched days are neither read nor written.
     """
 
+    part_type = "date"
+
     def __init__(self, spark: SparkSession, path: str, day_col: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -120,16 +123,28 @@ class PartitionedTable:
         """Folder name of each day (``event_date=2024-03-01``) -> the write that holds its rows."""
         return {r["day"]: r["write"] for r in self._days.read().collect()} if self.exists() else {}
 
+    def current_version(self) -> int | None:
+        return self._days.current_version()
+
     def _load(self, days: dict[str, str]) -> DataFrame:
         base = f"{self.path}/rows"
         df = self.spark.read.option("basePath", base).parquet(*[f"{base}/write={w}/{d}" for d, w in sorted(days.items())])
-        return df.drop("write").withColumn(self.day_col, F.col(self.day_col).cast("date"))
+        return df.drop("write").withColumn(self.day_col, F.col(self.day_col).cast(self.part_type))
 
-    def read(self) -> DataFrame:
-        """All rows; a FileNotFoundError if no row was ever merged."""
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """All rows, or those of the days from ``first`` to ``last``, of which alone the folders are read.
+
+        A FileNotFoundError if no row was ever merged.
+        """
         days = self._current()
         if not days:
             raise FileNotFoundError(f"no rows in {self.path}")
+        if first or last:
+            low, high = (f"{self.day_col}={d}" for d in (first or dt.date.min, last or dt.date.max))
+            wanted = {d: w for d, w in days.items() if low <= d <= high}
+            if not wanted:
+                return self._load(dict([next(iter(days.items()))])).limit(0)
+            days = wanted
         return self._load(days)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -143,18 +158,19 @@ class PartitionedTable:
         rows.hint("rebalance", self.day_col).write.partitionBy(self.day_col).parquet(folder)
         return {name: write for name in folder_names(self.spark, folder) if name.startswith(f"{self.day_col}=")}
 
-    def merge(self, batch: DataFrame, keys: Sequence[str], unique: bool = False) -> None:
-        """Merge ``batch`` on ``keys``; ``unique`` says that it already has one row per key.
+    def merge(self, batch: DataFrame, keys: Sequence[str], unique: bool = False, keep: str = "batch",
+              order_by: Sequence[Column] = ()) -> None:
+        """Merge ``batch`` on ``keys``; ``unique`` says that it already has one row per key, the rest is that of ``merge_rows``.
 
         The batch is computed once.  Days that the table lacks take its rows as
         written; only days that both sides hold are read again and joined.
         """
         current = self._current()
-        new = self._write(batch if unique else one_per_key(batch, keys))
+        new = self._write(batch if unique else one_per_key(batch, keys, order_by))
         both = {d: w for d, w in new.items() if d in current}
         if both:
             stored = self._load({d: current[d] for d in both})
-            new |= self._write(merge_rows(stored, self._load(both), keys))
+            new |= self._write(merge_rows(stored, self._load(both), keys, keep, order_by))
         if new:
             self._publish(current | new)
 
@@ -164,3 +180,37 @@ class PartitionedTable:
 
     def _publish(self, days: dict[str, str]) -> None:
         self._days.publish(self.spark.createDataFrame(sorted(days.items()), "day string, write string").coalesce(1))
+
+
+class BucketedTable(PartitionedTable):
+    """A keyed table whose rows are dealt into buckets by a hash of the key, for keys that determine no day.
+
+    A merge writes the buckets that hold a key of the batch and leaves the files
+    of all others as they are.  The number of buckets is fixed when the table is made and is part of
+    the bucket column's name; choose it so that a bucket has some hundred megabytes.
+    """
+
+    part_type = "int"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+        super().__init__(spark, path, "")
+        self.keys = list(keys)
+        first = next(iter(self._current()), f"bucket_of_{buckets}=")
+        self.day_col = first.partition("=")[0]
+        self.buckets = int(self.day_col.rpartition("_")[2])
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.day_col, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def read(self) -> DataFrame:
+        return super().read().drop(self.day_col)
+
+    def upsert(self, batch: DataFrame, order_by: Sequence[Column] = (), keep: str = "batch") -> DataFrame:
+        """Merge ``batch`` on the table's key, null-safe; returns the table's new content."""
+        self.merge(self._dealt(one_per_key(batch, self.keys, order_by)), self.keys, unique=True, keep=keep, order_by=order_by)
+        return self.read()
+
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, one per key, the whole content; returns it."""
+        self.replace(self._dealt(rows))
+        return self.read()

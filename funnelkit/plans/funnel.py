@@ -78,6 +78,11 @@ def acquisition_funnel(scored: DataFrame, stages: DataFrame, rules: BusinessRule
     return out.distinct()
 
 
+def newest_scoring() -> list[Column]:
+    """The order in which funnel rows of one key are preferred."""
+    return [F.col("dtm_bod0").desc_nulls_first()]
+
+
 def funnel_lookback(funnel: DataFrame, as_of: dt.datetime, days: int = 14) -> DataFrame:
     """Rows of an incremental run: any stage date within ``days`` of ``as_of``."""
     cutoff = ts_lit(as_of - dt.timedelta(days=days))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
+from funnelkit.functions.columns import local_time
 from funnelkit.operators import quality
-from funnelkit.operators.storage import VersionedTable, new_run_dir
-from funnelkit.operators.upsert import PartitionedTable, full_refresh, merge_upsert, one_per_key
-from funnelkit.plans import ads, affiliate, crm, funnel, mobile, touches
+from funnelkit.operators.storage import VersionedTable, checkpointed, new_run_dir
+from funnelkit.operators.upsert import BucketedTable, PartitionedTable, merge_upsert, one_per_key
+from funnelkit.plans import ads, affiliate, changes, crm, funnel, mobile, touches
 from funnelkit.sources.tables import Tables
 
 
@@ -122,22 +123,46 @@ def build_funnel(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFA
     return funnel.acquisition_funnel(scored, _stages(spark, tables_dir, as_of, rules), rules)
 
 
-def merge_funnel(spark: SparkSession, rows: DataFrame, table: VersionedTable, as_of: dt.datetime,
-                 lookback_days: int = 14) -> DataFrame:
-    """First run: the table is the full build, one row per key.  Later runs merge
-    the rows of the lookback window on the funnel key (null-safe)."""
-    recent = funnel.funnel_lookback(rows, as_of, lookback_days) if table.exists() else rows
-    return merge_upsert(table, recent, [funnel.FUNNEL_KEY], order_by=[F.col("dtm_bod0").desc_nulls_first()])
+def funnel_table(spark: SparkSession, path: str | None = None) -> BucketedTable:
+    """The stored funnel, dealt into buckets by its key."""
+    return BucketedTable(spark, path or new_run_dir(spark, "acquisition_funnel"), [funnel.FUNNEL_KEY])
 
 
 def acquisition_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                           table_path: str | None = None, rebuild: bool = False) -> DataFrame:
-    """The funnel merged into its keyed table; ``rebuild`` discards what the table held."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "acquisition_funnel"))
-    rows = build_funnel(spark, tables_dir, as_of)
+                           table_path: str | None = None, rebuild: bool = False, last_run: dt.datetime | None = None,
+                           lookback_days: int = 14) -> DataFrame:
+    """The funnel merged into its keyed table; ``rebuild`` discards what the table held.
+
+    The first run stores the full build.  Later runs merge the rows of the last
+    ``lookback_days``.  With ``last_run``, the time of the run before, they build only keys whose
+    inputs changed since then.
+    """
+    table = funnel_table(spark, table_path)
     if rebuild:
-        return full_refresh(table, one_per_key(rows, [funnel.FUNNEL_KEY], [F.col("dtm_bod0").desc_nulls_first()]))
-    return merge_funnel(spark, rows, table, as_of)
+        return table.rebuild(one_per_key(build_funnel(spark, tables_dir, as_of), table.keys, funnel.newest_scoring()))
+    if not table.exists():
+        return table.upsert(build_funnel(spark, tables_dir, as_of), funnel.newest_scoring())
+    if last_run is None:
+        rows = build_funnel(spark, tables_dir, as_of)
+    else:
+        t = Tables(spark, tables_dir)
+        rows = changes.changed_funnel(t, changes.changed_keys(t, last_run, as_of), as_of)
+    return table.upsert(funnel.funnel_lookback(rows, as_of, lookback_days), funnel.newest_scoring())
+
+
+def funnel_change_feed_job(spark: SparkSession, tables_dir: str, last_run: dt.datetime, run: dt.datetime, table_path: str,
+                           lookback_days: int = 14) -> DataFrame:
+    """Bring the stored funnel of ``last_run`` up to ``run`` and return what changed, so that other systems load just that.
+
+    Both are instants; the tables hold local times.  Only keys whose inputs changed are built.
+    """
+    last_local, as_of = (local_time(instant, RULES.time_zone) for instant in (last_run, run))
+    t, table = Tables(spark, tables_dir), funnel_table(spark, table_path)
+    keys = changes.changed_keys(t, last_local, as_of)
+    old, new = table.read(), checkpointed(changes.changed_funnel(t, keys, as_of))
+    feed = checkpointed(changes.change_feed(old, new, keys, as_of - dt.timedelta(days=lookback_days)))
+    table.upsert(funnel.funnel_lookback(new, as_of, lookback_days), funnel.newest_scoring())
+    return feed
 
 
 def lower_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -21,7 +21,7 @@ def test_funnel_rerun_changes_nothing(spark, data_root, tmp_path):
     first = _rows(jobs.acquisition_funnel_job(spark, sf, table_path=path))
     second = _rows(jobs.acquisition_funnel_job(spark, sf, table_path=path))
     assert first == second
-    assert VersionedTable(spark, path).current_version() == 2
+    assert jobs.funnel_table(spark, path).current_version() == 2
 
 
 def test_funnel_keys_are_never_duplicated_by_merge(spark, data_root, tmp_path):
@@ -78,7 +78,7 @@ def test_rebuilt_funnel_holds_nothing_old(spark, data_root, tmp_path):
     sf, path = f"{data_root}/sf0.001", str(tmp_path / "funnel")
     fresh = _rows(jobs.acquisition_funnel_job(spark, sf))
     old = jobs.acquisition_funnel_job(spark, sf).withColumn(funnel.FUNNEL_KEY, F.concat(F.lit("old-"), funnel.FUNNEL_KEY))
-    VersionedTable(spark, path).publish(old)
+    jobs.funnel_table(spark, path).rebuild(old)
     assert _rows(jobs.acquisition_funnel_job(spark, sf, table_path=path, rebuild=True)) == fresh
 
 
