@@ -18,7 +18,7 @@ from funnelkit.functions.columns import local_time
 from funnelkit.operators import quality
 from funnelkit.operators.storage import VersionedTable, checkpointed, new_run_dir
 from funnelkit.operators.upsert import BucketedTable, PartitionedTable, merge_upsert, one_per_key
-from funnelkit.plans import ads, affiliate, changes, crm, funnel, mobile, touches
+from funnelkit.plans import ad_store, ads, affiliate, changes, crm, funnel, mobile, touches
 from funnelkit.sources.tables import Tables
 
 
@@ -471,38 +471,45 @@ def report_text_export_job(spark: SparkSession, tables_dir: str, report_path: st
 
 # -------------------------------------------------------------------- ads
 
+def _ad_insights(spark: SparkSession, name: str, rows: DataFrame, table_path: str | None) -> DataFrame:
+    """Merge flattened records into one insight table, of which only their reporting days are rewritten."""
+    table = ad_store.ad_table(spark, table_path or new_run_dir(spark, name))
+    ad_store.merge_insights(table, rows, ad_store.PLATFORMS[name], [F.col(ads.EXTRACTED_AT).desc_nulls_last()])
+    return table.read().drop(ads.EXTRACTED_AT, ad_store.REPORT_DAY)
+
+
 def facebook_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Flatten the five accounts and merge into the keyed table; the latest extraction wins."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "facebook_ad_insights"))
-    rows = ads.facebook_records(Tables(spark, tables_dir).ad_raw)
-    merged = merge_upsert(table, rows, list(ads.FACEBOOK_KEY), keep="ordered",
-                          order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()])
-    return merged.drop(ads.EXTRACTED_AT)
+    return _ad_insights(spark, "facebook_ad_insights", ads.facebook_records(Tables(spark, tables_dir).ad_raw), table_path)
 
 
 def google_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Flatten Google ad-level records and merge them into the keyed table; the latest extraction wins."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "google_ad_insights"))
-    rows = ads.google_ad_records(Tables(spark, tables_dir).ad_raw)
-    return merge_upsert(table, rows, list(ads.GOOGLE_AD_KEY), keep="ordered",
-                        order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()]).drop(ads.EXTRACTED_AT)
+    return _ad_insights(spark, "google_ad_insights", ads.google_ad_records(Tables(spark, tables_dir).ad_raw), table_path)
 
 
 def tiktok_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Flatten TikTok daily records and merge them into the keyed table; the latest extraction wins."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "tiktok_ad_insights"))
-    rows = ads.tiktok_records(Tables(spark, tables_dir).ad_raw)
-    return merge_upsert(table, rows, list(ads.TIKTOK_KEY), keep="ordered",
-                        order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()]).drop(ads.EXTRACTED_AT)
+    return _ad_insights(spark, "tiktok_ad_insights", ads.tiktok_records(Tables(spark, tables_dir).ad_raw), table_path)
 
 
 def google_campaigns_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Google campaign hourly records (98 keys) merged into a table keyed by campaign, day, hour and
     network; the latest extraction wins."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "google_campaigns"))
-    rows = ads.google_campaign_records(Tables(spark, tables_dir).ad_raw)
-    return merge_upsert(table, rows, list(ads.GOOGLE_CAMPAIGN_KEY), keep="ordered",
-                        order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()]).drop(ads.EXTRACTED_AT)
+    return _ad_insights(spark, "google_campaigns", ads.google_campaign_records(Tables(spark, tables_dir).ad_raw), table_path)
+
+
+def ad_refresh_replay_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Catch up on every nightly refresh of the four insight tables, and report the restatements that came too late for it.
+
+    The records are landed by reporting day first.  One row per table and day.
+    """
+    root = work_dir or new_run_dir(spark, "ad_refresh")
+    landed = ad_store.ad_table(spark, f"{root}/landed")
+    ad_store.land_ad_records(landed, Tables(spark, tables_dir).ad_raw)
+    first, last = landed.read().agg(F.min(ad_store.REPORT_DAY), F.max(ad_store.REPORT_DAY)).first()
+    last += dt.timedelta(days=ad_store.WINDOW_DAYS)
+    return ad_store.missed_restatements(landed, ad_store.refresh_ad_tables(landed, root, first, last), first, last)
 
 
 def ad_spend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,7 +519,7 @@ def ad_spend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_per_install_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ad spend against attributed installs per platform, and the cost per install."""
-    return ads.cost_per_install(ad_spend_daily_job(spark, tables_dir), mobile_event_rows(spark, tables_dir))
+    return ads.cost_per_install(ad_spend_daily_job(spark, tables_dir), mobile_event_rows(spark, tables_dir, []))
 
 
 def campaign_hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,12 +533,13 @@ def facebook_refresh_window_job(spark: SparkSession, tables_dir: str, start: dt.
     """Refresh a date window of the Facebook table: re-read the window widened
     by seven days and merge restated rows; keys outside it are untouched.
     Without ``table_path`` the table starts empty."""
-    raw = Tables(spark, tables_dir).ad_raw
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "facebook_ad_insights"))
-    window = ads.in_date_window(ads.facebook_records(raw), "date_start", start, end)
-    merged = merge_upsert(table, window, list(ads.FACEBOOK_KEY), keep="ordered",
-                          order_by=[F.col(ads.EXTRACTED_AT).desc_nulls_last()])
-    return ads.in_date_window(merged, "date_start", start, end).drop(ads.EXTRACTED_AT)
+    low = start - dt.timedelta(days=7)
+    # The day stands in the document's text as it is written, so other records are told apart without parsing them.
+    days = [F.col("_airbyte_data").contains(str(low + dt.timedelta(days=i))) for i in range((end - low).days + 1)]
+    raw = Tables(spark, tables_dir).ad_raw.where(reduce(lambda a, b: a | b, days))
+    path = table_path or new_run_dir(spark, "facebook_ad_insights")
+    merged = _ad_insights(spark, "facebook_ad_insights", ads.in_date_window(ads.facebook_records(raw), "date_start", start, end), path)
+    return ads.in_date_window(merged, "date_start", start, end)
 
 
 # ---------------------------------------------------------------- checks

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators.storage import VersionedTable
-from funnelkit.plans import funnel, jobs
+from funnelkit.plans import ad_store, funnel, jobs
 
 
 def _rows(df):
@@ -70,7 +70,7 @@ def test_facebook_refresh_is_idempotent_and_local(spark, data_root, tmp_path):
     w1 = _rows(jobs.facebook_refresh_window_job(spark, sf, table_path=path))
     w2 = _rows(jobs.facebook_refresh_window_job(spark, sf, table_path=path))
     assert w1 == w2
-    after = VersionedTable(spark, path).read().drop("_airbyte_extracted_at")
+    after = ad_store.ad_table(spark, path).read().select(*full.columns)
     assert _rows(after.where(~F.col("date_start").between("2024-02-23", "2024-03-31"))) == outside
 
 
