@@ -68,6 +68,8 @@ class BusinessRules:
     # Lead sources meaning the app, and the one meaning the web.
     affiliate_app_sources: tuple = ("GMA", "HomeApp", "HAPP_BLOGPOST", "MKT_HAPP")
     affiliate_web_source: str = "AC"
+    # Buckets of a new funnel table; for larger funnels as many as give a bucket some hundred megabytes.
+    funnel_buckets: int = 4
     # Zone of all local times in the tables.
     time_zone: str = "Asia/Ho_Chi_Minh"
     # Mobile attribution: hours from the feed's UTC text to business time.
@@ -79,6 +81,11 @@ class BusinessRules:
         ("tiktokglobal_int", "tiktok"),
         ("bytedanceglobal_int", "tiktok"),
     )
+    # Sources of touches that each ad platform is paid for, in any case of letters.
+    paid_touch_sources: tuple = (
+        ("facebook", "facebook"), ("facebook ads", "facebook"), ("google", "google"), ("googleadwords_int", "google"),
+        ("tiktok", "tiktok"), ("tiktokglobal_int", "tiktok"), ("bytedanceglobal_int", "tiktok"),
+    )
     # The upstream package whose changes stop the funnel build, as its database's change log names it.
     gate_owner: str = "CRM_CORE"
     gate_object: str = "SCORING_PACKAGE"

@@ -83,7 +83,7 @@ def local_time(instant: dt.datetime, zone: str) -> dt.datetime:
 
 def local_date(instant, zone: str, offset_days: int = 0) -> Column:
     """The calendar day in ``zone`` at an instant (``timestamp``), moved by ``offset_days``, whatever the session's time zone."""
-    local = F.convert_timezone(F.lit(zone), _col(instant).cast("timestamp_ntz"), sourceTz=F.current_timezone())
+    local = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(instant).cast("timestamp_ntz"))
     return F.date_add(F.to_date(local), offset_days)
 
 

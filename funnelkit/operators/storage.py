@@ -91,8 +91,17 @@ class VersionedTable:
     def _version_path(self, n: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{n:06d}"
 
+    def committed(self) -> list[int]:
+        """Numbers of the complete versions, oldest first."""
+        return [n for n, ok in _versions(self.spark, self.path) if ok]
+
+    def next_version(self) -> int:
+        """The number that the next write gets; an unfinished write keeps its own."""
+        versions = _versions(self.spark, self.path)
+        return (versions[-1][0] if versions else 0) + 1
+
     def current_version(self) -> int | None:
-        done = [n for n, ok in _versions(self.spark, self.path) if ok]
+        done = self.committed()
         return done[-1] if done else None
 
     def exists(self) -> bool:
@@ -115,8 +124,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version; it becomes current once committed."""
-        versions = _versions(self.spark, self.path)
-        n = (versions[-1][0] if versions else 0) + 1
+        n = self.next_version()
         writer = df.write.mode("errorifexists").format(self.fmt).options(**self.write_options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

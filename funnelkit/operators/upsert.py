@@ -110,18 +110,24 @@ class PartitionedTable:
 
     part_type = "date"
 
-    def __init__(self, spark: SparkSession, path: str, day_col: str):
+    def __init__(self, spark: SparkSession, path: str, day_col: str, sort_by: Sequence[str] = ()):
+        """``sort_by`` orders the rows inside files, so that filters on these columns skip parts of them."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.day_col = day_col
+        self.sort_by = list(sort_by)
         self._days = VersionedTable(spark, f"{self.path}/days")
+        self._listed: tuple[int | None, dict[str, str]] = (None, {})
 
     def exists(self) -> bool:
         return self._days.exists()
 
     def _current(self) -> dict[str, str]:
         """Folder name of each day (``event_date=2024-03-01``) -> the write that holds its rows."""
-        return {r["day"]: r["write"] for r in self._days.read().collect()} if self.exists() else {}
+        version = self.current_version()
+        if version != self._listed[0]:
+            self._listed = version, {r["day"]: r["write"] for r in self._days.read().collect()}
+        return dict(self._listed[1])
 
     def current_version(self) -> int | None:
         return self._days.current_version()
@@ -155,7 +161,10 @@ class PartitionedTable:
         """
         write = f"w-{uuid.uuid4().hex}"
         folder = f"{self.path}/rows/write={write}"
-        rows.hint("rebalance", self.day_col).write.partitionBy(self.day_col).parquet(folder)
+        rows = rows.hint("rebalance", self.day_col)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.day_col, *self.sort_by)
+        rows.write.partitionBy(self.day_col).parquet(folder)
         return {name: write for name in folder_names(self.spark, folder) if name.startswith(f"{self.day_col}=")}
 
     def merge(self, batch: DataFrame, keys: Sequence[str], unique: bool = False, keep: str = "batch",
@@ -179,7 +188,8 @@ class PartitionedTable:
         self._publish(self._write(rows))
 
     def _publish(self, days: dict[str, str]) -> None:
-        self._days.publish(self.spark.createDataFrame(sorted(days.items()), "day string, write string").coalesce(1))
+        version = self._days.publish(self.spark.createDataFrame(sorted(days.items()), "day string, write string").coalesce(1))
+        self._listed = version, dict(days)
 
 
 class BucketedTable(PartitionedTable):

@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``), one fresh folder per run.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelkit.config import DEFAULT_AS_OF, RULES, BusinessRules
 from funnelkit.functions.columns import local_time
 from funnelkit.operators import quality
+from funnelkit.operators.publish import CheckedTable
 from funnelkit.operators.storage import VersionedTable, checkpointed, new_run_dir
 from funnelkit.operators.upsert import BucketedTable, PartitionedTable, merge_upsert, one_per_key
 from funnelkit.plans import ad_store, ads, affiliate, changes, crm, funnel, mobile, touches
@@ -125,7 +127,7 @@ def build_funnel(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFA
 
 def funnel_table(spark: SparkSession, path: str | None = None) -> BucketedTable:
     """The stored funnel, dealt into buckets by its key."""
-    return BucketedTable(spark, path or new_run_dir(spark, "acquisition_funnel"), [funnel.FUNNEL_KEY])
+    return BucketedTable(spark, path or new_run_dir(spark, "acquisition_funnel"), [funnel.FUNNEL_KEY], RULES.funnel_buckets)
 
 
 def acquisition_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -185,6 +187,13 @@ def application_key_check_job(spark: SparkSession, tables_dir: str, as_of: dt.da
     return quality.key_check(a, "skp_credit_case").select("skp_credit_case", "n_rows", "problem")
 
 
+def checked_application_publish_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Publish applications in daily batches, each only if no case is in it twice; one row per batch with what became of it."""
+    rows = Tables(spark, tables_dir).applications.withColumn("batch_day", F.to_date("dtime_updated"))
+    path = table_path or new_run_dir(spark, "checked_applications")
+    return CheckedTable(spark, path, "skp_credit_case", "batch_day", "amt_apl_vol").add(rows)
+
+
 def channel_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality check: scoring channels outside the accepted set, with row counts (empty means clean)."""
     s = Tables(spark, tables_dir).scorings
@@ -413,6 +422,13 @@ def signed_contract_credit_job(spark: SparkSession, tables_dir: str, as_of: dt.d
                                           t.mkt_sources)
 
 
+def marketing_return_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly ad spend per platform against the contracts and loan volume of all applications ever sent."""
+    t = Tables(spark, tables_dir)
+    applications = crm.clean_applications(t.applications, as_of, replace(RULES, crm_horizon_days=(as_of - dt.datetime(1900, 1, 1)).days))
+    return touches.marketing_return(ad_spend_daily_job(spark, tables_dir), touches.contract_shares(applications, touchpoints_job(spark, tables_dir)))
+
+
 def customer_journey_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tagged timeline per customer of leads, logins, scorings and applications."""
     t = Tables(spark, tables_dir)
@@ -472,10 +488,10 @@ def report_text_export_job(spark: SparkSession, tables_dir: str, report_path: st
 # -------------------------------------------------------------------- ads
 
 def _ad_insights(spark: SparkSession, name: str, rows: DataFrame, table_path: str | None) -> DataFrame:
-    """Merge flattened records into one insight table, of which only their reporting days are rewritten."""
+    """Merge flattened records into one insight table, of which only their reporting months are rewritten."""
     table = ad_store.ad_table(spark, table_path or new_run_dir(spark, name))
     ad_store.merge_insights(table, rows, ad_store.PLATFORMS[name], [F.col(ads.EXTRACTED_AT).desc_nulls_last()])
-    return table.read().drop(ads.EXTRACTED_AT, ad_store.REPORT_DAY)
+    return table.read().drop(ads.EXTRACTED_AT, ad_store.REPORT_DAY, ad_store.REPORT_MONTH)
 
 
 def facebook_ad_insights_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -664,11 +680,10 @@ def raw_feed_db_export_job(spark: SparkSession, tables_dir: str, url: str | None
     """Load the landed installs documents into an external database table in
     batches of 15,000, replacing its content.  Without ``url`` an embedded
     Derby database private to this process is created in the run folder."""
-    from funnelkit.sources.landing import jdbc_load
+    from funnelkit.sources.landing import jdbc_load, jdbc_read, with_read_bucket
     raw = land_mobile_feed_job(spark, tables_dir, "installs", as_of)
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {}
     if url is None:
         url = "jdbc:derby:" + new_run_dir(spark, "raw_feed_db").replace("file:", "") + "/db;create=true"
-    jdbc_load(raw.select(F.col("json_data")), url, table, batch_size=15000, properties=props)
-    back = spark.read.jdbc(url, table, properties=props)
-    return back.select(F.col(back.columns[0]).alias("json_data"))
+    jdbc_load(with_read_bucket(raw.select("json_data")), url, table, batch_size=15000, properties=props)
+    return jdbc_read(spark, url, table, properties=props).select("json_data")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.config import RULES, BusinessRules
-from funnelkit.functions.columns import UNKNOWN_TEXT, day_of, null_if
+from funnelkit.functions.columns import UNKNOWN_TEXT, day_of, null_if, recode
 from funnelkit.operators.joins import left_join_spread
 from funnelkit.operators.ranking import top_per_group
 
@@ -153,13 +153,12 @@ def last_touch_attribution(lower: DataFrame, daily_touches: DataFrame) -> DataFr
                                                 F.col("lead_timestamp").desc_nulls_first()])
 
 
-def signed_contract_credit(applications: DataFrame, touches: DataFrame, sources: DataFrame, lookback_days: int = 3) -> DataFrame:
-    """Signed contracts and their volume, shared equally among the touches that came before, in total per source.
+def contract_shares(applications: DataFrame, touches: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """Signed contracts with the touches that came before: ``_signed_day``, ``source_system``, ``source``, ``_share`` and ``_volume``.
 
     A touch counts for a contract of the same customer from its own day to
-    ``lookback_days`` later.  Contracts without a touch stand in the row without
-    source.  ``applications`` are cleaned; ``sources`` names the platform of each
-    source.  Touches are counted per customer, day and source before the join,
+    ``lookback_days`` later, and all touches of a contract share it equally.  Contracts without a touch stand in a row without
+    source.  ``applications`` are cleaned.  Touches are counted per customer, day and source before the join,
     so a busy customer brings a few rows to it, not every touch.
     """
     contract = ["skp_credit_case", "id_cuid", "_signed_day", "apl_vol"]
@@ -174,9 +173,31 @@ def signed_contract_credit(applications: DataFrame, touches: DataFrame, sources:
     touched = matched.groupBy(*contract, "source_system", "source").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
     touched = touched.withColumn("_all", F.sum("_n").over(Window.partitionBy(*contract)))
     share = F.when(F.col("_all") == 0, F.lit(1.0)).otherwise(F.col("_n") / F.col("_all"))
-    credit = (touched.where((F.col("_n") > 0) | (F.col("_all") == 0)).withColumn("_share", share)
-              .groupBy("source_system", "source")
-              .agg(F.sum("_share").alias("contracts"),
-                   F.sum(F.col("_share") * F.coalesce(F.col("apl_vol").cast("double"), F.lit(0.0))).alias("volume")))
+    return (touched.where((F.col("_n") > 0) | (F.col("_all") == 0)).withColumn("_share", share)
+            .withColumn("_volume", F.col("_share") * F.coalesce(F.col("apl_vol").cast("double"), F.lit(0.0)))
+            .select("_signed_day", "source_system", "source", "_share", "_volume"))
+
+
+def signed_contract_credit(applications: DataFrame, touches: DataFrame, sources: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """Signed contracts and their volume, shared equally among the touches that came before, in total per source.
+
+    ``sources`` names the platform of each source; the rest is that of ``contract_shares``.
+    """
+    credit = (contract_shares(applications, touches, lookback_days).groupBy("source_system", "source")
+              .agg(F.sum("_share").alias("contracts"), F.sum("_volume").alias("volume")))
     platforms = sources.groupBy(F.upper("utm_source").alias("source")).agg(F.max("platform").alias("platform"))
     return credit.join(platforms, "source", "left").select("source_system", "source", "platform", "contracts", "volume")
+
+
+def marketing_return(spend_daily: DataFrame, shares: DataFrame, rules: BusinessRules = RULES) -> DataFrame:
+    """Monthly ad spend of each platform against the contracts and volume that its touches brought in.
+
+    ``spend_daily`` is the daily spend by platform, ``shares`` that of ``contract_shares``.
+    """
+    platform = recode("source", [(source.upper(), name) for source, name in rules.paid_touch_sources])
+    credit = (shares.select(F.trunc("_signed_day", "month").alias("month"), platform.alias("platform"), "_share", "_volume")
+              .where(F.col("platform").isNotNull()).groupBy("month", "platform").agg(F.sum("_share").alias("_contracts"), F.sum("_volume").alias("_volume")))
+    spend = spend_daily.groupBy(F.trunc("day", "month").alias("month"), "platform").agg(F.sum("spend").alias("spend"))
+    both = spend.join(credit, ["month", "platform"], "full").select(
+        "month", "platform", "spend", F.coalesce("_contracts", F.lit(0.0)).alias("contracts"), F.coalesce("_volume", F.lit(0.0)).alias("volume"))
+    return both.withColumns({"cost_per_contract": F.try_divide("spend", "contracts"), "return_on_spend": F.try_divide("volume", "spend")})

@@ -374,3 +374,79 @@ def test_lower_funnel_labels(spark):
         "k7": ("Others", "Cashloan", 0, None, d1),
         "k9": ("Others", None, 0, None, d2),
     }
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet") if "rows" in p.parts}
+
+
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    from funnelkit.operators.upsert import BucketedTable
+    table = BucketedTable(spark, str(tmp_path / "t"), ["a", "b"], buckets=8)
+    first = [(i, None if i % 5 == 0 else str(i), i) for i in range(200)]
+    table.upsert(spark.createDataFrame(first, "a long, b string, v long"))
+    before, listed = _files(tmp_path), table._current()
+    batch = spark.createDataFrame([(5, None, -1), (5, None, -2), (500, "x", 7)], "a long, b string, v long")
+    got = table.upsert(batch, order_by=[F.col("v").desc()])
+    want = {(a, b): v for a, b, v in first} | {(5, None): -1, (500, "x"): 7}
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(((a, b, v) for (a, b), v in want.items()), key=str)
+    after = _files(tmp_path)
+    assert all(after[p] == t for p, t in before.items())  # no file is touched
+    assert sum(listed[b] != w for b, w in table._current().items()) <= 2  # and at most two buckets have new ones
+    # The number of buckets is the table's own, whatever a later caller asks for.
+    assert BucketedTable(spark, str(tmp_path / "t"), ["a", "b"], buckets=3).buckets == 8
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_local_date_turns_at_local_midnight(spark, zone):
+    from funnelkit.functions.columns import local_date, local_time
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        instants = spark.sql("SELECT TIMESTAMP '2024-03-31 16:59:59.999Z' AS t UNION ALL SELECT TIMESTAMP '2024-03-31 17:00:00Z'")
+        days = instants.select(local_date("t", "Asia/Ho_Chi_Minh"), local_date("t", "Asia/Ho_Chi_Minh", -5)).collect()
+        assert sorted(map(tuple, days)) == [(dt.date(2024, 3, 31), dt.date(2024, 3, 26)), (dt.date(2024, 4, 1), dt.date(2024, 3, 27))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    utc = dt.datetime(2024, 3, 31, 17, tzinfo=dt.timezone.utc)
+    assert local_time(utc, "Asia/Ho_Chi_Minh") == local_time(utc.replace(tzinfo=None), "Asia/Ho_Chi_Minh") == dt.datetime(2024, 4, 1)
+    assert local_time(utc - dt.timedelta(seconds=1), "Asia/Ho_Chi_Minh").date() == dt.date(2024, 3, 31)
+
+
+def test_catching_up_equals_nightly_refreshes_and_reads_only_the_window(spark, data_root, tmp_path):
+    from funnelkit.plans import ad_store
+    raw = spark.read.parquet(f"{data_root}/odd/ad_raw.parquet")
+    landed = ad_store.ad_table(spark, str(tmp_path / "landed"))
+    ad_store.land_ad_records(landed, raw)
+    nights = [dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    for night in [*nights, nights[-1]]:  # the last one twice
+        nightly = ad_store.refresh_ad_tables(landed, str(tmp_path / "nightly"), night)
+    at_once = ad_store.refresh_ad_tables(landed, str(tmp_path / "at_once"), nights[0], nights[-1])
+    assert nightly["facebook_ad_insights"].exists()
+    for name in [n for n, table in at_once.items() if table.exists()]:
+        rows = [sorted(map(str, t[name].read().collect())) for t in (nightly, at_once)]
+        assert rows[0] == rows[1] and rows[0]
+    window = ad_store.of_days(landed, dt.date(2024, 3, 2), dt.date(2024, 3, 9))
+    assert {f.split("report_month=")[1][:10] for f in window.inputFiles()} == {"2024-03-01"}
+    assert "PushedFilters: [IsNotNull(report_day), GreaterThanOrEqual(report_day,2024-03-02), LessThanOrEqual(report_day,2024-03-09)]" in \
+        window._jdf.queryExecution().toString()
+
+
+def test_only_checked_batches_reach_readers(spark, tmp_path):
+    from funnelkit.operators.publish import CheckedTable
+    table = CheckedTable(spark, str(tmp_path / "t"), "k", "day", "v")
+    rows = lambda *r: spark.createDataFrame(r, "day int, k int, v int").withColumn("v", F.col("v").cast("decimal(18,2)"))
+    report = lambda df: sorted(tuple(r) for r in df.collect())
+    first = report(table.add(rows((1, 1, 10), (1, 2, None), (2, 1, 5), (2, 1, 5), (3, 1, 7), (3, 4, 1))))
+    assert first == [(1, 2, 0, 1, 2, 10), (2, 2, 1, 0, 2, 10), (3, 2, 0, 1, 3, 8)]
+    assert report(table.read()) == [(1, 2, None), (3, 1, 7), (3, 4, 1)]
+    # Batches are decided once: neither the published nor the failed one is looked at again.
+    again = report(table.add(rows((1, 9, 1), (2, 9, 1), (4, 2, 3))))
+    assert again == [*first, (4, 1, 0, 1, 3, 11)] and report(table.quarantined()) == [(2, 1, 5), (2, 1, 5)]
+    # A run that stops before the switch leaves readers the old table, and its decisions don't count.
+    table.published.publish, kept = None, report(table.read())
+    with pytest.raises(TypeError):
+        table.add(rows((5, 7, 1)))
+    same = CheckedTable(spark, str(tmp_path / "t"), "k", "day", "v")
+    assert report(same.read()) == kept and report(same.decisions()) == again
+    assert report(same.add(rows((5, 7, 1)))) == [*again, (5, 1, 0, 1, 4, 12)]
