@@ -30,11 +30,13 @@ contract AS (
 share AS (
   SELECT c.day, amt_apl_vol, upper(t.media_source) AS source, count(*) OVER (PARTITION BY c.id) AS n
   FROM contract c JOIN touch t ON t.cuid = c.id_cuid AND CAST(t.at AS DATE) BETWEEN c.day - 3 AND c.day),
-credit AS (
-  SELECT CAST(date_trunc('month', day) AS DATE) AS month, sum(1.0::DOUBLE / n) AS contracts, sum(coalesce(amt_apl_vol, 0)::DOUBLE / n) AS volume,
-    CASE WHEN source IN ('FACEBOOK', 'FACEBOOK ADS') THEN 'facebook' WHEN source IN ('GOOGLE', 'GOOGLEADWORDS_INT') THEN 'google'
+paid AS (
+  SELECT *, CAST(date_trunc('month', day) AS DATE) AS month, CASE WHEN source IN ('FACEBOOK', 'FACEBOOK ADS') THEN 'facebook' WHEN source IN ('GOOGLE', 'GOOGLEADWORDS_INT') THEN 'google'
       WHEN source IN ('TIKTOK', 'TIKTOKGLOBAL_INT', 'BYTEDANCEGLOBAL_INT') THEN 'tiktok' END AS platform
-  FROM share GROUP BY ALL HAVING platform IS NOT NULL)
+  FROM share),
+credit AS (
+  SELECT month, platform, sum(1.0::DOUBLE / n) AS contracts, sum(coalesce(amt_apl_vol, 0)::DOUBLE / n) AS volume
+  FROM paid WHERE platform IS NOT NULL GROUP BY month, platform)
 SELECT month, platform, spend, coalesce(contracts, 0) AS contracts, coalesce(volume, 0) AS volume,
   spend / nullif(contracts, 0) AS cost_per_contract, coalesce(volume, 0) / nullif(spend, 0) AS return_on_spend
 FROM spend FULL JOIN credit USING (month, platform)

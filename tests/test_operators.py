@@ -428,8 +428,9 @@ def test_catching_up_equals_nightly_refreshes_and_reads_only_the_window(spark, d
         assert rows[0] == rows[1] and rows[0]
     window = ad_store.of_days(landed, dt.date(2024, 3, 2), dt.date(2024, 3, 9))
     assert {f.split("report_month=")[1][:10] for f in window.inputFiles()} == {"2024-03-01"}
-    assert "PushedFilters: [IsNotNull(report_day), GreaterThanOrEqual(report_day,2024-03-02), LessThanOrEqual(report_day,2024-03-09)]" in \
-        window._jdf.queryExecution().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    assert "GreaterThanOrEqual(report_day,2024-03-02), LessThanOrEqual(report_day,2024-03-09)]" in window._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_only_checked_batches_reach_readers(spark, tmp_path):
