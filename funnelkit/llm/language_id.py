@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelkit.llm.pieces import drop_kept
 from funnelkit.llm.text import runs, utf8
 from funnelkit.sources.tables import source_scan
 
@@ -43,6 +44,7 @@ def ngrams(text: bytes) -> np.ndarray:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    drop_kept()
     for batch in batches:
         langs = batch["lang"].to_pylist()
         texts = utf8(batch["text"])
@@ -106,6 +108,7 @@ def predict_language(text: Column | str, profiles: dict[str, list[int]], size: i
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(column: pa.Array) -> pa.Array:
+        drop_kept()
         found = [nearest(one) for one in utf8(column)]
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([y for _, y in found], pa.float64())],
                                           ["lang_pred", "score"])

@@ -131,6 +131,11 @@ def kept_by_worker(make: Callable, path: str):
     return _KEPT[key]
 
 
+def drop_kept() -> None:
+    """Free what the worker keeps; for functions without a vocabulary that follow one with it on the same worker."""
+    _KEPT.clear()
+
+
 def encoded_runs(texts: list[bytes], store: PieceStore, pieces: Callable[[bytes], list[Piece]] = spaced_pieces,
                  cut_at: re.Pattern = _LONG_CUT, limit: int = RUN_BYTES,
                  whole: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from funnelkit.llm.pieces import drop_kept
 from funnelkit.llm.text import runs, starts_of, utf8
 from funnelkit.operators.graph import connected_components
 from funnelkit.operators.storage import checkpointed
@@ -69,6 +70,7 @@ def simhash(text: Column | str, shingle: int) -> Column:
     """
     @F.arrow_udf("long")
     def fingerprints(column: pa.Array) -> pa.Array:
+        drop_kept()
         parts = [_fingerprints(run, shingle) for run in runs(utf8(column))]
         return pa.array(np.concatenate(parts or [np.empty(0, np.uint64)]).view(np.int64))
     return fingerprints(text)
