@@ -38,6 +38,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 HASH_RUN = 4 << 20
 #: Entries that are gathered before repeats among them are taken out.
 HELD = 1 << 21
+#: A group's texts, and those whose hashes a bucket holds, have at most about this many bytes.
+GROUP_BYTES = 32 << 20
 
 PACK = "bucket long, hashes binary, groups binary, ids binary"
 ANSWER = "group long, hashes binary, ids binary"
@@ -274,6 +276,12 @@ def _strip(plan: _Plan):
     return strip
 
 
+def _buckets_and_groups(n_bytes: int, parts: int) -> tuple[int, int]:
+    """How many buckets and groups texts of ``n_bytes`` need, so that one fits a task's memory and each of ``parts`` tasks has work."""
+    least = n_bytes // GROUP_BYTES + 1
+    return tuple(1 << (max(least, wanted) - 1).bit_length() for wanted in (parts, 2 * parts))
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for every row: its text without words that a smaller doc_id also has.
 
@@ -285,8 +293,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Each group sends each bucket one row, so there are no more buckets than reducers need.
-    plan, groups = _Plan(window, 1 << (parts - 1).bit_length()), 1 << (2 * parts - 1).bit_length()
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0]
+    buckets, groups = _buckets_and_groups(n_bytes or 0, parts)
+    plan = _Plan(window, buckets)
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
 
     def answers(packs: DataFrame) -> DataFrame:
