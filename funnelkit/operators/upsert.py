@@ -168,7 +168,7 @@ class PartitionedTable:
         return {name: write for name in folder_names(self.spark, folder) if name.startswith(f"{self.day_col}=")}
 
     def merge(self, batch: DataFrame, keys: Sequence[str], unique: bool = False, keep: str = "batch",
-              order_by: Sequence[Column] = ()) -> None:
+              order_by: Sequence[Column] = (), replace: Sequence[str] | None = None) -> None:
         """Merge ``batch`` on ``keys``; ``unique`` says that it already has one row per key, the rest is that of ``merge_rows``.
 
         The batch is computed once.  Days that the table lacks take its rows as
@@ -179,7 +179,7 @@ class PartitionedTable:
         both = {d: w for d, w in new.items() if d in current}
         if both:
             stored = self._load({d: current[d] for d in both})
-            new |= self._write(merge_rows(stored, self._load(both), keys, keep, order_by))
+            new |= self._write(merge_rows(stored, self._load(both), keys, keep, order_by, replace))
         if new:
             self._publish(current | new)
 
@@ -202,23 +202,28 @@ class BucketedTable(PartitionedTable):
 
     part_type = "int"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16, replace: Sequence[str] | None = None):
+        """``replace`` names part of the key where a batch holds all current rows of, say, one user.
+
+        A user's rows then share a bucket, and all stored ones give way to those of the batch.
+        """
         super().__init__(spark, path, "")
-        self.keys = list(keys)
+        self.keys, self.by = list(keys), list(replace or keys)
         first = next(iter(self._current()), f"bucket_of_{buckets}=")
         self.day_col = first.partition("=")[0]
         self.buckets = int(self.day_col.rpartition("_")[2])
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.day_col, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        return rows.withColumn(self.day_col, F.pmod(F.xxhash64(*self.by), F.lit(self.buckets)).cast("int"))
 
     def read(self) -> DataFrame:
         return super().read().drop(self.day_col)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[Column] = (), keep: str = "batch") -> DataFrame:
         """Merge ``batch`` on the table's key, null-safe; returns the table's new content."""
-        self.merge(self._dealt(one_per_key(batch, self.keys, order_by)), self.keys, unique=True, keep=keep, order_by=order_by)
-        return self.read()
+        self.merge(self._dealt(one_per_key(batch, self.keys, order_by)), self.keys, unique=True, keep=keep, order_by=order_by,
+                   replace=self.by)
+        return self.read() if self.exists() else batch.limit(0)
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, one per key, the whole content; returns it."""

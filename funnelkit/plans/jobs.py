@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``), one fresh folder per run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -312,6 +313,12 @@ def first_login_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return rows.where(F.col("login_date") >= F.lit(since)) if since else rows
 
 
+def first_login_table(spark: SparkSession, path: str | None = None) -> BucketedTable:
+    """The stored first logins, dealt into buckets by app user."""
+    return BucketedTable(spark, path or new_run_dir(spark, "first_login_attribution"), ["first_login_key", "sourceid"],
+                         RULES.login_buckets, replace=["sourceid"])
+
+
 def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                                 table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
     """First-login sources merged into their keyed table (key plus app user id).
@@ -319,11 +326,10 @@ def first_login_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.
     A user's recomputed rows replace all stored ones, so a touch that arrives
     late takes the place of the fallback source instead of standing beside it.
     """
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "first_login_attribution"))
+    table = first_login_table(spark, table_path)
     # Later runs rank first logins over all history too, and merge only the recent ones.
     since = (as_of - dt.timedelta(days=lookback_days)).date() if table.exists() else None
-    rows = first_login_rows(spark, tables_dir, as_of, since)
-    return merge_upsert(table, rows, ["first_login_key", "sourceid"], replace=["sourceid"])
+    return table.upsert(first_login_rows(spark, tables_dir, as_of, since))
 
 
 def install_attribution_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -332,16 +338,22 @@ def install_attribution_rows(spark: SparkSession, tables_dir: str, as_of: dt.dat
                                       first_login_rows(spark, tables_dir, as_of))
 
 
+def _merge_installs(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge installs into their table, which is kept by install day; returns its new content."""
+    table.merge(rows, keys)
+    return table.read().select(*rows.columns) if table.exists() else rows.limit(0)
+
+
 def install_attribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                             table_path: str | None = None, lookback_days: int = 15) -> DataFrame:
     """Source of each install, from the first login when the install's own is unknown
     or organic, merged into a table with one row per device and install day.
-    Later runs merge the installs of the last ``lookback_days``."""
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "install_attribution"))
+    Later runs merge the installs of the last ``lookback_days`` and leave other days' files as they are."""
+    table = PartitionedTable(spark, table_path or new_run_dir(spark, "install_attribution"), "install_date")
     rows = install_attribution_rows(spark, tables_dir, as_of)
     if table.exists():
         rows = rows.where(F.col("install_date") >= F.lit((as_of - dt.timedelta(days=lookback_days)).date()))
-    return merge_upsert(table, rows, ["install_date", "appsflyer_id"])
+    return _merge_installs(table, rows, ["install_date", "appsflyer_id"])
 
 
 def install_sources_job(spark: SparkSession, tables_dir: str, first_logins_path: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -352,14 +364,14 @@ def install_sources_job(spark: SparkSession, tables_dir: str, first_logins_path:
     at ``first_logins_path``.  Later runs merge the installs of the last
     ``lookback_days`` and look at logins of those days only.
     """
-    table = VersionedTable(spark, table_path or new_run_dir(spark, "install_sources"))
-    logins = VersionedTable(spark, first_logins_path).read()
+    table = PartitionedTable(spark, table_path or new_run_dir(spark, "install_sources"), "install_date")
+    logins = first_login_table(spark, first_logins_path).read()
     events = mobile_event_rows(spark, tables_dir, INSTALL_COLUMNS)
     if not table.exists():
-        return merge_upsert(table, mobile.install_sources(events, logins), mobile.INSTALL_KEY)
+        return _merge_installs(table, mobile.install_sources(events, logins), mobile.INSTALL_KEY)
     since = F.lit((as_of - dt.timedelta(days=lookback_days)).date())
     rows = mobile.install_sources(events, logins.where(F.col("login_date") >= since))
-    return merge_upsert(table, rows.where(F.col("install_date") >= since), mobile.INSTALL_KEY)
+    return _merge_installs(table, rows.where(F.col("install_date") >= since), mobile.INSTALL_KEY)
 
 
 def event_rebuild_job(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
