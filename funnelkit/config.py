@@ -70,7 +70,6 @@ class BusinessRules:
     affiliate_web_source: str = "AC"
     # Buckets of a new funnel table; for larger funnels as many as give a bucket some hundred megabytes.
     funnel_buckets: int = 4
-    login_buckets: int = 4
     # Zone of all local times in the tables.
     time_zone: str = "Asia/Ho_Chi_Minh"
     # Mobile attribution: hours from the feed's UTC text to business time.

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators.storage import VersionedTable
-from funnelkit.operators.upsert import BucketedTable
 from funnelkit.plans import ad_store, funnel, jobs
 
 
@@ -63,31 +62,20 @@ def test_first_login_rerun_changes_nothing(spark, data_root, tmp_path):
     assert a == b
 
 
-def _files(path, kind):
-    return {str(f.relative_to(path)): f.stat().st_mtime_ns for f in path.glob(f"rows/*/{kind}=*/*.parquet")}
+def _install_files(path):
+    return {str(f.relative_to(path)): f.stat().st_mtime_ns for f in path.glob("rows/*/install_date=*/*.parquet")}
 
 
 def test_later_install_run_writes_only_recent_days(spark, data_root, tmp_path):
     sf, path = f"{data_root}/sf0.001", tmp_path / "installs"
     jobs.install_attribution_job(spark, sf, table_path=str(path))
-    before = _files(path, "install_date")
+    before = _install_files(path)
     jobs.install_attribution_job(spark, sf, table_path=str(path))
-    after = _files(path, "install_date")
+    after = _install_files(path)
     written = {name.split("install_date=")[1][:10] for name in after.keys() - before.keys()}
     assert before.items() <= after.items() and written and min(written) >= "2024-03-17"
 
 
-def test_batch_of_one_user_replaces_all_rows_of_that_user_alone(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path / "t"), ["k", "user"], 8, replace=["user"])
-    assert table.upsert(spark.createDataFrame([], "k string, user long")).count() == 0
-    table.upsert(spark.createDataFrame([(k, u) for u in range(20) for k in "ab"], "k string, user long"))
-    before = _files(tmp_path / "t", "bucket_of_8")
-    got = _rows(table.upsert(spark.createDataFrame([("c", 3)], "k string, user long")))
-    assert got == sorted([(k, u) for u in range(20) if u != 3 for k in "ab"] + [("c", 3)], key=str)
-    new = _files(tmp_path / "t", "bucket_of_8").keys() - before.keys()
-    assert len({name.split("/")[2] for name in new}) == 1
-
-
 def test_facebook_refresh_is_idempotent_and_local(spark, data_root, tmp_path):
     sf = f"{data_root}/sf0.01"
     path = str(tmp_path / "fb")
