@@ -97,11 +97,11 @@ def with_event_key(events: DataFrame) -> DataFrame:
     return events.withColumn("event_key", surrogate_key(*EVENT_KEY))
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
+def dedup_events(events: DataFrame, key: tuple = EVENT_KEY) -> DataFrame:
     """One row per event key (null-safe).  Exact repeats collapse map-side
     before the shuffle; of distinct rows sharing a key a fixed one is kept."""
     from funnelkit.operators.upsert import pick_per_key
-    return pick_per_key(events, EVENT_KEY)
+    return pick_per_key(events, key)
 
 
 EVENT_DAY = "event_date"
@@ -114,13 +114,17 @@ def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DAY, day_of("event_time"))
 
 
-def mobile_events(af_events: DataFrame, columns=None, rules: BusinessRules = RULES) -> DataFrame:
+def mobile_events(af_events: DataFrame, columns=None, rules: BusinessRules = RULES, part_of_key=None) -> DataFrame:
     """Flattened, de-duplicated, keyed events of the installs, in-app and retargeting feeds.
 
     ``columns`` names what a report reads beside the key, so that the scan and
     the shuffle leave the other columns (long URLs above all) out.
+    ``part_of_key`` is for reports that only ask which values some columns of
+    the key have together: it gives each combination once, and no event key.
     """
     rows = flatten_events(af_events.where(F.col("feed").isin(*EVENT_FEEDS)), rules)
+    if part_of_key:
+        return dedup_events(rows.select(*part_of_key), part_of_key)
     if columns is not None:
         rows = rows.select(*dict.fromkeys([*EVENT_KEY, *columns]))
     return with_event_key(dedup_events(rows))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import extract_click_id, minutes_between, surrogate_key
 from funnelkit.functions.json_fields import flatten_json
+from funnelkit.operators import graph, storage
 from funnelkit.operators.graph import connected_components
 from funnelkit.operators.quality import accepted_values, change_gate, key_check, source_freshness
 from funnelkit.operators.ranking import latest_per_key
@@ -131,6 +132,28 @@ def test_connected_components_brute_force(spark):
     assert got == {n: find(n) for n in parent}
 
 
+def test_connected_components_of_lone_and_null_ends(spark):
+    df = spark.createDataFrame([("s", "s"), (None, "x"), ("b", "a"), ("a", None)], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {"s": "s", None: None, "x": "x", "a": "a", "b": "a"}
+
+
+def test_connected_components_shrink_every_round(spark, monkeypatch):
+    """A long chain is solved by rounds that together hold a small multiple of its nodes."""
+    sizes = []
+
+    def counted(df, folder):
+        kept = storage.stored(df, folder)
+        sizes.append(kept.count())
+        return kept
+    monkeypatch.setattr(graph, "stored", counted)
+    n = 400
+    chain = spark.range(n - 1).select(F.format_string("%04d", "id").alias("src"), F.format_string("%04d", F.col("id") + 1).alias("dst"))
+    got = connected_components(chain)
+    assert got.count() == n and [r.component for r in got.select("component").distinct().collect()] == ["0000"]
+    assert sum(sizes) < 10 * n
+
+
 def test_quality_checks(spark):
     df = spark.createDataFrame([("WEB",), ("web",), (None,), ("XNA",), ("XNA",)], "c string")
     assert {r.c: r.n_rows for r in accepted_values(df, "c", ["WEB"]).collect()} == {"web": 1, "XNA": 2}
