@@ -137,6 +137,9 @@ def event_history(af_events: DataFrame, rules: BusinessRules = RULES) -> DataFra
     that differ are settled by their least values.
     """
     rows = flatten_events(af_events.where(F.col("feed").isin(*EVENT_FEEDS)), rules, keep=("dt",))
+    # Rows meet before they are sorted, in parts that follow the number of file splits: a task
+    # then sorts a sixth of a split's rows, however many files there are.
+    rows = rows.repartition(6 * rows.rdd.getNumPartitions(), *EVENT_KEY)
     last = top_per_group(rows, EVENT_KEY, [F.col("dt").desc_nulls_last()], ties=EVENT_COLUMNS[:-1])
     return with_event_key(last.drop("dt"))
 

@@ -12,9 +12,10 @@ from funnelkit.functions.json_fields import flatten_json
 from funnelkit.operators import graph, storage
 from funnelkit.operators.graph import connected_components
 from funnelkit.operators.quality import accepted_values, change_gate, key_check, source_freshness
-from funnelkit.operators.ranking import latest_per_key
+from funnelkit.operators.ranking import latest_per_key, top_per_group
 from funnelkit.operators.storage import VersionedTable
 from funnelkit.operators.upsert import merge_rows, merge_upsert
+from funnelkit.plans import mobile
 from funnelkit.plans.funnel import stitch_full_outer
 
 T = dt.datetime
@@ -154,6 +155,23 @@ def test_connected_components_shrink_every_round(spark, monkeypatch):
     assert sum(sizes) < 10 * n
 
 
+def test_ranking_sorts_each_column_once(spark):
+    df = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, "a", 2)], "k int, t string, u int")
+    got = top_per_group(df, ["k"], [], ties=("k", "t"))
+    assert [tuple(r) for r in got.collect()] == [(1, "a", 2)]
+    plan = got._jdf.queryExecution().analyzed().toString()
+    assert "struct(u, u#" in plan and "struct(k, k#" not in plan
+
+
+def test_event_history_deals_rows_out_before_sorting(spark):
+    columns = [f"if(id < 0, 'x', null) {c}" for c in mobile.FEED_KEYS]
+    events = spark.range(3).selectExpr("'installs' feed", "date'2024-03-01' dt", *columns)
+    history = mobile.event_history(events)
+    assert history.count() == 1
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") > plan.rindex("WindowGroupLimit")
+
+
 def test_quality_checks(spark):
     df = spark.createDataFrame([("WEB",), ("web",), (None,), ("XNA",), ("XNA",)], "c string")
     assert {r.c: r.n_rows for r in accepted_values(df, "c", ["WEB"]).collect()} == {"web": 1, "XNA": 2}
