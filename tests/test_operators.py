@@ -165,9 +165,9 @@ def test_ranking_sorts_each_column_once(spark):
 
 def test_event_history_deals_rows_out_before_sorting(spark):
     columns = [f"if(id < 0, 'x', null) {c}" for c in mobile.FEED_KEYS]
-    events = spark.range(3).selectExpr("'installs' feed", "date'2024-03-01' dt", *columns)
+    events = spark.range(3).selectExpr("if(id < 1, 'installs', 'inapps') feed", "date'2024-03-01' dt", *columns)
     history = mobile.event_history(events)
-    assert history.count() == 1
+    assert history.count() == 2
     plan = history._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") > plan.rindex("WindowGroupLimit")
 
