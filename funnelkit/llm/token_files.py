@@ -14,30 +14,48 @@ the same bytes again, so lost executors and second attempts do no harm.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.pieces import VISIBLE_START, Piece, PieceStore, encoded_runs, kept_by_worker, piece_bytes
-from funnelkit.llm.text import runs, starts_of, tokenizer_path, utf8
+from funnelkit.llm.pieces import VISIBLE_START, kept_by_worker, segments
+from funnelkit.llm.text import tokenizer_path, utf8
 from funnelkit.operators.storage import new_run_dir
 from funnelkit.sources.tables import source_scan
 
 #: Marks a missing doc_id in the index.
 NO_ID = -(1 << 63)
-#: New pieces encoded in one text.
+#: Bytes of text whose pieces are looked up together.
+RUN_BYTES = 8 << 20
+#: Bytes of distinct pieces that a worker keeps from run to run.
+KEPT_BYTES = 32 << 20
+#: New pieces encoded in one text, and texts encoded at a time.
 TOGETHER = 256
+_SPACED = re.compile(b" " + VISIBLE_START.pattern)
+#: A letter and a punctuation mark behind it.
+_WORD_END = re.compile(r"[A-Za-z][!\"),.:;?]")
+_VISIBLE, _LETTER, _MARK = (np.array([re.match(p, bytes([b])) is not None for b in range(256)])
+                            for p in (VISIBLE_START, rb"[A-Za-z]", rb"[!\"),.:;?]"))
 
 
-class _Ids(PieceStore):
-    """Ids by piece.  New pieces are encoded side by side in longer texts, which costs half as much as one by one."""
+class _Ids:
+    """Ids of the distinct pieces of text seen so far.
+
+    A piece begins at each space that a visible character follows.  If no token of the vocabulary holds a letter with a
+    punctuation mark behind it, one begins at such marks too, so a word is the same piece whatever follows it.
+
+    Pieces and their ids are Arrow columns: only the distinct pieces of a run are looked up, all at once, which takes a
+    fraction of the time of one look-up for each piece.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -47,40 +65,83 @@ class _Ids(PieceStore):
         self.size = self.model.get_vocab_size()
         # Each character of a byte-level token stands for one byte.
         self.widths = np.zeros(self.size, np.int64)
-        for token, i in self.model.get_vocab().items():
+        tokens = self.model.get_vocab()
+        for token, i in tokens.items():
             self.widths[i] = len(token)
-        super().__init__(lambda new: [e.ids for e in self._encode([piece_bytes(p) for p in new])])
-
-    def _encode(self, texts: list[bytes]) -> list:
-        return self.model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-
-    def _encode_new(self, new: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
-        joined = [i for i, p in enumerate(new) if isinstance(p, bytes) and VISIBLE_START.match(p)]
-        alone = np.setdiff1d(np.arange(len(new)), joined).tolist()
-        texts = [b"".join(piece_bytes(new[i]) for i in joined[a:a + TOGETHER]) for a in range(0, len(joined), TOGETHER)]
-        ids = np.fromiter(chain.from_iterable(e.ids for e in self._encode(texts + [piece_bytes(new[i]) for i in alone])), np.uint32)
-        ends = np.cumsum(self.widths[ids])
-        order = np.array(joined + alone, np.int64)
-        piece_ends = np.cumsum([len(piece_bytes(new[i])) for i in order])
+        self.marks_apart = not any(map(_WORD_END.search, tokens))
+        self._clear()
+
+    def _clear(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these texts, one after the other, and how many each text has."""
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for a in range(0, len(texts), TOGETHER):  # the library's results take many times the room of the ids
+            some = [t.decode() for t in texts[a:a + TOGETHER]]
+            found = [e.ids for e in self.model.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, lengths[-1].sum()))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _encode_joined(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with a space, encoded side by side in longer texts, which costs less than one by one."""
+        ids, _ = self._encode([b"".join(pieces[a:a + TOGETHER]) for a in range(0, len(pieces), TOGETHER)])
+        ends, piece_ends = np.cumsum(self.widths[ids]), np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
         if not len(ids) or ends[-1] != piece_ends[-1]:  # a vocabulary that alters texts
-            return super()._encode_new(new)
-        owner = order[np.searchsorted(piece_ends, ends)]
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(new))
-
-
-def _encode_documents(texts: list[bytes], store: PieceStore, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts with the end id behind each, and how many each text has."""
-    parts, counts = [], np.ones(len(texts), np.int64)
-    owners = []
-    for own, slots in encoded_runs(texts, store):
-        lengths = store.lengths[slots]
-        counts += np.bincount(own, lengths, len(texts)).astype(np.int64)
-        parts.append(store.ids_of(slots))
-        owners.append(np.repeat(own, lengths))
-    ids = np.full(counts.sum(), end_id, np.uint32)
-    text_ids = np.concatenate(parts)
-    ids[np.arange(len(text_ids)) + np.concatenate(owners)] = text_ids  # one end id for each text before
-    return ids, counts
+            return self._encode(pieces)
+        return ids, np.bincount(np.searchsorted(piece_ends, ends), minlength=len(pieces))
+
+    def _ids_of_new(self, new: list[bytes]) -> pa.ListArray:
+        spaced = np.fromiter((_SPACED.match(p) is not None for p in new), bool, len(new))
+        (ids, lengths), (more, more_lengths) = (encode([new[i] for i in np.flatnonzero(which).tolist()])
+                                                for encode, which in ((self._encode_joined, spaced), (self._encode, ~spaced)))
+        offsets = np.cumsum(np.concatenate(([0], lengths, more_lengths)))
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate((ids, more)))
+        return lists.take(pa.array(np.argsort(np.argsort(~spaced, kind="stable"))))  # back in the order of ``new``
+
+    def encode(self, text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of several documents' joined text, and how many ids stand before each document's end, given in bytes."""
+        if self.pieces.nbytes > KEPT_BYTES:
+            self._clear()
+        data = np.frombuffer(text, np.uint8)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+        cut[ends - 1] = False  # the visible character belongs to the next document
+        if self.marks_apart:
+            cut[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        cut[ends] = cut[[0, -1]] = True
+        cuts = np.flatnonzero(cut)
+        run = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(text)])
+        found = run.dictionary_encode()
+        slots = pc.index_in(found.dictionary, value_set=self.pieces).fill_null(-1).to_numpy()
+        unseen = slots < 0
+        slots = np.where(unseen, len(self.pieces) + np.cumsum(unseen) - 1, slots)
+        new = found.dictionary.filter(pa.array(unseen))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.ids = pa.concat_arrays([self.ids, self._ids_of_new(new.to_pylist())])
+        lists = self.ids.take(pa.array(slots)).take(found.indices)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, ends)]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """(joined text, where documents end in it, their doc_ids) of about ``RUN_BYTES``; a longer text ends in a later run."""
+    parts, ends, doc_ids, held = [], [], [], 0
+
+    def joined() -> tuple[bytes, np.ndarray, np.ndarray]:
+        return b"".join(parts), np.array(ends, np.int64), np.array(doc_ids, np.int64)
+
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_pylist(), utf8(batch["text"])):
+            for _, part in segments([text], RUN_BYTES):
+                if held and held + len(part) > RUN_BYTES:
+                    yield joined()
+                    parts, ends, doc_ids, held = [], [], [], 0
+                parts.append(part)
+                held += len(part)
+            ends.append(held)
+            doc_ids.append(doc_id)
+    yield joined()
 
 
 def _write_part(vocabulary: str, end_id: int, folder: str):
@@ -91,15 +152,14 @@ def _write_part(vocabulary: str, end_id: int, folder: str):
         files, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/part-{task.partitionId():05d}"
         draft = f"{name}.{task.taskAttemptId()}"
-        docs = used = 0
+        docs = used = start = 0
         with files.open_output_stream(f"{draft}.bin") as ids_out, files.open_output_stream(f"{draft}.idx") as index_out:
-            for batch in batches:
-                doc_ids = batch["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
-                for run in runs(utf8(batch["text"])):
-                    ids, counts = _encode_documents(run, store, end_id)
-                    ids_out.write(ids.astype(width).tobytes())
-                    index_out.write(np.stack((doc_ids[:len(run)], used + starts_of(counts)), axis=1).astype("<i8").tobytes())
-                    doc_ids, docs, used = doc_ids[len(run):], docs + len(run), used + int(counts.sum())
+            for text, text_ends, doc_ids in _runs(batches):
+                ids, ends = store.encode(text, text_ends)
+                ids_out.write(np.insert(ids.astype(width), ends, end_id).tobytes())
+                starts = np.concatenate(([start], used + ends + np.arange(1, len(ends) + 1)))
+                index_out.write(np.stack((doc_ids, starts[:-1]), axis=1).astype("<i8").tobytes())
+                docs, used, start = docs + len(ends), used + len(ids) + len(ends), int(starts[-1])
         for kind in ("bin", "idx"):
             files.move(f"{draft}.{kind}", f"{name}.{kind}")
         yield pa.RecordBatch.from_pydict({"part": [name.rpartition("/")[2]], "docs": [docs], "ids": [used], "width": [width.itemsize]})
